@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.sources.storage import materialize
@@ -31,11 +31,12 @@ def adjacency_to_edges(
     vertices that are not declared.
     """
     entries = F.filter(F.col(list_col), lambda x: x.isNotNull())
-    return adjacency.select(
-        F.col(node_col).alias("src"),
-        F.explode(entries).alias("dst"),
-        F.size(entries).cast("long").alias("src_out_degree"),
+    # The degree is taken once per list, before the explode: taken after it,
+    # it would be recomputed for every entry of a long list.
+    lists = adjacency.select(F.col(node_col).alias("src"), entries.alias("_entries")).select(
+        "src", "_entries", F.size("_entries").cast("long").alias("src_out_degree")
     )
+    return lists.select("src", F.explode("_entries").alias("dst"), "src_out_degree")
 
 
 def declared_sources(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -63,23 +64,43 @@ def rank_links(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def rank_round(
-    scores: DataFrame, links: DataFrame, vertices: DataFrame, damping: float, n: int
+    scores: DataFrame,
+    links: DataFrame,
+    vertices: DataFrame,
+    damping: float,
+    n: int | Column,
+    keep_previous: bool = False,
 ) -> DataFrame:
-    """One synchronous round: ``(1 - d) / N + d * (sum of incoming shares)``."""
-    sums = (
-        links.join(scores.withColumnRenamed("node_id", "src"), "src")
-        .groupBy("dst")
-        .agg(F.sum(F.col("score") * F.col("weight")).alias("_in"))
+    """One synchronous round: ``(1 - d) / N + d * (sum of incoming shares)``.
+
+    Messages along the links and a zero message per declared vertex are summed
+    in one partial-then-final aggregation, so a round is a single shuffle of
+    partial sums and its output stays partitioned by vertex for the next
+    round's join. With ``keep_previous`` the result also carries each vertex's
+    score before the round as ``previous``. Only then is ``scores`` read twice.
+    Otherwise a chain of lazily planned rounds would double in size each round.
+    """
+    messages = links.join(scores.withColumnRenamed("node_id", "src"), "src").select(
+        F.col("dst").alias("node_id"),
+        (F.col("score") * F.col("weight")).alias("_x"),
+        F.lit(None).cast("double").alias("_prev"),
     )
-    base = (1.0 - damping) / n
-    return (
-        vertices.select("node_id")
-        .join(sums.withColumnRenamed("dst", "node_id"), "node_id", "left")
-        .select(
-            "node_id",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"),
+    if keep_previous:
+        own = scores.select("node_id", F.lit(0.0).alias("_x"), F.col("score").alias("_prev"))
+    else:
+        own = vertices.select(
+            "node_id", F.lit(0.0).alias("_x"), F.lit(None).cast("double").alias("_prev")
         )
+    summed = (
+        messages.unionByName(own)
+        .groupBy("node_id")
+        .agg(F.sum("_x").alias("_in"), F.max("_prev").alias("previous"))
     )
+    base = F.lit(1.0 - damping) / (n if isinstance(n, Column) else F.lit(float(n)))
+    cols = [F.col("node_id"), (base + F.lit(damping) * F.col("_in")).alias("score")]
+    if keep_previous:
+        cols.append(F.col("previous"))
+    return summed.select(*cols)
 
 
 def pagerank_rounds(
@@ -88,20 +109,25 @@ def pagerank_rounds(
     rounds: int = 5,
     damping: float = 0.85,
     start: float = 1.0,
-    n: int | None = None,
+    checkpoint_every: int = 5,
 ) -> Iterator[DataFrame]:
-    """Scores after each of ``rounds`` synchronous rounds, each one checkpointed.
+    """Scores after each of ``rounds`` synchronous rounds.
 
     Scores start at ``start`` and are not normalised: a dead end's score leaves
-    the graph. ``n`` defaults to the number of declared vertices.
+    the graph. N is the number of declared vertices, computed inside the plan as
+    a scalar subquery. Rounds between checkpoints are planned lazily and run as
+    one job; every ``checkpoint_every`` rounds (and after the last) the scores
+    are checkpointed, which bounds both the plan and the recomputation after an
+    executor loss.
     """
-    vertices = materialize(vertices.select("node_id"))
-    if n is None:
-        n = vertices.count()
-    links = materialize(rank_links(edges, vertices))
+    vertices = vertices.select("node_id")
+    n = vertices.select(F.count(F.lit(1)).cast("double")).scalar()
+    links = rank_links(edges, vertices)
     scores = vertices.select("node_id", F.lit(float(start)).alias("score"))
-    for _ in range(rounds):
-        scores = materialize(rank_round(scores, links, vertices, damping, n))
+    for done in range(1, rounds + 1):
+        scores = rank_round(scores, links, vertices, damping, n)
+        if done % checkpoint_every == 0 or done == rounds:
+            scores = materialize(scores)
         yield scores
 
 
@@ -121,36 +147,44 @@ def pagerank_to_fixed_point(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    relative_error: float = 1e-7,
-    max_rounds: int = 10_000,
+    relative_error: float = 5e-7,
+    rounds_per_check: int = 10,
+    max_rounds: int = 100_000,
 ) -> tuple[DataFrame, int]:
-    """The unique fixed point of the round, with the number of rounds it took.
-
-    One round shrinks L1 distances by at least ``damping``: every vertex passes
-    on at most ``damping`` of its score. After a round that moved the scores by
-    ``delta`` in L1, every score is within ``delta * d / (1 - d)`` of the fixed
-    point, and every fixed-point score is at least ``(1 - d) / N``. Rounds
-    continue until that bound is below ``relative_error``. The check is one
-    aggregate per round over a join of co-partitioned score tables.
+    """The unique fixed point of the round, within ``relative_error`` per vertex.
+
+    Scores start at ``b = (1 - d) / N``, below the fixed point, and rise every
+    round, so each round's scores ``s`` are a lower bound. If the last round
+    raised every score by ``delta(v) < b``, then ``(1 + t) * s`` with
+    ``t = max(delta / (b - delta))`` is mapped below itself by a round. It is
+    therefore an upper bound. The fixed point lies in ``[s, (1 + t) * s]`` for
+    every vertex, and the midpoint is within ``t / 2`` relative error. Rounds
+    run in lazily planned blocks of ``rounds_per_check`` (one job per block).
+    Each block is checkpointed, then checked with one aggregate over the stored
+    scores. Returns the scores and the number of rounds used.
     """
     vertices = materialize(vertices.select("node_id"))
     n = vertices.count()
     if n == 0:
         return vertices.select("node_id", F.lit(0.0).alias("score")), 0
     links = materialize(rank_links(edges, vertices))
-    floor_score = (1.0 - damping) / n
-    scores = vertices.select("node_id", F.lit(floor_score).alias("score"))
-    for done in range(1, max_rounds + 1):
-        nxt = materialize(rank_round(scores, links, vertices, damping, n))
-        delta = (
-            nxt.alias("a")
-            .join(scores.alias("b"), "node_id")
-            .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score"))).alias("d"))
-            .first()["d"]
-        ) or 0.0
-        scores = nxt
-        if delta * damping / (1.0 - damping) <= relative_error * floor_score:
-            return scores, done
+    b = (1.0 - damping) / n
+    scores = vertices.select("node_id", F.lit(b).alias("score"))
+    done = 0
+    while done < max_rounds:
+        for step in range(rounds_per_check):
+            last = step == rounds_per_check - 1
+            scores = rank_round(scores, links, vertices, damping, n, keep_previous=last)
+            done += 1
+        block = materialize(scores)
+        rise = F.col("score") - F.col("previous")
+        worst = block.agg(
+            F.max(F.when(rise < F.lit(b), rise / (F.lit(b) - rise)).otherwise(F.lit(float("inf"))))
+        ).first()[0]
+        scores = block.select("node_id", "score")
+        if worst is not None and worst <= 2.0 * relative_error:
+            middle = F.col("score") * F.lit(1.0 + max(worst, 0.0) / 2.0)
+            return scores.select("node_id", middle.alias("score")), done
     raise RuntimeError(f"no fixed point within {max_rounds} rounds")
 
 
