@@ -10,9 +10,11 @@ dictionary or state with any other value.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.shipping import ship_to_workers
+
 LEVEL = 3
 
 
@@ -46,6 +48,7 @@ def _decompress_values(frames: pd.Series) -> pd.Series:
 
 def zstd_compress(data: Column | str, level: int = LEVEL) -> Column:
     """Each binary value compressed alone into one Zstandard frame; null stays null."""
+    ship_to_workers(SparkSession.active())
 
     @F.pandas_udf("binary")
     def compress(values: pd.Series) -> pd.Series:
@@ -61,6 +64,7 @@ def zstd_decompress(frame: Column | str) -> Column:
     frame raise :class:`FrameError` (or the codec's error) rather than returning
     a short result. Null stays null.
     """
+    ship_to_workers(SparkSession.active())
 
     @F.pandas_udf("binary")
     def decompress(frames: pd.Series) -> pd.Series:

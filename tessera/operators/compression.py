@@ -118,25 +118,30 @@ def roundtrip_check(files: DataFrame, frames: DataFrame, block_size: int = BLOCK
         F.sha2("data", 256).alias("got_digest"),
     )
     want = block_scan(files, block_size).select(
-        "path", "block_index", F.sha2("data", 256).alias("want_digest")
+        "path",
+        "block_index",
+        F.col("block_bytes").alias("want_bytes"),
+        F.sha2("data", 256).alias("want_digest"),
     )
     paired = got.join(want, ["path", "block_index"], "full_outer")
     per_path = paired.groupBy("path").agg(
         F.count("got_digest").alias("block_count"),
         F.coalesce(F.sum("got_bytes"), F.lit(0)).alias("reassembled_bytes"),
+        F.coalesce(F.sum("want_bytes"), F.lit(0)).alias("content_bytes"),
         F.bool_and(
             F.coalesce(F.col("got_digest") == F.col("want_digest"), F.lit(False))
         ).alias("blocks_equal"),
     )
-    lengths = files.select("path", F.octet_length("content").cast("long").alias("_size"), "length")
-    joined = lengths.join(per_path, "path", "left")
+    # The file side needs no content: its byte count is the sum of its expected blocks.
+    joined = files.select("path", "length").join(per_path, "path", "left")
     reassembled = F.coalesce(F.col("reassembled_bytes"), F.lit(0)).cast("long")
+    content_bytes = F.coalesce(F.col("content_bytes"), F.lit(0)).cast("long")
     return joined.select(
         "path",
         F.col("length"),
         F.coalesce(F.col("block_count"), F.lit(0)).cast("long").alias("block_count"),
         reassembled.alias("reassembled_bytes"),
-        (
-            F.coalesce(F.col("blocks_equal"), F.lit(True)) & (reassembled == F.col("_size"))
-        ).alias("matches"),
+        (F.coalesce(F.col("blocks_equal"), F.lit(True)) & (reassembled == content_bytes)).alias(
+            "matches"
+        ),
     )

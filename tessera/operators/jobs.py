@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tessera.shipping import ship_to_workers
+
 SUCCESS = "success"
 FAILED = "failed"
 
@@ -41,6 +43,7 @@ def fault_isolated_map(
     captured exception ``status`` is ``'failed'``, the result fields are null
     and ``error`` holds the exception's type and message.
     """
+    ship_to_workers(df.sparkSession)
     keep = list(keep)
     names = [f.name for f in results.fields]
     schema = T.StructType(

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.storage import materialize
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
@@ -38,7 +40,8 @@ def strict_prefix_max(
     Rows sharing an ``order_ts`` share the result, and none of them counts
     toward it. The result is null when no earlier row has a non-null value.
     """
-    instants = (
+    # Stored once: all three levels read it, and the table is scanned only once.
+    instants = materialize(
         df.select(F.unix_micros(F.col(order_ts)).alias("_o"), value.alias("_v"))
         .groupBy("_o")
         .agg(F.max("_v").alias("_m"))
