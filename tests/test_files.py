@@ -135,3 +135,35 @@ def test_encrypted_blocks_open_to_blocks(spark, odd):
     for r in rows:
         assert d.decompress(bytes(r.frame)) == blocks[(r.path, r.block_index)]
         assert len(r.ciphertext) == len(r.frame) + 16
+
+
+def test_file_blocks_read_ranges_from_storage(spark, tmp_path):
+    from tessera.sources.blocks import file_blocks
+
+    rnd = random.Random(9)
+    contents = {
+        "big.bin": bytes(rnd.randrange(256) for _ in range(300_001)),
+        "text.log": ("línea de registro\n" * 500).encode(),
+        "empty.log": b"",
+        "one.bin": b"x",
+    }
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, data in contents.items():
+        (folder / name).write_bytes(data)
+    for block in (1000, 65536, 10_000_000):
+        rows = file_blocks(spark, str(folder), block_size=block).collect()
+        by_name = {}
+        for r in rows:
+            assert r.offset == r.block_index * block and r.block_bytes == len(r.data)
+            by_name.setdefault(r.path.rsplit("/", 1)[-1], []).append((r.block_index, bytes(r.data)))
+        assert "empty.log" not in by_name
+        for name, data in contents.items():
+            parts = sorted(by_name.get(name, []))
+            assert [i for i, _ in parts] == list(range(math.ceil(len(data) / block)))
+            assert b"".join(d for _, d in parts) == data
+    # The same blocks as the table scan over the same bytes.
+    table = _files_df(spark, [(f"file:{folder}/{n}", d) for n, d in contents.items()])
+    want = c.block_scan(table, 4096).select("path", "block_index", "data")
+    got = file_blocks(spark, str(folder), 4096).select("path", "block_index", "data")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
