@@ -53,6 +53,29 @@ def compression_stats_by_file(
     return c.compression_by_file(files, compress_files(spark, data_dir, block_size))
 
 
+def file_kind(path):
+    """The lower-case extension after a file name's last dot, or '' when there is none."""
+    name = F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
+
+
+def compression_by_file_kind(
+    spark: SparkSession, data_dir: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Per file kind (extension): files, raw and compressed bytes, and their ratio.
+
+    Shows which kinds of raw files are worth compressing.
+    """
+    per_file = compression_stats_by_file(spark, data_dir, block_size)
+    totals = per_file.groupBy(file_kind(F.col("path")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("file_count"),
+        F.sum("raw_bytes").cast("long").alias("raw_bytes"),
+        F.sum("compressed_bytes").cast("long").alias("compressed_bytes"),
+    )
+    ratio = F.bround(F.try_divide(F.col("compressed_bytes").cast("double"), F.col("raw_bytes")), 3)
+    return totals.withColumn("ratio", ratio)
+
+
 def decompress_column(
     spark: SparkSession, data_dir: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

@@ -97,6 +97,30 @@ def late_txns(
     )
 
 
+def late_txns_by_channel(
+    spark: SparkSession, data_dir: str, delay_seconds: int = LATE_DELAY_SECONDS
+) -> DataFrame:
+    """Per ingestion channel: timed payments, how many arrived after their window closed, and the share.
+
+    Shows which channels need a longer watermark delay.
+    """
+    txns = _txns(spark, data_dir)
+    timed = txns.where(F.col("event_time").isNotNull()).groupBy("channel").agg(
+        F.count(F.lit(1)).alias("timed_count")
+    )
+    late = late_rows(txns, "event_time", "ingest_time", delay_seconds).groupBy("channel").agg(
+        F.count(F.lit(1)).alias("late_count")
+    )
+    joined = timed.join(late, "channel", "left")
+    late_count = F.coalesce(F.col("late_count"), F.lit(0)).cast("long")
+    return joined.select(
+        "channel",
+        "timed_count",
+        late_count.alias("late_count"),
+        F.bround(late_count / F.col("timed_count"), 6).alias("late_share"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views, used by tests.
 _WINDOW_START = "to_timestamp(floor(epoch(event_time) / 300) * 300)"
 
@@ -153,3 +177,12 @@ FROM timed t JOIN seen s USING (ingest_time)
 WHERE s.seen_max IS NOT NULL
   AND to_timestamp(floor(epoch(t.event_time) / 300) * 300 + 300) <= s.seen_max - INTERVAL 10 MINUTE
 """
+
+LATE_TXNS_BY_CHANNEL_SQL = f"""
+WITH late AS ({LATE_TXNS_SQL.replace("SELECT t.txn_id,", "SELECT t.channel, t.txn_id,")}),
+timed AS (SELECT channel, count(*) AS timed_count FROM card_txns WHERE event_time IS NOT NULL GROUP BY 1),
+lc AS (SELECT channel, count(*) AS late_count FROM late GROUP BY 1)
+SELECT timed.channel, timed.timed_count, CAST(coalesce(lc.late_count, 0) AS BIGINT) AS late_count,
+       round_even(coalesce(lc.late_count, 0) / timed.timed_count, 6) AS late_share
+FROM timed LEFT JOIN lc USING (channel)
+"""

@@ -135,6 +135,32 @@ def synthetic_join_sort_merge(spark: SparkSession, data_dir: str, show: bool = T
     return _show(sort_merge_join(logs, tiers, "user_id"), show)
 
 
+def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose latest tier row differs in exact text from the row before it.
+
+    ``(user_id, previous_tier, current_tier, changed_at)``: one row per such user,
+    ``changed_at`` being the latest row's ``updated_at``. A change to or from a
+    null tier counts, and so does a change of spelling only. Built from two
+    aggregations and one join, so a user with many rows is never gathered into
+    one task.
+    """
+    tiers = _tiers(spark, data_dir)
+    latest = tiers.groupBy("user_id").agg(
+        F.max("updated_at").alias("changed_at"),
+        F.max_by("subscription_tier", "updated_at").alias("current_tier"),
+    )
+    earlier = (
+        tiers.join(latest, "user_id")
+        .where(F.col("updated_at") < F.col("changed_at"))
+        .groupBy("user_id")
+        .agg(F.max_by("subscription_tier", "updated_at").alias("previous_tier"))
+    )
+    changed = latest.join(earlier, "user_id").where(
+        ~F.col("previous_tier").eqNullSafe(F.col("current_tier"))
+    )
+    return changed.select("user_id", "previous_tier", "current_tier", "changed_at")
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views, used by tests.
 SESSION_TIER_JOIN_SQL = """
 SELECT s.user_id, s.session_id, s.started_at, s.session_metrics, t.subscription_tier, t.updated_at
@@ -166,3 +192,15 @@ SELECT l.user_id, 'Client_' || CAST(l.user_id AS VARCHAR) || '_log' AS session_m
 FROM (SELECT DISTINCT user_id FROM user_sessions WHERE user_id IS NOT NULL) l
 JOIN (SELECT DISTINCT user_id FROM user_tiers) t ON l.user_id = t.user_id
 """
+
+TIER_CHANGES_SQL = """
+WITH ranked AS (
+  SELECT user_id, subscription_tier, updated_at,
+         row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) AS rn
+  FROM user_tiers
+)
+SELECT c.user_id, p.subscription_tier AS previous_tier, c.subscription_tier AS current_tier,
+       c.updated_at AS changed_at
+FROM ranked c JOIN ranked p ON c.user_id = p.user_id AND c.rn = 1 AND p.rn = 2
+WHERE c.subscription_tier IS DISTINCT FROM p.subscription_tier
+"""

@@ -167,3 +167,13 @@ def test_file_blocks_read_ranges_from_storage(spark, tmp_path):
     want = c.block_scan(table, 4096).select("path", "block_index", "data")
     got = file_blocks(spark, str(folder), 4096).select("path", "block_index", "data")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compression_by_file_kind_adds_up(spark, sf):
+    kinds = {r.kind: r for r in files.compression_by_file_kind(spark, sf, 65536).collect()}
+    per_file = files.compression_stats_by_file(spark, sf, 65536).collect()
+    assert sum(r.file_count for r in kinds.values()) == len(per_file)
+    assert sum(r.raw_bytes for r in kinds.values()) == sum(r.raw_bytes for r in per_file)
+    assert sum(r.compressed_bytes for r in kinds.values()) == sum(r.compressed_bytes for r in per_file)
+    assert all(r.ratio is None or r.ratio == round(r.compressed_bytes / r.raw_bytes, 3) for r in kinds.values())
+    assert "jsonl" in kinds and kinds["jsonl"].ratio < 1

@@ -72,3 +72,10 @@ def test_strict_prefix_max_matches_brute_force(spark):
         earlier = [v for _, g, v in rows if g < ing and v is not None]
         want = max(earlier) if earlier else None
         assert got[i] == (want.replace(tzinfo=None) if want else None), i
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_late_txns_by_channel(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = payments.late_txns_by_channel(spark, data_dir)
+    assert_same(got, duck(data_dir), payments.LATE_TXNS_BY_CHANNEL_SQL)

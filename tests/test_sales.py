@@ -79,3 +79,10 @@ def test_top_k_ties_and_nulls(spark):
     assert got == {1: 1, 2: 1, 3: 2}
     got = {r.region_id: r.rank for r in top_k_dense(totals, F.col("total_revenue"), 4).collect()}
     assert got == {1: 1, 2: 1, 3: 2, 5: 3, 4: 4}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_revenue_by_payment_method(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = sales.revenue_by_payment_method(spark, data_dir)
+    assert_same(got, duck(data_dir), sales.REVENUE_BY_PAYMENT_METHOD_SQL)

@@ -79,3 +79,11 @@ def test_range_source_bounds(spark, sf):
     assert sessions.range_source(spark, sf, start=5, end=5).count() == 0
     assert sessions.range_source(spark, sf, start=5, end=2).count() == 0
     assert [r.id for r in sessions.range_source(spark, sf, start=-2, end=2).collect()] == [-2, -1, 0, 1]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_tier_changes(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = sessions.tier_changes(spark, data_dir)
+    assert_same(got, duck(data_dir), sessions.TIER_CHANGES_SQL)
+    assert got.count() > 0
