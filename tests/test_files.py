@@ -177,3 +177,10 @@ def test_compression_by_file_kind_adds_up(spark, sf):
     assert sum(r.compressed_bytes for r in kinds.values()) == sum(r.compressed_bytes for r in per_file)
     assert all(r.ratio is None or r.ratio == round(r.compressed_bytes / r.raw_bytes, 3) for r in kinds.values())
     assert "jsonl" in kinds and kinds["jsonl"].ratio < 1
+
+
+def test_missing_file_fails(spark, tmp_path):
+    from tessera.sources.blocks import file_blocks
+
+    with pytest.raises(Exception):
+        file_blocks(spark, str(tmp_path / "absent"), 1024).collect()

@@ -138,3 +138,27 @@ def test_head_report(spark, sf, tmp_path):
     few = head_report(stored.where("index < 3"), 10).collect()
     assert {r.remaining for r in few} == {0} and len(few) == 3
     assert head_report(stored.where("index < 0"), 10).count() == 0
+
+
+def test_hundred_payload_fixture(spark, tmp_path):
+    # Four short JSON bodies, made up for the test, repeated 25 times.
+    bodies = [
+        b'{"req": "A1", "action": "refresh", "user": "demo"}',
+        b'{"req": "B2", "action": "query", "table": "demo_records"}',
+        b'{"req": "C3", "action": "transfer", "amount": "12.50"}',
+        b'{"req": "D4", "action": "ping", "status": "ok"}',
+    ] * 25
+    df = spark.createDataFrame(list(enumerate(bodies)), "index long, payload binary")
+    key, aad = bytes(range(32)), b"made-up-header:v0"
+    stored = encrypt_indexed(df, key, aad=aad)
+    stored.write.parquet(str(tmp_path / "enc"))
+    stored = spark.read.parquet(str(tmp_path / "enc"))
+    rows = stored.collect()
+    assert len({bytes(r.nonce) for r in rows}) == 100
+    assert len({bytes(r.ciphertext) for r in rows}) == 100
+    assert all(bytes(r.nonce)[8:] == r["index"].to_bytes(4, "big") for r in rows)
+    assert all(len(r.ciphertext) == len(bodies[r["index"]]) + 16 for r in rows)
+    opened = decrypt_indexed(stored, key, aad).collect()
+    assert all(r.authentic and bytes(r.payload) == bodies[r["index"]] for r in opened)
+    report = head_report(stored, 10).collect()
+    assert len(report) == 10 and {r.remaining for r in report} == {90}

@@ -87,3 +87,24 @@ def test_tier_changes(spark, request, which):
     got = sessions.tier_changes(spark, data_dir)
     assert_same(got, duck(data_dir), sessions.TIER_CHANGES_SQL)
     assert got.count() > 0
+
+
+def test_join_fixture_null_unmatched_and_repeated_keys(spark):
+    from tessera.functions.text import remainder_label, wrap_label
+
+    # Generated keys 1..999 plus a null key, an unmatched key and key 5 twice on each side.
+    ids = list(range(1, 1000))
+    logs = spark.createDataFrame([(i,) for i in ids + [None, 5000, 5]], "user_id long").withColumn(
+        "session_metrics", wrap_label("user_id", "Client_", "_log")
+    )
+    tiers = spark.createDataFrame([(i,) for i in ids + [None, 7000, 5]], "user_id long").withColumn(
+        "subscription_tier", remainder_label("user_id", "Tier_")
+    )
+    for join in (joins.broadcast_join, joins.sort_merge_join):
+        rows = join(logs, tiers, "user_id").collect()
+        assert len(rows) == 998 + 4
+        assert [tuple(r) for r in rows if r.user_id == 4] == [(4, "Client_4_log", "Tier_1")]
+        per_tier = {}
+        for r in rows:
+            per_tier[r.subscription_tier] = per_tier.get(r.subscription_tier, 0) + 1
+        assert per_tier == {"Tier_0": 333, "Tier_1": 333, "Tier_2": 332 + 4}
