@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.plans import graph
