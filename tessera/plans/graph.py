@@ -54,7 +54,10 @@ def pagerank_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's score after each round; iteration 0 is after the first round."""
     nodes, edges = _graph(spark, data_dir)
     trace = None
-    for i, scores in enumerate(g.pagerank_rounds(nodes, edges, ROUNDS, DAMPING)):
+    # Every round is output, so every round is stored once and read by the next round and
+    # by the trace, rather than recomputed inside the union.
+    rounds = g.pagerank_rounds(nodes, edges, ROUNDS, DAMPING, checkpoint_every=1)
+    for i, scores in enumerate(rounds):
         step = scores.select(F.lit(i).alias("iteration"), "node_id", "score")
         trace = step if trace is None else trace.unionByName(step)
     return trace
