@@ -13,12 +13,14 @@ so the hub's task receives one partial sum per upstream task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.storage import materialize
+from tessera.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from tessera.sources.storage import fresh_dir, materialize
 
 
 def adjacency_to_edges(
@@ -63,6 +65,42 @@ def rank_links(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
+class StoredLinks:
+    """The link table stored once for every round of an iterative job.
+
+    A table within the broadcast limit is checkpointed, and Spark may broadcast
+    it to every round's join. A larger table is written once as a table bucketed
+    by ``src`` (an external table in the shared folder). Each round then joins it
+    with a shuffled hash join built on the scores: the links are read in place,
+    neither shuffled nor sorted, and only the scores move. The scores come out of
+    the previous round's aggregation already partitioned to match the buckets.
+    ``close()`` drops the catalog entry; the stored files stay with the other
+    checkpoints.
+    """
+
+    def __init__(self, links: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES):
+        spark = links.sparkSession
+        stored = materialize(links)
+        self.table_name: str | None = None
+        self.bucketed = not fits_broadcast(stored, max_broadcast_bytes)
+        if self.bucketed:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self.table_name = f"tessera_links_{uuid.uuid4().hex}"
+            (
+                stored.write.bucketBy(buckets, "src")
+                .option("path", fresh_dir(spark, "rank_links"))
+                .saveAsTable(self.table_name)
+            )
+            stored = spark.table(self.table_name)
+        self.df = stored
+        self._spark = spark
+
+    def close(self) -> None:
+        if self.table_name:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self.table_name}")
+            self.table_name = None
+
+
 def rank_round(
     scores: DataFrame,
     links: DataFrame,
@@ -70,6 +108,7 @@ def rank_round(
     damping: float,
     n: int | Column,
     keep_previous: bool = False,
+    hash_join_scores: bool = False,
 ) -> DataFrame:
     """One synchronous round: ``(1 - d) / N + d * (sum of incoming shares)``.
 
@@ -79,8 +118,13 @@ def rank_round(
     round's join. With ``keep_previous`` the result also carries each vertex's
     score before the round as ``previous``. Only then is ``scores`` read twice.
     Otherwise a chain of lazily planned rounds would double in size each round.
+    With ``hash_join_scores`` the join builds a hash table on the scores and
+    streams the links (for links bucketed by ``src``).
     """
-    messages = links.join(scores.withColumnRenamed("node_id", "src"), "src").select(
+    senders = scores.withColumnRenamed("node_id", "src")
+    if hash_join_scores:
+        senders = senders.hint("shuffle_hash")
+    messages = links.join(senders, "src").select(
         F.col("dst").alias("node_id"),
         (F.col("score") * F.col("weight")).alias("_x"),
         F.lit(None).cast("double").alias("_prev"),
@@ -110,33 +154,45 @@ def pagerank_rounds(
     damping: float = 0.85,
     start: float = 1.0,
     checkpoint_every: int = 5,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> Iterator[DataFrame]:
     """Scores after each of ``rounds`` synchronous rounds.
 
     Scores start at ``start`` and are not normalised: a dead end's score leaves
     the graph. N is the number of declared vertices, computed inside the plan as
-    a scalar subquery. Rounds between checkpoints are planned lazily and run as
-    one job; every ``checkpoint_every`` rounds (and after the last) the scores
-    are checkpointed, which bounds both the plan and the recomputation after an
-    executor loss.
+    a scalar subquery. The link table is stored once (see :class:`StoredLinks`).
+    Rounds between checkpoints are planned lazily and run as one job; every
+    ``checkpoint_every`` rounds (and after the last) the scores are checkpointed,
+    which bounds both the plan and the recomputation after an executor loss.
     """
     vertices = vertices.select("node_id")
     n = vertices.select(F.count(F.lit(1)).cast("double")).scalar()
-    links = rank_links(edges, vertices)
-    scores = vertices.select("node_id", F.lit(float(start)).alias("score"))
-    for done in range(1, rounds + 1):
-        scores = rank_round(scores, links, vertices, damping, n)
-        if done % checkpoint_every == 0 or done == rounds:
-            scores = materialize(scores)
-        yield scores
+    links = StoredLinks(rank_links(edges, vertices), max_broadcast_bytes)
+    try:
+        scores = vertices.select("node_id", F.lit(float(start)).alias("score"))
+        for done in range(1, rounds + 1):
+            scores = rank_round(
+                scores, links.df, vertices, damping, n, hash_join_scores=links.bucketed
+            )
+            if done % checkpoint_every == 0 or done == rounds:
+                scores = materialize(scores)
+            yield scores
+    finally:
+        links.close()
 
 
 def pagerank(
-    vertices: DataFrame, edges: DataFrame, rounds: int = 5, damping: float = 0.85
+    vertices: DataFrame,
+    edges: DataFrame,
+    rounds: int = 5,
+    damping: float = 0.85,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Scores after ``rounds`` synchronous rounds."""
     scores = None
-    for scores in pagerank_rounds(vertices, edges, rounds, damping):
+    for scores in pagerank_rounds(
+        vertices, edges, rounds, damping, max_broadcast_bytes=max_broadcast_bytes
+    ):
         pass
     if scores is None:
         return vertices.select("node_id", F.lit(1.0).alias("score"))
@@ -150,6 +206,7 @@ def pagerank_to_fixed_point(
     relative_error: float = 5e-7,
     rounds_per_check: int = 10,
     max_rounds: int = 100_000,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> tuple[DataFrame, int]:
     """The unique fixed point of the round, within ``relative_error`` per vertex.
 
@@ -167,24 +224,34 @@ def pagerank_to_fixed_point(
     n = vertices.count()
     if n == 0:
         return vertices.select("node_id", F.lit(0.0).alias("score")), 0
-    links = materialize(rank_links(edges, vertices))
+    links = StoredLinks(rank_links(edges, vertices), max_broadcast_bytes)
     b = (1.0 - damping) / n
     scores = vertices.select("node_id", F.lit(b).alias("score"))
     done = 0
-    while done < max_rounds:
-        for step in range(rounds_per_check):
-            last = step == rounds_per_check - 1
-            scores = rank_round(scores, links, vertices, damping, n, keep_previous=last)
-            done += 1
-        block = materialize(scores)
-        rise = F.col("score") - F.col("previous")
-        worst = block.agg(
-            F.max(F.when(rise < F.lit(b), rise / (F.lit(b) - rise)).otherwise(F.lit(float("inf"))))
-        ).first()[0]
-        scores = block.select("node_id", "score")
-        if worst is not None and worst <= 2.0 * relative_error:
-            middle = F.col("score") * F.lit(1.0 + max(worst, 0.0) / 2.0)
-            return scores.select("node_id", middle.alias("score")), done
+    try:
+        while done < max_rounds:
+            for step in range(rounds_per_check):
+                last = step == rounds_per_check - 1
+                scores = rank_round(
+                    scores, links.df, vertices, damping, n,
+                    keep_previous=last, hash_join_scores=links.bucketed,
+                )
+                done += 1
+            block = materialize(scores)
+            rise = F.col("score") - F.col("previous")
+            worst = block.agg(
+                F.max(
+                    F.when(rise < F.lit(b), rise / (F.lit(b) - rise)).otherwise(
+                        F.lit(float("inf"))
+                    )
+                )
+            ).first()[0]
+            scores = block.select("node_id", "score")
+            if worst is not None and worst <= 2.0 * relative_error:
+                middle = F.col("score") * F.lit(1.0 + max(worst, 0.0) / 2.0)
+                return scores.select("node_id", middle.alias("score")), done
+    finally:
+        links.close()
     raise RuntimeError(f"no fixed point within {max_rounds} rounds")
 
 

@@ -115,3 +115,24 @@ def test_route_hops_matches_brute_force(spark, request, which):
     assert got == _bfs(nodes, edges, source)
     got = dict(graph.route_hops(spark, data_dir, source=min(ids)).collect())
     assert got == _bfs(nodes, edges, min(ids))
+
+
+def test_bucketed_links_give_the_same_scores(spark, sf):
+    nodes = spark.read.parquet(f"{sf}/graph_nodes.parquet")
+    edges = g.adjacency_to_edges(spark.read.parquet(f"{sf}/graph_adjacency.parquet"))
+    small = dict(g.pagerank(nodes, edges, rounds=5).collect())
+    rounds = g.pagerank_rounds(nodes, edges, 5, 0.85, checkpoint_every=2, max_broadcast_bytes=0)
+    first = next(rounds)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "ShuffledHashJoin" in plan
+    big = None
+    for big in rounds:
+        pass
+    big = dict(big.collect())
+    assert big.keys() == small.keys()
+    assert all(abs(big[v] - small[v]) <= 1e-12 * max(1.0, small[v]) for v in small)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("tessera_links_")]
+    fixed_small, r1 = g.pagerank_to_fixed_point(nodes, edges)
+    fixed_big, r2 = g.pagerank_to_fixed_point(nodes, edges, max_broadcast_bytes=0)
+    a, b = dict(fixed_small.collect()), dict(fixed_big.collect())
+    assert r1 == r2 and all(abs(a[v] - b[v]) <= 1e-12 * a[v] for v in a)
