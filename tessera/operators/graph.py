@@ -276,30 +276,43 @@ def most_entered_vertex(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def hops_from(source: DataFrame, links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def hops_from(
+    source: DataFrame,
+    links: DataFrame,
+    max_rounds: int | None = None,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
     """Fewest directed hops from the vertex in ``source`` to every reachable vertex.
 
     Breadth-first, one round per hop: the frontier joins the links, targets
     already reached are removed with an anti-join, and the round is
-    checkpointed. The loop ends when a round reaches nothing new.
+    checkpointed. The loop ends when a round reaches nothing new. The distinct
+    links are stored once (see :class:`StoredLinks`); when they are stored
+    bucketed, each hop builds its hash table on the frontier and reads the
+    links in place.
     """
-    links = materialize(links.select("src", "dst").distinct())
-    frontier = materialize(source.select("node_id", F.lit(0).alias("hops")))
-    reached = frontier
-    hop = 0
-    while max_rounds is None or hop < max_rounds:
-        hop += 1
-        step = (
-            frontier.select(F.col("node_id").alias("src"))
-            .join(links, "src")
-            .select(F.col("dst").alias("node_id"))
-            .distinct()
-            .join(reached.select("node_id"), "node_id", "left_anti")
-            .select("node_id", F.lit(hop).alias("hops"))
-        )
-        frontier = materialize(step)
-        if frontier.isEmpty():
-            break
-        # A union of checkpointed frontiers: nothing already reached is rewritten.
-        reached = reached.unionByName(frontier)
-    return reached
+    stored = StoredLinks(links.select("src", "dst").distinct(), max_broadcast_bytes)
+    try:
+        frontier = materialize(source.select("node_id", F.lit(0).alias("hops")))
+        reached = frontier
+        hop = 0
+        while max_rounds is None or hop < max_rounds:
+            hop += 1
+            senders = frontier.select(F.col("node_id").alias("src"))
+            if stored.bucketed:
+                senders = senders.hint("shuffle_hash")
+            step = (
+                stored.df.join(senders, "src")
+                .select(F.col("dst").alias("node_id"))
+                .distinct()
+                .join(reached.select("node_id"), "node_id", "left_anti")
+                .select("node_id", F.lit(hop).alias("hops"))
+            )
+            frontier = materialize(step)
+            if frontier.isEmpty():
+                break
+            # A union of checkpointed frontiers: nothing already reached is rewritten.
+            reached = reached.unionByName(frontier)
+        return reached
+    finally:
+        stored.close()

@@ -73,6 +73,7 @@ def test_decompress_column_equals_blocks(spark, odd):
 
 
 def test_broken_frames_fail(spark):
+    # Frames truncated, doubled or replaced on purpose for the test.
     good = zstandard.ZstdCompressor(level=3).compress(b"abc" * 100)
     for bad in (good[:-2], good + good, b"not a frame"):
         df = spark.createDataFrame([("p", 0, bad)], "path string, block_index long, frame binary")
@@ -124,7 +125,7 @@ def test_roundtrip_check_catches_swapped_frames(spark):
 
 
 def test_encrypted_blocks_open_to_blocks(spark, odd):
-    key = bytes(range(32))
+    key = bytes(range(32))  # made-up key for the test
     enc = files.encrypt_compressed_blocks(spark, odd, key=key, block_size=1024)
     rows = enc.select("*", unseal("nonce", "ciphertext", key).alias("frame")).collect()
     blocks = {(r.path, r.block_index): bytes(r.data) for r in files.binary_block_scan(spark, odd, 1024).collect()}

@@ -115,6 +115,10 @@ def test_route_hops_matches_brute_force(spark, request, which):
     assert got == _bfs(nodes, edges, source)
     got = dict(graph.route_hops(spark, data_dir, source=min(ids)).collect())
     assert got == _bfs(nodes, edges, min(ids))
+    inside = g.declared_edges(edges, nodes)
+    start = nodes.where(nodes.node_id == min(ids)).select("node_id")
+    bucketed = dict(g.hops_from(start, inside, max_broadcast_bytes=0).collect())
+    assert bucketed == _bfs(nodes, edges, min(ids))
 
 
 def test_bucketed_links_give_the_same_scores(spark, sf):

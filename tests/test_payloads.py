@@ -83,6 +83,7 @@ def test_nonces(spark, sf):
 
 
 def test_protect_and_verify(spark, sf, tmp_path):
+    # A made-up key for the test; tampered copies below are corrupted on purpose.
     key, aad = bytes(range(32)), b"made-up associated data for the test"
     stored = payloads.encrypt_payloads(spark, sf, key, aad, output_dir=str(tmp_path / "enc"))
     plain = {r['index']: r.payload for r in payloads.payload_row_index(spark, sf).collect()}
@@ -128,7 +129,7 @@ def test_protect_and_verify(spark, sf, tmp_path):
 
 
 def test_head_report(spark, sf, tmp_path):
-    key = bytes(32)
+    key = bytes(32)  # made-up key for the test
     stored = payloads.encrypt_payloads(spark, sf, key, output_dir=str(tmp_path / "enc"))
     n = stored.count()
     rows = head_report(stored, 10).collect()
@@ -149,7 +150,7 @@ def test_hundred_payload_fixture(spark, tmp_path):
         b'{"req": "D4", "action": "ping", "status": "ok"}',
     ] * 25
     df = spark.createDataFrame(list(enumerate(bodies)), "index long, payload binary")
-    key, aad = bytes(range(32)), b"made-up-header:v0"
+    key, aad = bytes(range(32)), b"made-up-header:v0"  # made up for the test
     stored = encrypt_indexed(df, key, aad=aad)
     stored.write.parquet(str(tmp_path / "enc"))
     stored = spark.read.parquet(str(tmp_path / "enc"))
