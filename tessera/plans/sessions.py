@@ -4,8 +4,8 @@
 is a dimension with about one row per user. The broadcast variant never
 shuffles sessions. The sort-merge variant shuffles both sides by ``user_id``;
 adaptive execution splits the hot user's partition. The stand-in variants
-rebuild the classic generated-key benchmark from the tables' own user ids, so
-their size grows with the data.
+build generated log and tier rows from the tables' own user ids, so their size
+grows with the data.
 """
 
 from __future__ import annotations
