@@ -49,12 +49,17 @@ def decrypt_indexed(
     encrypted: DataFrame, key: bytes, aad: bytes = cipher.DEFAULT_AAD, index_col: str = "index"
 ) -> DataFrame:
     """``(index, payload, authentic)``: plaintext when the tag verifies, else null and false."""
-    plain = cipher.unseal("nonce", "ciphertext", key, aad)
-    return encrypted.select(
+    # Decrypt once per row; the verdict reads the decrypted column.
+    opened = encrypted.select(
         F.col(index_col),
-        plain.alias("payload"),
-        F.when(F.col("ciphertext").isNull(), F.lit(None).cast("boolean"))
-        .otherwise(plain.isNotNull())
+        F.col("ciphertext").isNull().alias("_missing"),
+        cipher.unseal("nonce", "ciphertext", key, aad).alias("payload"),
+    )
+    return opened.select(
+        F.col(index_col),
+        "payload",
+        F.when(F.col("_missing"), F.lit(None).cast("boolean"))
+        .otherwise(F.col("payload").isNotNull())
         .alias("authentic"),
     )
 

@@ -34,15 +34,21 @@ class ShotJobError(RowJobError):
 
 def manifest(shots: DataFrame) -> DataFrame:
     """Typed time ranges in seconds with output and quality-log file names."""
-    start = hms_seconds("start")
-    duration = hms_seconds("duration")
-    return shots.select(
+    # Parse each time code once; the end is computed from the parsed columns.
+    parsed = shots.select(
         "shot_id",
         "title_id",
         "input",
-        start.alias("start_seconds"),
-        duration.alias("duration_seconds"),
-        (start + duration).alias("end_seconds"),
+        hms_seconds("start").alias("start_seconds"),
+        hms_seconds("duration").alias("duration_seconds"),
+    )
+    return parsed.select(
+        "shot_id",
+        "title_id",
+        "input",
+        "start_seconds",
+        "duration_seconds",
+        (F.col("start_seconds") + F.col("duration_seconds")).alias("end_seconds"),
         id_file_name("shot_id", OUTPUT_PATTERN).alias("output_file"),
         id_file_name("shot_id", LOG_PATTERN).alias("log_file"),
     )
