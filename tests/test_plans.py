@@ -17,7 +17,7 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_in_plan(spark, sf, job):
     df = job(spark, sf)
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
 
@@ -34,5 +34,5 @@ def test_stream_plan_stays_in_the_jvm(spark, sf):
 
 def test_rank_filter_limits_groups_before_the_shuffle(spark, sf):
     df = staff.top_salaries_per_department(spark, sf)
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()

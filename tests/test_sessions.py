@@ -26,8 +26,11 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def _final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The adaptive plan after running the DataFrame itself (its final, re-optimized form)."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan
 
 
 def test_broadcast_plan_keeps_sessions_in_place(spark, sf):
