@@ -13,6 +13,7 @@ so the hub's task receives one partial sum per upstream task.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -204,7 +205,7 @@ def pagerank_to_fixed_point(
     edges: DataFrame,
     damping: float = 0.85,
     relative_error: float = 5e-7,
-    rounds_per_check: int = 10,
+    rounds_per_check: int = 5,
     max_rounds: int = 100_000,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> tuple[DataFrame, int]:
@@ -228,10 +229,12 @@ def pagerank_to_fixed_point(
     b = (1.0 - damping) / n
     scores = vertices.select("node_id", F.lit(b).alias("score"))
     done = 0
+    block_rounds = rounds_per_check
+    previous: tuple[int, float] | None = None
     try:
         while done < max_rounds:
-            for step in range(rounds_per_check):
-                last = step == rounds_per_check - 1
+            for step in range(block_rounds):
+                last = step == block_rounds - 1
                 scores = rank_round(
                     scores, links.df, vertices, damping, n,
                     keep_previous=last, hash_join_scores=links.bucketed,
@@ -247,14 +250,38 @@ def pagerank_to_fixed_point(
                 )
             ).first()[0]
             scores = block.select("node_id", "score")
-            if worst is not None and worst <= 2.0 * relative_error:
+            target = 2.0 * relative_error
+            if worst is not None and worst <= target:
                 middle = F.col("score") * F.lit(1.0 + max(worst, 0.0) / 2.0)
                 return scores.select("node_id", middle.alias("score")), done
+            block_rounds = _next_block(previous, done, worst, target, rounds_per_check)
+            previous = (done, worst)
     finally:
         links.close()
     raise RuntimeError(f"no fixed point within {max_rounds} rounds")
 
 
+def _next_block(
+    previous: tuple[int, float] | None, done: int, worst: float | None, target: float, default: int
+) -> int:
+    """Rounds until the next check, from the geometric decay of the bound since the last check.
+
+    The bound shrinks by a steady factor per round once the slowest mode
+    dominates. The next check is placed where that rate says the target is
+    reached, at least one round and at most one default block away: longer lazy
+    chains cost more to plan than the checks they save. The stopping test itself
+    never depends on this estimate.
+    """
+    if previous is None or worst is None or not math.isfinite(worst) or worst <= 0:
+        return default
+    before_done, before = previous
+    if not math.isfinite(before) or before <= worst or done <= before_done:
+        return default
+    rate = (worst / before) ** (1.0 / (done - before_done))
+    needed = math.ceil(math.log(target / worst) / math.log(rate))
+    return max(1, min(needed, default))
+
+
 def declared_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Edges whose source and target are both declared vertices, repeats kept."""
     declared = vertices.select(F.col("node_id").alias("dst"))
