@@ -1,7 +1,8 @@
 """Incremental versions of the revenue ETL and the per-window payment totals.
 
-Each job streams its raw table from the data folder (files named
-``<table>.parquet``), keeps the full totals table current in a Parquet folder,
+Each job streams its raw table from the data folder (every file named
+``<table>*.parquet``, so new files such as ``<table>-0002.parquet`` join the
+stream as they land), keeps the full totals table current in a Parquet folder,
 and checkpoints under the shared folder. A job run processes everything
 available and returns the sink folder's table. Running the job again with the
 same ``output_dir`` and ``checkpoint_dir`` continues from the checkpoint and
@@ -41,7 +42,7 @@ def windowed_sum_stream(
     checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Per-user 5-minute window totals and counts, kept current as payments stream in."""
-    payments = landing_stream(spark, data_dir, SCHEMAS["card_txns"], "card_txns.parquet")
+    payments = landing_stream(spark, data_dir, SCHEMAS["card_txns"], "card_txns*.parquet")
     table = windowed_totals(payments, "user_id", "event_time", "total_amount")
     return _run_complete(spark, table, "windowed_sum_stream", output_dir, checkpoint_dir)
 
@@ -53,6 +54,6 @@ def revenue_by_region_stream(
     checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Completed revenue per region, kept current as sale files stream in."""
-    sales = landing_stream(spark, data_dir, SCHEMAS["sale_records"], "sale_records.parquet")
+    sales = landing_stream(spark, data_dir, SCHEMAS["sale_records"], "sale_records*.parquet")
     table = revenue_per(sales, ["region_id"]).select("region_id", F.col("total_revenue"))
     return _run_complete(spark, table, "revenue_by_region_stream", output_dir, checkpoint_dir)

@@ -124,3 +124,24 @@ def test_complete_table_restarts_count_nothing_twice(spark, sf, tmp_path):
         "user_id", "window_start", "window_end", "total_amount", "txn_count"
     )
     assert rows_of(got) == rows_of(payments.windowed_sum(spark, sf))
+
+
+@pytest.mark.parametrize(
+    "job,batch,table",
+    [
+        (streams.revenue_by_region_stream, sales.revenue_by_region, "sale_records"),
+        (streams.windowed_sum_stream, payments.windowed_sum, "card_txns"),
+    ],
+)
+def test_stream_jobs_restart_as_files_land(spark, sf, tmp_path, job, batch, table):
+    import pyarrow.parquet as pq
+
+    stored = pq.read_table(f"{sf}/{table}.parquet")
+    landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    landing.mkdir()
+    step = stored.num_rows // 3 + 1
+    for n in range(3):
+        # Each run is a restart from the checkpoint after one more file has landed.
+        pq.write_table(stored.slice(n * step, step), landing / f"{table}-{n:04d}.parquet")
+        got = job(spark, str(landing), output_dir=out, checkpoint_dir=cp)
+    assert rows_of(got) == rows_of(batch(spark, sf))
