@@ -111,3 +111,30 @@ def test_join_fixture_null_unmatched_and_repeated_keys(spark):
         for r in rows:
             per_tier[r.subscription_tier] = per_tier.get(r.subscription_tier, 0) + 1
         assert per_tier == {"Tier_0": 333, "Tier_1": 333, "Tier_2": 332 + 4}
+
+
+def test_broadcast_joins_leave_the_log_side_unshuffled(spark, sf):
+    import contextlib
+    import io
+
+    plan = _final_plan(sessions.session_tier_join_broadcast(spark, sf))
+    assert "hashpartitioning" not in plan
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        stand_in = sessions.synthetic_join_broadcast(spark, sf)
+    assert "== Physical Plan ==" in shown.getvalue() and "only showing top 5 rows" in shown.getvalue()
+    plan = _final_plan(stand_in)
+    assert "RoundRobinPartitioning(200)" in plan and "BroadcastHashJoin" in plan
+    # The only hash exchange is the distinct over user ids, below the round-robin deal.
+    join_line = next(i for i, line in enumerate(plan.splitlines()) if "BroadcastHashJoin" in line)
+    assert "Exchange hashpartitioning" not in "\n".join(plan.splitlines()[join_line:join_line + 2])
+
+
+def test_sort_merge_stand_in_join_shuffles_both_sides(spark, sf):
+    import contextlib
+    import io
+
+    with contextlib.redirect_stdout(io.StringIO()):
+        df = sessions.synthetic_join_sort_merge(spark, sf)
+    plan = _final_plan(df)
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    assert plan.count("Exchange hashpartitioning(user_id") >= 2
