@@ -1,10 +1,11 @@
 """Graph jobs as joins and aggregations: edge expansion, PageRank rounds, hop counts.
 
 Vertices are rows ``(node_id)`` and edges rows ``(src, dst)``. Messages move
-by shuffle and never reach the driver. The driver only runs the fixed-size
-loop of rounds. Each round's result is checkpointed to the shared folder, so
-the plan does not grow with the rounds and a lost executor costs at most one
-round.
+by shuffle and never reach the driver. The driver only runs the loop of
+rounds. Rounds are planned lazily in short blocks, and each block's result is
+checkpointed to the shared folder, so the plan does not grow with the rounds
+and a lost executor costs at most one block. The link table is stored once
+per job; a large one is bucketed by source so rounds read it in place.
 
 Hub vertices that receive a large share of all edges are handled by partial
 aggregation: messages to a hub are summed on the map side before the shuffle,
