@@ -1,3 +1,4 @@
+import time
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -145,3 +146,29 @@ def test_stream_jobs_restart_as_files_land(spark, sf, tmp_path, job, batch, tabl
         pq.write_table(stored.slice(n * step, step), landing / f"{table}-{n:04d}.parquet")
         got = job(spark, str(landing), output_dir=out, checkpoint_dir=cp)
     assert rows_of(got) == rows_of(batch(spark, sf))
+
+
+def test_alerts_run_continuously_with_a_processing_trigger(spark, tmp_path):
+    landing, beats = str(tmp_path / "landing"), str(tmp_path / "beats")
+    out, cp = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
+    spark.createDataFrame([], HEARTBEAT_SCHEMA).write.parquet(beats)
+    _land(spark, landing, 0, BATCHES[0])
+    alerts = velocity_alert_stream(
+        landing_stream(spark, landing, SCHEMAS["card_txns"]),
+        landing_stream(spark, beats, HEARTBEAT_SCHEMA),
+        lateness="0 seconds",
+    )
+    query = start_velocity_alerts(alerts, out, cp, trigger={"processingTime": "1 second"})
+    want = {(1, "00:00", "10000.01"), (4, "00:00", "10001.00"), (3, "00:05", "11000.00")}
+    try:
+        query.processAllAvailable()
+        for n in (1, 2):
+            _land(spark, landing, n, BATCHES[n])
+            query.processAllAvailable()
+        # Windows close in a later micro-batch without data; wait for it.
+        deadline = time.time() + 30
+        while _alerts(spark, out) != want and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert _alerts(spark, out) == want
