@@ -86,3 +86,13 @@ def test_revenue_by_payment_method(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = sales.revenue_by_payment_method(spark, data_dir)
     assert_same(got, duck(data_dir), sales.REVENUE_BY_PAYMENT_METHOD_SQL)
+
+
+def test_default_output_is_per_input_folder(spark, sf, odd):
+    first = sales.revenue_by_region(spark, odd)
+    want = sorted(first.collect(), key=str)
+    again = sales.revenue_by_region(spark, odd)
+    other = sales.revenue_by_region(spark, sf)
+    assert sorted(again.collect(), key=str) == want
+    assert sorted(first.collect(), key=str) == want
+    assert other.count() != 0 and sorted(other.collect(), key=str) != want
