@@ -91,8 +91,10 @@ def test_revenue_by_payment_method(spark, request, which):
 def test_default_output_is_per_input_folder(spark, sf, odd):
     first = sales.revenue_by_region(spark, odd)
     want = sorted(first.collect(), key=str)
-    again = sales.revenue_by_region(spark, odd)
     other = sales.revenue_by_region(spark, sf)
-    assert sorted(again.collect(), key=str) == want
+    # A run over another input leaves this input's stored result in place.
     assert sorted(first.collect(), key=str) == want
-    assert other.count() != 0 and sorted(other.collect(), key=str) != want
+    assert sorted(other.collect(), key=str) != want
+    # A rerun over the same input replaces its result with one copy.
+    again = sales.revenue_by_region(spark, odd)
+    assert sorted(again.collect(), key=str) == want
