@@ -24,7 +24,7 @@ from tessera.shipping import ship_to_workers
 MAX_WORDS = 200_000
 MAX_GRAMS = 100_000
 LONGEST_GRAM = 4
-#: Words in a worker's memory before counts are handed on or cached scores dropped.
+#: Words in a worker's memory before counts are handed on, and most tokens it remembers.
 MEMORY_WORDS = 300_000
 UNKNOWN = "und"
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
@@ -51,13 +51,12 @@ class LanguageModel:
     grams: dict[str, int]
     gram_scores: np.ndarray
 
-    def score_unseen(self, word: str) -> np.ndarray:
-        """Mean score of the word's known n-grams of the greatest length that has any."""
+    def known_grams(self, word: str) -> list[int]:
+        """Score rows of the word's known n-grams of the greatest length that has any."""
         for n in range(LONGEST_GRAM, 0, -1):
-            rows = [self.grams[g] for g in grams_of(word, n) if g in self.grams]
-            if rows:
-                return self.gram_scores[rows].mean(axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+            if rows := [self.grams[g] for g in grams_of(word, n) if g in self.grams]:
+                return rows
+        return []
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
@@ -165,40 +164,32 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, result: str = "la
 
     def prepare() -> object:
         model = shared.value
-        count = len(model.languages)
-        known = len(model.words)
-        scores = np.zeros((known + MEMORY_WORDS + 1, count), dtype=np.float32)
-        scores[:known] = model.word_scores
-        seen: dict[str, int] = {}
-        unseen: dict[str, int] = {}
-
-        def row_of(token: str) -> int:
-            """The score row of a token; -1 if it has no letter."""
-            word = clean_word(token)
-            row = model.words.get(word, -1) if word else -1
-            if word and row < 0:
-                row = unseen.get(word, -1)
-                if row < 0:
-                    row = unseen[word] = known + len(unseen)
-                    scores[row] = model.score_unseen(word)
-            seen[token] = row
-            return row
+        rows_of: dict[str, int | None] = {}  # None: the token has no letter
 
         def judge(text: str | None) -> dict:
-            tokens = Counter((text or "").lower().split())
-            total, letters = np.zeros(count), 0
-            items = list(tokens.items())
-            for at in range(0, len(items), 50_000):
-                if len(unseen) + 50_000 > MEMORY_WORDS or len(seen) > 2 * MEMORY_WORDS:
-                    seen.clear()
-                    unseen.clear()
-                some = items[at : at + 50_000]
-                rows = np.array([seen[t] if t in seen else row_of(t) for t, _ in some])
-                times = np.array([n for _, n in some], dtype=np.float32) * (rows >= 0)
-                total += times @ scores[rows]
-                letters += times.sum()
-            if not letters or not count:
+            rows, times, grams, shares, letters = [], [], [], [], 0
+            for token, n in Counter((text or "").lower().split()).items():
+                if token in rows_of:
+                    row = rows_of[token]
+                else:
+                    word = clean_word(token)
+                    row = model.words.get(word) if word else None
+                    if word and row is None:
+                        # An unseen word counts once, shared out among its n-grams.
+                        found = model.known_grams(word)
+                        grams += found
+                        shares += [n / len(found)] * len(found) if found else []
+                        letters += n
+                    elif len(rows_of) < MEMORY_WORDS:
+                        rows_of[token] = row
+                if row is not None:
+                    rows.append(row)
+                    times.append(n)
+                    letters += n
+            if not letters or not model.languages:
                 return {"lang": UNKNOWN, "score": 0.0}
+            total = np.array(times) @ model.word_scores[np.array(rows, dtype=int)]
+            total += np.array(shares) @ model.gram_scores[np.array(grams, dtype=int)]
             # Mean evidence per word, over at most 20 words, so long texts don't all score 1.
             evidence = total / letters * min(letters, 20)
             chances = np.exp(evidence - evidence.max())

@@ -99,9 +99,9 @@ def count_tokens(
             for word in (text or "").split():
                 pieces = known.get(word)
                 if pieces is None:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    pieces = known[word] = counter.count(SPACE + word)
+                    pieces = counter.count(SPACE + word)
+                    if len(known) < CACHED_WORDS:  # frequent words come early
+                        known[word] = pieces
                 n += pieces
             return n
 

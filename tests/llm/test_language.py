@@ -23,8 +23,9 @@ def test_known_words_come_before_ngrams_and_long_before_short(spark):
     en, de = model.languages.index("en"), model.languages.index("de")
     known = model.word_scores[model.words["axb"]]
     assert known[en] > known[de]
-    assert (model.score_unseen("qqqqq") == model.gram_scores[[model.grams["<qqq"], *[model.grams["qqqq"]] * 2, model.grams["qqq>"]]].mean(axis=0)).all()
-    assert not model.score_unseen("漢").any()
+    assert model.known_grams("qqqqq") == [model.grams[g] for g in ("<qqq", "qqqq", "qqqq", "qqq>")]
+    assert model.known_grams("zb") == [model.grams["b>"]]
+    assert model.known_grams("漢") == []
 
 
 def test_held_out_accuracy(spark, sf):
