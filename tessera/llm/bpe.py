@@ -1,36 +1,40 @@
-"""Byte-level BPE encoding and decoding with reuse of repeated text.
-
-Encoding is reused at two levels, both exact:
-
-* Words. A byte-level tokenizer always starts a new token at a single space that a
-  visible character follows, so the text between two such spaces encodes alike wherever
-  it stands. Each distinct word is encoded by the tokenizers library once per task.
-* Chunks. A rolling hash of the last bytes decides where a text is cut, so passages that
-  documents share are cut alike and encoded once per task. The cut may fall inside a word;
-  each join is repaired by encoding anew the text from the last safe start before
-  it to the first one after it, where both encodings agree again.
+"""Byte-level BPE encoding and decoding with reuse of passages that documents share.
+
+A rolling hash of the last bytes decides where a text is cut, so shared passages are
+cut alike and each chunk is encoded once per task. A cut may fall inside a word, where the
+chunks' own encodings are wrong. Each join is therefore repaired: a byte-level
+tokenizer always starts a new token at a single space that a visible character follows, so
+encodings must agree at such safe starts. The text from the last one before the join to the
+first one after it is encoded anew.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import re
+from array import array
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tessera.llm.common import text_udf, tokenizer_file
 
 CACHED_WORDS = 400_000
-CACHED_CHUNK_BYTES = 64 << 20
 LONGEST_CACHED = 64
+#: Bytes of chunks that a task remembers.
+CACHED_BYTES = 100 << 20
 HASHED_BYTES = 32
 #: One cut per so many bytes on average.
 CHUNK_BYTES = 1024
+#: The split pattern of byte-level tokenizers, as published with their vocabularies.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LAST_LATIN = "\u024f"
 _ODD_SPACE = re.compile(r" (?=\s|$)")
 _SAFE_START = re.compile(r" (?=\S)")
 
@@ -48,44 +52,81 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def split_words(text: str) -> list[str]:
-    """Cut before every space that a visible character follows; that space is dropped."""
-    return _SAFE_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+def byte_pieces(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The vocabulary without special tokens, as bytes and ids."""
+    letters, special = _byte_letters(), tokenizer.get_added_tokens_decoder()
+    return {
+        bytes(letters[c] for c in piece): i
+        for piece, i in tokenizer.get_vocab(with_added_tokens=False).items() if i not in special
+    }
+
+
+class Encoder:
+    """Text to ids, equal to the tokenizers library's.
+
+    Text of Latin letters goes through tiktoken, a faster encoder over the same vocabulary; text
+    with other letters or that may hold a special token, through the tokenizers library.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self.exact = load_tokenizer(definition)
+        self.pieces = byte_pieces(self.exact)
+        self.fast = tiktoken.Encoding(
+            "latin", pat_str=SPLIT, mergeable_ranks=self.pieces, special_tokens={}
+        )
+
+    def ids(self, text: str) -> list[int]:
+        if not text:
+            return []
+        if max(text) <= LAST_LATIN and "<|" not in text:
+            return self.fast.encode_ordinary(text)
+        return self.exact.encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """One encoder per Python worker, shared by the tasks it runs."""
+    return Encoder(definition)
 
 
 class WordEncoder:
-    """Encodes words through a bounded cache; ``render`` turns ids into the bytes kept."""
+    """Encodes texts to little-endian 32-bit ids, word by word.
 
-    def __init__(self, tokenizer: Tokenizer, render: Callable[[list[int]], bytes]) -> None:
-        self.tokenizer, self.render = tokenizer, render
-        self.known: dict[str, bytes] = {}
+    Text from one safe start to the next encodes alike wherever it stands. Frequent words come
+    early, so the first ones met are remembered and a full store stays as it is.
+    """
 
-    def learn(self, words: list[str]) -> None:
-        """Encode these words together and keep those of ordinary length."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        short = [w for w in dict.fromkeys(words) if len(w) <= LONGEST_CACHED]
-        coded = self.tokenizer.encode_batch_fast([" " + w for w in short], add_special_tokens=False)
-        self.known.update(zip(short, (self.render(e.ids) for e in coded), strict=True))
+    def __init__(self, definition: str) -> None:
+        self.encoder = encoder_of(definition)
+        self.known: dict[str, bytes] = {}
 
-    def start(self, text: str) -> bytes:
-        """Encode text that no space precedes."""
-        return self.render(self.tokenizer.encode(text, add_special_tokens=False).ids) if text else b""
+    def code(self, text: str) -> bytes:
+        return array("I", self.encoder.ids(text)).tobytes()
 
-    def following(self, words: list[str]) -> bytes:
-        """Encode words that each follow a space."""
+    def encode(self, text: str) -> bytes:
+        first, *words = _SAFE_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
         coded = list(map(self.known.get, words))
         if None in coded:
-            self.learn([w for w, c in zip(words, coded, strict=True) if c is None])
-            coded = [
-                c if c is not None else self.known.get(w) or self.start(" " + w)
-                for w, c in zip(words, coded, strict=True)
-            ]
-        return b"".join(coded)
+            for i, word in enumerate(words):
+                if coded[i] is None:
+                    coded[i] = self.code(" " + word)
+                    if len(self.known) < CACHED_WORDS and len(word) <= LONGEST_CACHED:
+                        self.known[word] = coded[i]
+        return self.code(first) + b"".join(coded)
 
-    def encode(self, text: str) -> bytes:
-        words = split_words(text)
-        return self.start(words[0]) + self.following(words[1:])
+
+@lru_cache(maxsize=1)
+def word_encoder_of(definition: str) -> WordEncoder:
+    """One word encoder per Python worker, so that later tasks find its words."""
+    return WordEncoder(definition)
+
+
+def last_safe_start(text: str) -> int:
+    """Position of the last space that a visible character follows; -1 if there is none."""
+    at = text.rfind(" ", 0, -1)
+    while at >= 0 and text[at + 1].isspace():
+        at = text.rfind(" ", 0, at)
+    return at
 
 
 def cut_points(data: bytes) -> np.ndarray:
@@ -111,63 +152,63 @@ def cut_points(data: bytes) -> np.ndarray:
     return np.unique(cuts)
 
 
+@dataclass
+class Chunk:
+    """The text before a chunk's first safe start and from its last one on, and what the part
+    between them encodes and decodes to. Without a safe start all text is in ``head``."""
+
+    head: str
+    ids: bytes = b""
+    decoded: bytes = b""
+    tail: str | None = None
+
+
 class ChunkCodec:
-    """Encodes texts to decimal ids and decodes them, chunk by chunk."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.words = WordEncoder(tokenizer, lambda ids: b"".join(b"%d," % i for i in ids))
-        pieces = json.loads(tokenizer.to_str())
-        letters = _byte_letters()
-        self.bytes_of = {
-            b"%d" % i: bytes(letters[c] for c in piece)
-            for piece, i in pieces["model"]["vocab"].items() if all(c in letters for c in piece)
-        } | {b"%d" % t["id"]: t["content"].encode() for t in pieces["added_tokens"]}
-        self.chunks: dict[bytes, tuple[str, bytes, bytes, str | None]] = {}
+    """Encodes texts to comma-ended decimal ids and decodes them, chunk by chunk."""
+
+    def __init__(self, definition: str) -> None:
+        self.encoder = encoder_of(definition)
+        special = self.encoder.exact.get_added_tokens_decoder()
+        self.bytes_of = {i: piece for piece, i in self.encoder.pieces.items()} | {
+            i: t.content.encode() for i, t in special.items()
+        }
+        self.chunks: dict[bytes, Chunk] = {}
         self.held = 0
 
-    def decode(self, ids: bytes) -> bytes:
-        """Bytes of comma-ended decimal ids."""
-        return b"".join(map(self.bytes_of.__getitem__, ids[:-1].split(b","))) if ids else b""
+    def code(self, text: str) -> tuple[bytes, bytes]:
+        ids = self.encoder.ids(text)
+        listed = ",".join(map(str, ids)).encode() + b"," if ids else b""
+        return listed, b"".join(map(self.bytes_of.__getitem__, ids))
 
-    def chunk(self, data: bytes) -> tuple[str, bytes, bytes, str | None]:
-        """(text before the first safe start, ids and bytes up to the last, text after it).
-
-        The last is None if the chunk has no safe start.
-        """
+    def chunk(self, data: bytes) -> Chunk:
         found = self.chunks.get(data)
         if found is None:
-            head, *rest = _SAFE_START.split(data.decode())
-            inner = self.words.following(rest[:-1])
-            found = (head, inner, self.decode(inner), rest[-1] if rest else None)
-            if self.held > CACHED_CHUNK_BYTES:
+            text = data.decode()
+            first, last = _SAFE_START.search(text), last_safe_start(text)
+            found = Chunk(text)
+            if first:
+                at = first.start()
+                found = Chunk(text[:at], *self.code(text[at:last]), text[last:])
+            if self.held > CACHED_BYTES:
                 self.chunks.clear()
                 self.held = 0
             self.chunks[data] = found
-            self.held += 4 * len(data) + 200
+            self.held += len(data) + len(found.ids) + len(found.decoded) + 500
         return found
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
-        """The text's ids, comma-ended decimals, and the bytes they decode to."""
+        """The text's ids and the bytes they decode to."""
         data = text.encode()
-        ends = [*cut_points(data).tolist(), len(data)]
-        ids, decoded, open_text, follows, at = [], [], [], False, 0
-
-        def repair() -> None:
-            joined = "".join(open_text)
-            new = self.words.following([joined]) if follows else self.words.start(joined)
-            ids.append(new)
-            decoded.append(self.decode(new))
-
-        for end in ends:
-            head, inner, plain, tail = self.chunk(data[at:end])
+        parts, unsure, at = [], "", 0
+        for end in [*cut_points(data).tolist(), len(data)]:
+            chunk = self.chunk(data[at:end])
             at = end
-            open_text.append(head)
-            if tail is not None:
-                repair()
-                ids.append(inner)
-                decoded.append(plain)
-                open_text, follows = [tail], True
-        repair()
+            unsure += chunk.head
+            if chunk.tail is not None:
+                parts += [self.code(unsure), (chunk.ids, chunk.decoded)]
+                unsure = chunk.tail
+        parts.append(self.code(unsure))
+        ids, decoded = zip(*parts, strict=True)
         return b"".join(ids), b"".join(decoded)
 
 
@@ -215,7 +256,7 @@ def _with_codec(
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def prepare() -> object:
-        codec = ChunkCodec(load_tokenizer(definition.value))
+        codec = ChunkCodec(definition.value)
         return lambda texts: [report(*codec.encode(t or "")) for t in texts]
 
     return docs.withColumn(result, text_udf(docs.sparkSession, prepare, fields, ddl)(text))

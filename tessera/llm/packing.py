@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.bpe import WordEncoder, load_tokenizer, read_tokenizer
+from tessera.llm.bpe import read_tokenizer, word_encoder_of
 from tessera.llm.common import number_within, stored, text_udf
 
 SEQUENCE_TOKENS = 1024
@@ -98,12 +98,11 @@ def tokenized_pieces(
     Only texts longer than ``capacity`` are cut; all pieces but the first are full.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+
+    end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def prepare() -> object:
-        encoder = WordEncoder(
-            load_tokenizer(definition.value), lambda ids: np.array(ids, dtype="<u4").tobytes()
-        )
+        encoder = word_encoder_of(definition.value)
 
         def cut(text: str | None) -> dict:
             ids = encoder.encode(text or "") + end

@@ -21,7 +21,7 @@ def random_texts(n):
 
 
 def test_codec_equals_the_library(tokenizer):
-    codec = bpe.ChunkCodec(tokenizer)
+    codec = bpe.ChunkCodec(bpe.read_tokenizer())
     for text in [t or "" for t in ODD_TEXTS] + list(random_texts(400)):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         got, decoded = codec.encode(text)
