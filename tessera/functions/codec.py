@@ -39,11 +39,20 @@ def _decompress_one(dctx, frame) -> bytes:
     return out
 
 
-def _decompress_values(frames: pd.Series) -> pd.Series:
+def _decompress_values(frames: pd.Series, strict: bool) -> pd.Series:
     import zstandard
 
     dctx = zstandard.ZstdDecompressor()
-    return frames.map(lambda f: None if f is None else _decompress_one(dctx, f))
+
+    def one(frame) -> bytes | None:
+        try:
+            return None if frame is None else _decompress_one(dctx, frame)
+        except (FrameError, zstandard.ZstdError):
+            if strict:
+                raise
+            return None
+
+    return frames.map(one)
 
 
 def zstd_compress(data: Column | str, level: int = LEVEL) -> Column:
@@ -57,17 +66,17 @@ def zstd_compress(data: Column | str, level: int = LEVEL) -> Column:
     return compress(F.col(data) if isinstance(data, str) else data)
 
 
-def zstd_decompress(frame: Column | str) -> Column:
+def zstd_decompress(frame: Column | str, strict: bool = True) -> Column:
     """The bytes of one complete Zstandard frame; anything else fails the task.
 
     A truncated frame, trailing bytes after the frame, or bytes that are not a
     frame raise :class:`FrameError` (or the codec's error) rather than returning
-    a short result. Null stays null.
+    a short result. With ``strict`` off they give null instead. Null stays null.
     """
     ship_to_workers(SparkSession.active())
 
     @F.pandas_udf("binary")
     def decompress(frames: pd.Series) -> pd.Series:
-        return _decompress_values(frames)
+        return _decompress_values(frames, strict)
 
     return decompress(F.col(frame) if isinstance(frame, str) else frame)

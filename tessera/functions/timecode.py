@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # H:MM:SS with an optional fraction: one or more hour digits, minutes and seconds
 # 00-59, then optionally '.' and 1 to 6 digits.
-HMS_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9](\.[0-9]{1,6})?)$"
+HMS_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9](\.[0-9]{1,6})?)\z"
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -37,6 +37,8 @@ def block_scan(
     """
     if block_size < 1:
         raise ValueError("block size must be at least 1 byte")
+    # A value holds less than 2**31 bytes, so any larger block size also gives one block.
+    block_size = min(block_size, 2**31 - 1)
     content = F.col(content_col)
     size = F.octet_length(content).cast("long")
     count = F.floor((size + F.lit(block_size - 1)) / F.lit(block_size)).cast("int")
@@ -145,3 +147,37 @@ def roundtrip_check(files: DataFrame, frames: DataFrame, block_size: int = BLOCK
             "matches"
         ),
     )
+
+
+def restore_check(files: DataFrame, blocks: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Join restored blocks to whole files again and compare each with the original.
+
+    ``blocks`` holds path, block_index and data, null where a frame was bad. Returns one row per
+    file: ``(path, block_count, bad_blocks, restored_bytes, sha256, intact)``. A file with a
+    missing or bad block has no restored bytes and is not intact.
+    """
+    size = F.octet_length("content").cast("long")
+    whole = files.select(
+        "path", F.ceil(size / F.lit(block_size)).cast("long").alias("block_count"),
+        size.alias("length"), F.sha2("content", 256).alias("original"),
+    )
+    # A restored file is no longer than the table value it came from.
+    joined = blocks.where("data IS NOT NULL").groupBy("path").agg(
+        F.count(F.lit(1)).alias("good"),
+        F.array_sort(F.collect_list(F.struct("block_index", "data"))).alias("parts"),
+    ).select("path", "good", F.aggregate(
+        "parts", F.lit(b""), lambda whole, part: F.concat(whole, part["data"])).alias("joined")
+    ).select("path", "good", F.octet_length("joined").cast("long").alias("restored"),
+             F.sha2("joined", 256).alias("digest"))
+    both = whole.join(joined, "path", "left").withColumn(
+        "bad_blocks", F.col("block_count") - F.coalesce("good", F.lit(0)))
+    complete = F.col("bad_blocks") == 0
+    restored = F.coalesce("restored", F.lit(0).cast("long"))
+    digest = F.coalesce("digest", F.sha2(F.lit(b""), 256))
+    return both.select(
+        "path", "block_count", "bad_blocks",
+        F.when(complete, restored).alias("restored_bytes"),
+        F.when(complete, digest).alias("sha256"),
+        F.coalesce(complete & (restored == F.col("length")) & (digest == F.col("original")),
+                   F.lit(False)).alias("intact"),
+    )

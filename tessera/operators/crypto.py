@@ -26,8 +26,10 @@ def encrypt_indexed(
     """``(index, *keep, nonce, ciphertext)``: each value sealed under its own nonce.
 
     A null value gives a null ciphertext; its row still gets a nonce. An index
-    outside 0..2^32-1 fails the job.
+    outside 0..2^32-1 fails the job. A key of any other length than 32 bytes is an error.
     """
+    if not isinstance(key, (bytes, bytearray)) or len(key) != 32:
+        raise ValueError("encryption needs a key of 32 bytes from the caller")
     drawn = cipher.nonce(index_col)
     sealed = indexed.select(
         cipher.checked_index(index_col).alias(index_col),

@@ -40,8 +40,12 @@ def consecutive_index(
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
     keys = list(order) + [F.col("_tie").asc()]
     ranged = tagged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    placed = materialize(ranged.withColumn("_pos", F.monotonically_increasing_id()))
+    return consecutive_positions(ranged, index_col).drop("_tie")
+
 
+def consecutive_positions(ranged: DataFrame, index_col: str) -> DataFrame:
+    """Number rows 0..n-1 in the order in which ``ranged`` holds them, and store them so."""
+    placed = materialize(ranged.withColumn("_pos", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_pos"), _POSITION_BITS)
     counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,4 +54,25 @@ def consecutive_index(
     )
     numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     index = F.col("_start") + (F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK)))
-    return numbered.withColumn(index_col, index.cast("long")).drop("_tie", "_pos", "_part", "_start")
+    return numbered.withColumn(index_col, index.cast("long")).drop("_pos", "_part", "_start")
+
+
+def consecutive_index_of_files(
+    stored: DataFrame, order: Sequence[Column], index_col: str = "index"
+) -> DataFrame:
+    """Like ``consecutive_index`` for rows read from files, without storing the rows.
+
+    Only row ids and positions are kept. ``stored`` must come from a file scan through row-wise
+    steps alone: scanning unchanged files again gives each row the same id, by which its number
+    is joined. A row that finds no number, because the files changed meanwhile, fails the job.
+    """
+    tagged = stored.withColumn("_row", F.monotonically_increasing_id())
+    keys = [*order, F.col("_row").asc()]
+    parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = tagged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select("_row")
+    numbers = consecutive_positions(ids, index_col)
+    changed = F.raise_error(F.lit("files changed while their rows were numbered")).cast("long")
+    return (
+        tagged.join(numbers, "_row", "left")
+        .withColumn(index_col, F.coalesce(F.col(index_col), changed)).drop("_row")
+    )

@@ -2,9 +2,10 @@
 
 ``broadcast_join`` replicates the right side to every task only after measuring
 it. It runs one aggregation over the candidate side, summing the bytes of its
-variable-width values plus a fixed width per row. Above ``max_bytes`` it falls
-back to a sort-merge join, so a dimension that grows with the data never
-overwhelms executor memory. ``sort_merge_join`` shuffles both sides by the key
+variable-width values plus a fixed width per row. A side above ``max_bytes`` is cut
+by key into slices below it; each slice is broadcast to the left rows of its keys,
+so no executor holds more than one bounded slice per running join and the left side
+is never shuffled. ``sort_merge_join`` shuffles both sides by the key
 and sorts them. With adaptive execution on, a hot key's partition is split by
 Spark's skew-join handling instead of landing whole on one task.
 """
@@ -12,6 +13,7 @@ Spark's skew-join handling instead of landing whole on one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,11 +65,17 @@ def broadcast_join(
     how: str = "inner",
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join with ``right`` replicated to every task, after checking its size.
+    """Join with ``right`` replicated to every task, in slices of about ``max_bytes``.
 
-    The left side keeps its partitioning: it is not shuffled for the join. When
-    ``right`` measures more than ``max_bytes`` the join is a sort-merge join.
+    The left side keeps its partitioning: it is not shuffled for the join. It is scanned
+    once per slice; a ``right`` within ``max_bytes`` is a single slice.
     """
-    if fits_broadcast(right, max_bytes):
+    slices = max(1, -(-measured_bytes(right) // max_bytes))
+    if slices == 1:
         return left.join(F.broadcast(right), on, how)
-    return sort_merge_join(left, right, on, how)
+    part = F.pmod(F.xxhash64(*([on] if isinstance(on, str) else on)), F.lit(slices))
+    joined = [
+        left.where(part == i).join(F.broadcast(right.where(part == i)), on, how)
+        for i in range(slices)
+    ]
+    return reduce(DataFrame.union, joined)

@@ -8,15 +8,15 @@ in (path, block_index) order and encrypts each frame under one run key.
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import cipher
+from tessera.functions.codec import zstd_decompress
 from tessera.operators import compression as c
 from tessera.operators.crypto import encrypt_indexed
-from tessera.operators.indexing import consecutive_index
+from tessera.operators.indexing import consecutive_index_of_files
+from tessera.sources.storage import fresh_dir, write_parquet_replacing
 from tessera.sources.tables import read_table
 
 BLOCK_SIZE = c.BLOCK_SIZE
@@ -95,17 +95,36 @@ def file_roundtrip_check(
 def encrypt_compressed_blocks(
     spark: SparkSession,
     data_dir: str,
-    key: bytes | None = None,
+    key: bytes,
     aad: bytes = cipher.DEFAULT_AAD,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Frames numbered in (path, block_index) order, each encrypted for transfer."""
     frames = compress_files(spark, data_dir, block_size)
-    numbered = consecutive_index(frames, [F.col("path").asc(), F.col("block_index").asc()])
+    numbered = consecutive_index_of_files(frames, [F.col("path").asc(), F.col("block_index").asc()])
     return encrypt_indexed(
         numbered,
-        key or secrets.token_bytes(32),
+        key,
         data_col="frame",
         aad=aad,
         keep=("path", "block_index"),
     )
+
+
+def restored_blocks(encrypted: DataFrame, key: bytes, aad: bytes = cipher.DEFAULT_AAD) -> DataFrame:
+    """``(path, block_index, data)`` of encrypted frames; data is null where a frame is bad."""
+    frame = cipher.unseal("nonce", "ciphertext", key, aad)
+    return encrypted.select("path", "block_index", zstd_decompress(frame, strict=False).alias("data"))
+
+
+def restore_encrypted_files(
+    spark: SparkSession,
+    data_dir: str,
+    key: bytes,
+    aad: bytes = cipher.DEFAULT_AAD,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Recover every raw file from its encrypted blocks with the caller's key and check it."""
+    encrypted = encrypt_compressed_blocks(spark, data_dir, key, aad, block_size)
+    sent = write_parquet_replacing(encrypted, fresh_dir(spark, "encrypted_blocks"))
+    return c.restore_check(_files(spark, data_dir), restored_blocks(sent, key, aad), block_size)

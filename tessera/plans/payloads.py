@@ -12,15 +12,13 @@ Jobs that need a key take one from the caller. Without one they draw a fresh
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import cipher
 from tessera.functions.codec import zstd_compress
 from tessera.operators.crypto import decrypt_indexed, encrypt_indexed, head_report
-from tessera.operators.indexing import consecutive_index
+from tessera.operators.indexing import consecutive_index_of_files
 from tessera.sources.storage import fresh_dir, write_parquet_replacing
 from tessera.sources.tables import read_table
 
@@ -57,7 +55,7 @@ def compress_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_payloads(payloads: DataFrame) -> DataFrame:
     """``(index, request_id, received_at, route, payload)`` numbered in arrival order."""
-    numbered = consecutive_index(payloads, arrival_order())
+    numbered = consecutive_index_of_files(payloads, arrival_order())
     return numbered.select("index", "request_id", "received_at", "route", "payload")
 
 
@@ -81,41 +79,40 @@ def nonce_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def encrypt_column(
     spark: SparkSession,
     data_dir: str,
-    key: bytes | None = None,
+    key: bytes,
     aad: bytes = cipher.DEFAULT_AAD,
 ) -> DataFrame:
     """``(index, nonce, ciphertext)``: every payload sealed under the key, its nonce and ``aad``."""
     indexed = indexed_payloads(_payloads(spark, data_dir))
-    return encrypt_indexed(indexed, key or secrets.token_bytes(32), aad=aad)
+    return encrypt_indexed(indexed, key, aad=aad)
 
 
 def encrypt_payloads(
     spark: SparkSession,
     data_dir: str,
-    key: bytes | None = None,
+    key: bytes,
     aad: bytes = cipher.DEFAULT_AAD,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The whole protection job: number, draw nonces, encrypt, and store the result once."""
     out = output_dir or fresh_dir(spark, "encrypt_payloads")
-    encrypted = encrypt_column(spark, data_dir, key or secrets.token_bytes(32), aad)
+    encrypted = encrypt_column(spark, data_dir, key, aad)
     return write_parquet_replacing(encrypted, out)
 
 
 def decrypt_column(
     spark: SparkSession,
     data_dir: str,
-    key: bytes | None = None,
+    key: bytes,
     aad: bytes = cipher.DEFAULT_AAD,
 ) -> DataFrame:
-    """Protect the payloads with a run key, then decrypt and verify every stored row."""
-    key = key or secrets.token_bytes(32)
+    """Protect the payloads with the caller's key, then decrypt and verify every stored row."""
     return decrypt_indexed(encrypt_payloads(spark, data_dir, key, aad), key, aad)
 
 
-def encrypted_head_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def encrypted_head_report(spark: SparkSession, data_dir: str, key: bytes, n: int = 10) -> DataFrame:
     """The first ``n`` protected payloads with their nonces in hex, and how many others."""
-    return head_report(encrypt_payloads(spark, data_dir), n)
+    return head_report(encrypt_payloads(spark, data_dir, key), n)
 
 
 # Reference SQL (DuckDB) over the raw tables registered as views, used by tests.

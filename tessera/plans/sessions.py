@@ -46,14 +46,20 @@ def session_tier_join_sort_merge(spark: SparkSession, data_dir: str) -> DataFram
     return joined.select(*JOIN_COLUMNS)
 
 
+def _session_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same join with the strategy left to Spark."""
+    joined = _sessions(spark, data_dir).join(_tiers(spark, data_dir), "user_id")
+    return joined.select(*JOIN_COLUMNS)
+
+
 def preview_limit(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Any ``n`` rows of the session-to-tier join (a preview, not a chosen subset)."""
-    return session_tier_join_broadcast(spark, data_dir).limit(n)
+    return _session_tiers(spark, data_dir).limit(n)
 
 
 def sessions_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined sessions and distinct users per exact tier text (null its own row)."""
-    joined = session_tier_join_broadcast(spark, data_dir)
+    joined = _session_tiers(spark, data_dir)
     return joined.groupBy("subscription_tier").agg(
         F.count(F.lit(1)).alias("session_count"),
         F.countDistinct("user_id").alias("user_count"),

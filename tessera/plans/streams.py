@@ -1,9 +1,9 @@
-"""Incremental versions of the revenue ETL and the per-window payment totals.
+"""Streaming versions of the velocity alerts, the per-window payment totals and the revenue ETL.
 
-Each job streams its raw table from the data folder (every file named
-``<table>*.parquet``, so new files such as ``<table>-0002.parquet`` join the
-stream as they land), keeps the full totals table current in a Parquet folder,
-and checkpoints under the shared folder. A job run processes everything
+Each job streams the files of its raw table, those that batch jobs read: the
+single file or folder ``<table>.parquet``. Files that land in the folder later join the
+stream. The totals jobs keep the full totals table current in a Parquet folder
+and checkpoint under the shared folder. A job run processes everything
 available and returns the sink folder's table. Running the job again with the
 same ``output_dir`` and ``checkpoint_dir`` continues from the checkpoint and
 counts no row twice.
@@ -17,8 +17,18 @@ from pyspark.sql import functions as F
 from tessera.operators.windows import windowed_totals
 from tessera.plans.sales import revenue_per
 from tessera.sources.storage import fresh_dir
-from tessera.sources.tables import SCHEMAS
-from tessera.streaming.jobs import landing_stream, run_to_end, start_complete_table
+from tessera.sources.tables import read_table, stream_table
+from tessera.streaming.jobs import (
+    HEARTBEAT_SCHEMA,
+    landing_stream,
+    run_to_end,
+    start_complete_table,
+    start_velocity_alerts,
+    velocity_alert_stream,
+)
+
+# How late a payment may arrive and still count towards its window.
+ALERT_LATENESS = "3 days"
 
 
 def _run_complete(
@@ -42,7 +52,7 @@ def windowed_sum_stream(
     checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Per-user 5-minute window totals and counts, kept current as payments stream in."""
-    payments = landing_stream(spark, data_dir, SCHEMAS["card_txns"], "card_txns*.parquet")
+    payments = stream_table(spark, data_dir, "card_txns")
     table = windowed_totals(payments, "user_id", "event_time", "total_amount")
     return _run_complete(spark, table, "windowed_sum_stream", output_dir, checkpoint_dir)
 
@@ -54,6 +64,27 @@ def revenue_by_region_stream(
     checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Completed revenue per region, kept current as sale files stream in."""
-    sales = landing_stream(spark, data_dir, SCHEMAS["sale_records"], "sale_records*.parquet")
+    sales = stream_table(spark, data_dir, "sale_records")
     table = revenue_per(sales, ["region_id"]).select("region_id", F.col("total_revenue"))
     return _run_complete(spark, table, "revenue_by_region_stream", output_dir, checkpoint_dir)
+
+
+def velocity_alerts(spark: SparkSession, data_dir: str, lateness: str = ALERT_LATENESS) -> DataFrame:
+    """Every velocity alert of the stored payments, read as a stream.
+
+    A finite table leaves its last windows open, since event time only advances when rows
+    arrive. When all payments are read, one heartbeat beyond the latest event time and the
+    lateness is appended and the stream restarted from its checkpoint, which closes them.
+    """
+    run = fresh_dir(spark, "velocity_alerts")
+    beats, out, cp = f"{run}/heartbeats", f"{run}/alerts", f"{run}/checkpoint"
+    spark.createDataFrame([], HEARTBEAT_SCHEMA).write.parquet(beats)
+    payments = stream_table(spark, data_dir, "card_txns")
+    heartbeats = landing_stream(spark, beats, HEARTBEAT_SCHEMA)
+    alerts = velocity_alert_stream(payments, heartbeats, lateness=lateness)
+    run_to_end(start_velocity_alerts(alerts, out, cp))
+    closing = F.max("event_time") + F.expr(f"INTERVAL {lateness}") + F.expr("INTERVAL 10 MINUTES")
+    last = read_table(spark, data_dir, "card_txns").agg(closing.alias("event_time"))
+    last.write.mode("append").parquet(beats)
+    run_to_end(start_velocity_alerts(alerts, out, cp))
+    return spark.read.schema(alerts.schema).parquet(out)

@@ -15,24 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: the checkpoint folder of this application.
+    """The cluster's shared folder, the same for every application that names it.
 
-    It is read from the session (``spark.checkpoint.dir``). Only a ``local[...]``
+    It is the value of ``spark.checkpoint.dir``; Spark's own checkpoints go to a folder of
+    the application below it. Only a ``local[...]``
     master, where driver and executors share one machine, may fall back to a new
     folder of its own; a cluster without the setting is an error.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not found and sc.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="tessera-shared-")
     if not found:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="tessera-shared-")
-        if not configured:
-            raise RuntimeError(
-                "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
-            )
-        sc.setCheckpointDir(configured)
-        found = sc.getCheckpointDir()
+        raise RuntimeError(
+            "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
+        )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 

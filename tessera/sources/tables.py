@@ -95,3 +95,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reaches the Parquet scan as ``ReadSchema``/``PushedFilters``.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream: what is stored now, then files as they land in its folder."""
+    # In braces the name is a pattern, which Spark allows to match a single file as well.
+    pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)

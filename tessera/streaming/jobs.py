@@ -40,17 +40,13 @@ def landing_stream(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    file_glob: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over Parquet files landing in ``folder``.
 
-    ``file_glob`` keeps only matching file names (for a folder shared by several
-    tables); ``files_per_trigger`` bounds each micro-batch.
+    ``files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(folder)

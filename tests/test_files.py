@@ -185,3 +185,36 @@ def test_missing_file_fails(spark, tmp_path):
 
     with pytest.raises(Exception):
         file_blocks(spark, str(tmp_path / "absent"), 1024).collect()
+
+
+@pytest.mark.parametrize("block", [2**31 - 1, 2**31, 2**32])
+def test_blocks_larger_than_any_value(spark, block):
+    df = _files_df(spark, [("a", b"xyz"), ("empty", b"")])
+    rows = [(r.path, r.block_index, r.offset, bytes(r.data)) for r in c.block_scan(df, block).collect()]
+    assert rows == [("a", 0, 0, b"xyz")]
+
+
+def test_encrypted_files_are_restored(spark, odd):
+    import hashlib
+
+    key = bytes(range(32))  # made-up key for the test
+    raw = {r.path: bytes(r.content) for r in spark.read.parquet(f"{odd}/raw_files.parquet").collect()}
+    for r in files.restore_encrypted_files(spark, odd, key, block_size=1000).collect():
+        content = raw.pop(r.path)
+        assert (r.block_count, r.bad_blocks, r.restored_bytes) == (math.ceil(len(content) / 1000), 0, len(content))
+        assert r.sha256 == hashlib.sha256(content).hexdigest() and r.intact is True
+    assert not raw
+
+
+def test_a_damaged_frame_spoils_only_its_own_file(spark, odd, tmp_path):
+    key = bytes(range(32))  # made-up key for the test; one frame below is corrupted on purpose
+    files.encrypt_compressed_blocks(spark, odd, key, block_size=1000).write.parquet(str(tmp_path / "sent"))
+    sent, source = spark.read.parquet(str(tmp_path / "sent")), files._files(spark, odd)
+    hit = sent.agg(F.min("path")).first()[0]
+    broken = F.when((F.col("path") == hit) & (F.col("block_index") == 0), F.reverse(F.hex("ciphertext")).cast("binary"))
+    damaged = sent.withColumn("ciphertext", F.coalesce(broken, "ciphertext"))
+    rows = c.restore_check(source, files.restored_blocks(damaged, key), 1000).collect()
+    assert {r.path for r in rows if not r.intact} == {hit}
+    assert [(r.bad_blocks, r.restored_bytes, r.sha256) for r in rows if r.path == hit] == [(1, None, None)]
+    wrong = c.restore_check(source, files.restored_blocks(sent, bytes(32)), 1000)
+    assert wrong.where("bad_blocks != block_count OR intact != (block_count = 0)").count() == 0

@@ -1,11 +1,16 @@
-import zstandard
+import glob
+import os
+
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tessera.functions import cipher
 from tessera.operators.crypto import decrypt_indexed, encrypt_indexed, head_report
 from tessera.operators.indexing import consecutive_index
 from tessera.plans import payloads
+from tessera.sources.storage import shared_dir
+from tessera.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -128,6 +133,26 @@ def test_protect_and_verify(spark, sf, tmp_path):
     assert len(got) == 60 and all(r.authentic is False and r.payload is None for r in got)
 
 
+@pytest.mark.parametrize("key", [None, b"", b"short"])
+def test_encryption_needs_a_whole_key(spark, odd, key):
+    from tessera.plans import files
+
+    for job in (payloads.encrypt_column, payloads.encrypt_payloads, payloads.decrypt_column, files.encrypt_compressed_blocks):
+        with pytest.raises(ValueError, match="key of 32 bytes"):
+            job(spark, odd, key=key)
+
+
+def test_no_plaintext_stays_on_shared_storage(spark, tmp_path):
+    marker = b"made-up plaintext that must not be stored"
+    rows = [(f"r{i}", None, "/x", marker + b" %d" % i) for i in range(50)]
+    spark.createDataFrame(rows, SCHEMAS["rpc_payloads"]).write.parquet(f"{tmp_path}/in/rpc_payloads.parquet")
+    before = set(glob.glob(f"{shared_dir(spark)}/**/*", recursive=True))
+    stored = payloads.encrypt_payloads(spark, f"{tmp_path}/in", key=bytes(32))
+    assert stored.count() == 50
+    new = [f for f in glob.glob(f"{shared_dir(spark)}/**/*", recursive=True) if f not in before and os.path.isfile(f)]
+    assert new and not any(marker in open(f, "rb").read() for f in new)
+
+
 def test_head_report(spark, sf, tmp_path):
     key = bytes(32)  # made-up key for the test
     stored = payloads.encrypt_payloads(spark, sf, key, output_dir=str(tmp_path / "enc"))
@@ -142,13 +167,8 @@ def test_head_report(spark, sf, tmp_path):
 
 
 def test_hundred_payload_fixture(spark, tmp_path):
-    # Four short JSON bodies, made up for the test, repeated 25 times.
-    bodies = [
-        b'{"req": "A1", "action": "refresh", "user": "demo"}',
-        b'{"req": "B2", "action": "query", "table": "demo_records"}',
-        b'{"req": "C3", "action": "transfer", "amount": "12.50"}',
-        b'{"req": "D4", "action": "ping", "status": "ok"}',
-    ] * 25
+    # Sensor messages made up for the test; every fifth one repeats.
+    bodies = [b'{"buoy":%d,"wave_cm":[%d,%d]}' % (i % 5, 40 + i % 5, 90) for i in range(100)]
     df = spark.createDataFrame(list(enumerate(bodies)), "index long, payload binary")
     key, aad = bytes(range(32)), b"made-up-header:v0"  # made up for the test
     stored = encrypt_indexed(df, key, aad=aad)

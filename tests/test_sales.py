@@ -98,3 +98,11 @@ def test_default_output_is_per_input_folder(spark, sf, odd):
     # A rerun over the same input replaces its result with one copy.
     again = sales.revenue_by_region(spark, odd)
     assert sorted(again.collect(), key=str) == want
+
+
+def test_another_session_replaces_the_stored_result(spark, odd, tmp_path):
+    from tessera.sources.storage import job_dir
+
+    # The folder does not depend on the application that names the shared folder.
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert job_dir(spark, "revenue") == f"{shared}/tessera/revenue"

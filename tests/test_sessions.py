@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import joins
 from tessera.plans import sessions
-from tests.oracle import assert_same, duck
+from tests.oracle import rows_of, assert_same, duck
 
 CASES = [
     (sessions.session_tier_join_broadcast, sessions.SESSION_TIER_JOIN_SQL),
@@ -46,11 +46,17 @@ def test_sort_merge_plan_never_broadcasts(spark, sf):
     assert "BroadcastExchange" not in plan
 
 
-def test_oversized_side_falls_back_to_sort_merge(spark, sf):
+def test_large_side_is_broadcast_in_slices(spark, sf):
     s = spark.read.parquet(f"{sf}/user_sessions.parquet")
     t = spark.read.parquet(f"{sf}/user_tiers.parquet")
-    plan = _final_plan(joins.broadcast_join(s, t, "user_id", max_bytes=1000))
-    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    third = joins.measured_bytes(t) // 3 + 1
+    sliced = joins.broadcast_join(s, t, "user_id", max_bytes=third)
+    plan = _final_plan(sliced)
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert rows_of(sliced) == rows_of(joins.broadcast_join(s, t, "user_id"))
+    for how in ("left", "full"):
+        assert rows_of(joins.broadcast_join(s, t, "user_id", how, third)) == rows_of(s.join(t, "user_id", how))
 
 
 def test_round_robin_partitions_are_even(spark, sf):

@@ -20,20 +20,21 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_dense_rank_ties_and_nulls(spark):
-    # Names are made up for the test; a tied pair per group and a null salary.
+    # Staff of a lighthouse, made up for the test: ties at the top and below it, a null salary,
+    # a department in another case and one that is missing.
     rows = [
-        (1, "Mariana", "TI", 9500.0), (2, "Lucas", "TI", 8000.0), (3, "Pedro", "TI", 8000.0),
-        (4, "Juliana", "TI", 6500.0), (5, "Carlos", "Vendas", 7000.0), (6, "Ana", "Vendas", 7000.0),
-        (7, "João", "Vendas", 4500.0), (8, "Fernanda", "RH", 5000.0), (9, "Paulo", "RH", 4200.0),
-        (10, "Nil", "RH", None), (11, "Caso", "rh", 1.0), (12, "Sem", None, 3.0),
+        (1, "Keeper A", "lamp", 310.0), (2, "Keeper B", "lamp", 310.0), (3, "Keeper C", "lamp", 290.0),
+        (4, "Keeper D", "lamp", None), (5, "Piper", "horn", 120.0), (6, "Drummer", "horn", 450.0),
+        (7, "Fiddler", "horn", 120.0), (8, "Singer", "horn", 75.5), (9, "Boatman", "Lamp", 20.0),
+        (10, "Stowaway", None, 5.0),
     ]
     df = spark.createDataFrame(
         [r + (None,) for r in rows], SCHEMAS["employees"]
     )
     got = {r.employee_id: r.salary_rank for r in staff.rank_salaries(df).collect()}
-    assert got == {1: 1, 2: 2, 3: 2, 4: 3, 5: 1, 6: 1, 7: 2, 8: 1, 9: 2, 10: 3, 11: 1, 12: 1}
+    assert got == {1: 1, 2: 1, 3: 2, 4: 3, 5: 2, 6: 1, 7: 2, 8: 3, 9: 1, 10: 1}
     top = {r.employee_id for r in staff.rank_salaries(df, max_rank=1).collect()}
-    assert top == {1, 5, 6, 8, 11, 12}
+    assert top == {1, 2, 6, 9, 10}
 
 
 def test_inline_table_keeps_rows_and_types(spark, sf):
@@ -41,7 +42,7 @@ def test_inline_table_keeps_rows_and_types(spark, sf):
     assert [(f.name, f.dataType) for f in schema.fields] == [
         ("name", T.StringType()), ("department", T.StringType()), ("salary", T.DoubleType()),
     ]
-    rows = [(" João ", "TI", 9500.0), (" João ", "TI", 9500.0), ("Zoë", None, None)]
+    rows = [(" Zoë ", "horn", 120.0), (" Zoë ", "horn", 120.0), ("Åsa", None, None)]
     got = staff.inline_table(spark, rows, schema).collect()
     assert [tuple(r) for r in got] == rows
 

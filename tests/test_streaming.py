@@ -127,24 +127,38 @@ def test_complete_table_restarts_count_nothing_twice(spark, sf, tmp_path):
     assert rows_of(got) == rows_of(payments.windowed_sum(spark, sf))
 
 
-@pytest.mark.parametrize(
-    "job,batch,table",
-    [
-        (streams.revenue_by_region_stream, sales.revenue_by_region, "sale_records"),
-        (streams.windowed_sum_stream, payments.windowed_sum, "card_txns"),
-    ],
-)
+STREAM_JOBS = [
+    (streams.revenue_by_region_stream, sales.revenue_by_region, "sale_records"),
+    (streams.windowed_sum_stream, payments.windowed_sum, "card_txns"),
+    (streams.velocity_alerts, payments.velocity_alerts_batch, "card_txns"),
+]
+
+
+@pytest.mark.parametrize("job,batch,table", STREAM_JOBS)
+def test_streams_read_whole_tables_stored_as_files_or_folders(spark, sf, tmp_path, job, batch, table):
+    want = rows_of(batch(spark, sf))
+    assert want and rows_of(job(spark, sf)) == want
+    folder = tmp_path / "tables"
+    read_table(spark, sf, table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    # A table whose name starts alike is another table.
+    read_table(spark, sf, table).write.parquet(f"{folder}/{table}.parquet_old")
+    assert rows_of(job(spark, str(folder))) == want
+    read_table(spark, sf, table).limit(500).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    assert rows_of(job(spark, str(folder))) == rows_of(batch(spark, str(folder)))
+
+
+@pytest.mark.parametrize("job,batch,table", STREAM_JOBS[:2])
 def test_stream_jobs_restart_as_files_land(spark, sf, tmp_path, job, batch, table):
     import pyarrow.parquet as pq
 
     stored = pq.read_table(f"{sf}/{table}.parquet")
-    landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    landing, out, cp = tmp_path / f"{table}.parquet", str(tmp_path / "out"), str(tmp_path / "cp")
     landing.mkdir()
     step = stored.num_rows // 3 + 1
     for n in range(3):
         # Each run is a restart from the checkpoint after one more file has landed.
-        pq.write_table(stored.slice(n * step, step), landing / f"{table}-{n:04d}.parquet")
-        got = job(spark, str(landing), output_dir=out, checkpoint_dir=cp)
+        pq.write_table(stored.slice(n * step, step), landing / f"part-{n:04d}.parquet")
+        got = job(spark, str(tmp_path), output_dir=out, checkpoint_dir=cp)
     assert rows_of(got) == rows_of(batch(spark, sf))
 
 
