@@ -21,8 +21,8 @@ from tessera.llm.common import text_udf
 from tessera.shipping import ship_to_workers
 
 #: Most words and most n-grams a model holds, over all languages together.
-MAX_WORDS = 200_000
-MAX_GRAMS = 100_000
+MAX_WORDS = 100_000
+MAX_GRAMS = 50_000
 LONGEST_GRAM = 4
 #: Words in a worker's memory before counts are handed on, and most tokens it remembers.
 MEMORY_WORDS = 300_000
@@ -32,7 +32,7 @@ _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 def clean_word(token: str) -> str:
     """A lower-case token without the digits and marks around it; '' if no letter is left."""
-    return _EDGES.sub("", token)
+    return token if token.isalpha() else _EDGES.sub("", token)
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -53,8 +53,9 @@ class LanguageModel:
 
     def known_grams(self, word: str) -> list[int]:
         """Score rows of the word's known n-grams of the greatest length that has any."""
+        known = self.grams
         for n in range(LONGEST_GRAM, 0, -1):
-            if rows := [self.grams[g] for g in grams_of(word, n) if g in self.grams]:
+            if rows := [known[g] for g in grams_of(word, n) if g in known]:
                 return rows
         return []
 
@@ -164,28 +165,31 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, result: str = "la
 
     def prepare() -> object:
         model = shared.value
-        rows_of: dict[str, int | None] = {}  # None: the token has no letter
+        # A known word's row, an unseen word's n-gram rows, or None for a token without letters.
+        rows_of: dict[str, int | list[int] | None] = {}
+
+        def look_up(token: str) -> int | list[int] | None:
+            word = clean_word(token)
+            found = model.words.get(word) if word else None
+            if word and found is None:
+                found = model.known_grams(word)
+            if len(rows_of) < MEMORY_WORDS:
+                rows_of[token] = found
+            return found
 
         def judge(text: str | None) -> dict:
             rows, times, grams, shares, letters = [], [], [], [], 0
             for token, n in Counter((text or "").lower().split()).items():
-                if token in rows_of:
-                    row = rows_of[token]
-                else:
-                    word = clean_word(token)
-                    row = model.words.get(word) if word else None
-                    if word and row is None:
-                        # An unseen word counts once, shared out among its n-grams.
-                        found = model.known_grams(word)
-                        grams += found
-                        shares += [n / len(found)] * len(found) if found else []
-                        letters += n
-                    elif len(rows_of) < MEMORY_WORDS:
-                        rows_of[token] = row
-                if row is not None:
-                    rows.append(row)
+                found = rows_of[token] if token in rows_of else look_up(token)
+                if found is None:
+                    continue
+                letters += n
+                if isinstance(found, int):
+                    rows.append(found)
                     times.append(n)
-                    letters += n
+                elif found:  # an unseen word counts once, shared out among its n-grams
+                    grams += found
+                    shares += [n / len(found)] * len(found)
             if not letters or not model.languages:
                 return {"lang": UNKNOWN, "score": 0.0}
             total = np.array(times) @ model.word_scores[np.array(rows, dtype=int)]
