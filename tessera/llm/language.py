@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import text_udf
+from tessera.llm.common import stored, text_udf
 from tessera.shipping import ship_to_workers
 
 #: Most words and most n-grams a model holds, over all languages together.
@@ -104,10 +104,10 @@ def _most_frequent(counts: DataFrame, key: str, most: int) -> dict[str, dict[str
     A histogram over steps of the count finds the least count that keeps within the
     bound, so no task sorts the whole vocabulary.
     """
-    totals = counts.groupBy(key).agg(
+    totals = stored(counts.groupBy(key).agg(
         F.sum("n").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
-    ).withColumn("step", F.floor(F.log2("total") * 16))
+    ).withColumn("step", F.floor(F.log2("total") * 16)), "language-counts")
     left, least = most, None
     for step, size in sorted(totals.groupBy("step").count().collect(), reverse=True):
         left -= size
