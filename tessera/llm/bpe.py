@@ -82,6 +82,12 @@ class Encoder:
             return self.fast.encode_ordinary(text)
         return self.exact.encode(text, add_special_tokens=False).ids
 
+    def id_array(self, text: str) -> np.ndarray:
+        """The ids of text without special tokens, as 32-bit numbers."""
+        if text.isascii() or max(text) <= LAST_LATIN:
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
 
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> Encoder:
@@ -93,25 +99,44 @@ class WordEncoder:
     """Encodes texts to little-endian 32-bit ids, word by word.
 
     Text from one safe start to the next encodes alike wherever it stands. Frequent words come
-    early, so the first ones met are remembered and a full store stays as it is.
+    early, so the first ones met are remembered and a full store stays as it is. A text's new
+    words are encoded in one call.
     """
 
     def __init__(self, definition: str) -> None:
         self.encoder = encoder_of(definition)
         self.known: dict[str, bytes] = {}
+        pieces = self.encoder.pieces
+        self.starts_word = np.zeros(max(pieces.values()) + 1, dtype=bool)
+        self.starts_word[[i for piece, i in pieces.items() if piece.startswith(b" ")]] = True
 
     def code(self, text: str) -> bytes:
         return array("I", self.encoder.ids(text)).tobytes()
 
+    def code_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it.
+
+        A token that begins with a space begins a word, unless a word holds further spaces or
+        a special token; such words are encoded one by one.
+        """
+        text = " " + " ".join(words)
+        if "<|" not in text:
+            ids = self.encoder.id_array(text)
+            starts = np.flatnonzero(self.starts_word[ids])
+            if len(starts) == len(words):
+                data, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                return [data[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        return [self.code(" " + word) for word in words]
+
     def encode(self, text: str) -> bytes:
         first, *words = _SAFE_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
         coded = list(map(self.known.get, words))
         if None in coded:
-            for i, word in enumerate(words):
-                if coded[i] is None:
-                    coded[i] = self.code(" " + word)
-                    if len(self.known) < CACHED_WORDS and len(word) <= LONGEST_CACHED:
-                        self.known[word] = coded[i]
+            new = [i for i, ids in enumerate(coded) if ids is None]
+            for i, ids in zip(new, self.code_words([words[i] for i in new]), strict=True):
+                coded[i] = ids
+                if len(self.known) < CACHED_WORDS and len(words[i]) <= LONGEST_CACHED:
+                    self.known[words[i]] = ids
         return self.code(first) + b"".join(coded)
 
 

@@ -49,3 +49,10 @@ def test_round_trip_of_a_table(spark):
     rows = bpe.encode_and_decode(documents(spark), "text", result="row").collect()
     assert {r["doc_id"]: r["row"]["decoded"] for r in rows} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
     assert bpe.encode_and_decode(documents(spark, []), "text").count() == 0
+
+
+def test_word_encoder_equals_the_library(tokenizer):
+    words = bpe.WordEncoder(bpe.read_tokenizer())
+    for text in [t or "" for t in ODD_TEXTS] + list(random_texts(400)):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), repr(text)[:200]
