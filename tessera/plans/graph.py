@@ -99,7 +99,7 @@ def pagerank_top_vertices(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def pagerank_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same variant run to its fixed point (every score within 1e-7 relative)."""
+    """The same variant run to its fixed point (every score within 5e-7 relative)."""
     nodes, edges = _graph(spark, data_dir)
     scores, rounds = g.pagerank_to_fixed_point(nodes, edges, DAMPING)
     return scores.select("node_id", "score", F.lit(rounds).cast("int").alias("rounds"))

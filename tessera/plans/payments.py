@@ -155,7 +155,7 @@ FROM ({VELOCITY_ALERTS_SQL}) GROUP BY 1
 
 ALERTS_BY_TIER_SQL = f"""
 WITH cur AS (
-  SELECT user_id, arg_max(subscription_tier, updated_at) AS subscription_tier
+  SELECT user_id, arg_max_null(subscription_tier, updated_at) AS subscription_tier
   FROM user_tiers GROUP BY user_id
 )
 SELECT cur.subscription_tier, count(*) AS alert_count, count(DISTINCT a.user_id) AS user_count

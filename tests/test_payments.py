@@ -56,6 +56,12 @@ def test_alert_edges(spark):
     assert got == {(1, 0, "10000.01"), (4, 0, "10001.00")}
 
 
+def test_current_tier_is_the_latest_row_even_when_null(spark):
+    rows = [(1, "gold", T0), (1, None, T0 + timedelta(days=1)), (2, None, T0), (2, "free", T0 + timedelta(days=1))]
+    tiers = spark.createDataFrame(rows, "user_id long, subscription_tier string, updated_at timestamp")
+    assert {tuple(r) for r in payments.current_tiers(tiers).collect()} == {(1, None), (2, "free")}
+
+
 def test_strict_prefix_max_matches_brute_force(spark):
     rnd = random.Random(7)
     base = datetime(2026, 3, 1, 23, 59, 58, tzinfo=timezone.utc)
