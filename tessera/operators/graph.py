@@ -14,16 +14,21 @@ so the hub's task receives one partial sum per upstream task.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from tessera.sources.storage import fresh_dir, materialize
 
+#: Blocks of rounds that a search for the fixed point extrapolates from.
+REMEMBERED_BLOCKS = 3
+#: Hops of a breadth-first search whose new vertices are stored apart before they are merged.
+HOPS_PER_MERGE = 10
+
 
 def adjacency_to_edges(
     adjacency: DataFrame, node_col: str = "node_id", list_col: str = "neighbors"
@@ -212,15 +217,12 @@ def pagerank_to_fixed_point(
 ) -> tuple[DataFrame, int]:
     """The unique fixed point of the round, within ``relative_error`` per vertex.
 
-    Scores start at ``b = (1 - d) / N``, below the fixed point, and rise every
-    round, so each round's scores ``s`` are a lower bound. If the last round
-    raised every score by ``delta(v) < b``, then ``(1 + t) * s`` with
-    ``t = max(delta / (b - delta))`` is mapped below itself by a round. It is
-    therefore an upper bound. The fixed point lies in ``[s, (1 + t) * s]`` for
-    every vertex, and the midpoint is within ``t / 2`` relative error. Rounds
-    run in lazily planned blocks of ``rounds_per_check`` (one job per block).
-    Each block is checkpointed, then checked with one aggregate over the stored
-    scores. Returns the scores and the number of rounds used.
+    If a round moves every score by at most ``e * (1 - d) / N``, every score is
+    within relative error ``e`` of the fixed point, whatever scores the round started
+    from. So blocks of ``rounds_per_check`` lazily planned rounds (one job per
+    block, checkpointed) may start from any guess, and each starts from the scores
+    that :func:`extrapolate` makes of the last blocks. Returns the scores and the
+    number of rounds used.
     """
     vertices = materialize(vertices.select("node_id"))
     n = vertices.count()
@@ -229,58 +231,58 @@ def pagerank_to_fixed_point(
     links = StoredLinks(rank_links(edges, vertices), max_broadcast_bytes)
     b = (1.0 - damping) / n
     scores = vertices.select("node_id", F.lit(b).alias("score"))
-    done = 0
-    block_rounds = rounds_per_check
-    previous: tuple[int, float] | None = None
+    blocks: list[DataFrame] = []
     try:
-        while done < max_rounds:
-            for step in range(block_rounds):
-                last = step == block_rounds - 1
+        for done in range(rounds_per_check, max_rounds + 1, rounds_per_check):
+            for step in range(rounds_per_check):
                 scores = rank_round(
                     scores, links.df, vertices, damping, n,
-                    keep_previous=last, hash_join_scores=links.bucketed,
+                    keep_previous=step == rounds_per_check - 1, hash_join_scores=links.bucketed,
                 )
-                done += 1
             block = materialize(scores)
-            rise = F.col("score") - F.col("previous")
-            worst = block.agg(
-                F.max(
-                    F.when(rise < F.lit(b), rise / (F.lit(b) - rise)).otherwise(
-                        F.lit(float("inf"))
-                    )
-                )
-            ).first()[0]
-            scores = block.select("node_id", "score")
-            target = 2.0 * relative_error
-            if worst is not None and worst <= target:
-                middle = F.col("score") * F.lit(1.0 + max(worst, 0.0) / 2.0)
-                return scores.select("node_id", middle.alias("score")), done
-            block_rounds = _next_block(previous, done, worst, target, rounds_per_check)
-            previous = (done, worst)
+            moved = block.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
+            if moved <= relative_error * b:
+                return block.select("node_id", "score"), done
+            blocks = [block, *blocks[: REMEMBERED_BLOCKS - 1]]
+            scores = extrapolate(blocks)
     finally:
         links.close()
     raise RuntimeError(f"no fixed point within {max_rounds} rounds")
 
 
-def _next_block(
-    previous: tuple[int, float] | None, done: int, worst: float | None, target: float, default: int
-) -> int:
-    """Rounds until the next check, from the geometric decay of the bound since the last check.
+def extrapolate(blocks: list[DataFrame]) -> DataFrame:
+    """The mix of the blocks' scores that a further round should move least.
 
-    The bound shrinks by a steady factor per round once the slowest mode
-    dominates. The next check is placed where that rate says the target is
-    reached, at least one round and at most one default block away: longer lazy
-    chains cost more to plan than the checks they save. The stopping test itself
-    never depends on this estimate.
+    ``blocks`` hold ``node_id``, ``score`` and ``previous`` (the score one round
+    earlier), newest first. A round is an affine map, so mixing scores with weights that add up
+    to 1 mixes their moves alike. The weights minimise the squared moves; the driver
+    only sees the sums of that small system. A mix whose moves add up to more than
+    the newest block's is not used, so the total move shrinks with every block.
     """
-    if previous is None or worst is None or not math.isfinite(worst) or worst <= 0:
-        return default
-    before_done, before = previous
-    if not math.isfinite(before) or before <= worst or done <= before_done:
-        return default
-    rate = (worst / before) ** (1.0 / (done - before_done))
-    needed = math.ceil(math.log(target / worst) / math.log(rate))
-    return max(1, min(needed, default))
+    newest, *older = blocks
+    if not older:
+        return newest.select("node_id", "score")
+    mixed = newest.select("node_id", "score", (F.col("score") - F.col("previous")).alias("move"))
+    for i, block in enumerate(older):
+        past = block.select(
+            "node_id", F.col("score").alias("_s"), (F.col("score") - F.col("previous")).alias("_m")
+        )
+        mixed = mixed.join(past, "node_id").select(
+            *mixed.columns,
+            (F.col("score") - F.col("_s")).alias(f"score_{i}"),
+            (F.col("move") - F.col("_m")).alias(f"move_{i}"),
+        )
+    mixed = materialize(mixed)
+    moves = [F.col(f"move_{i}") for i in range(len(older))]
+    sums = mixed.agg(*[F.sum(x * y) for x in moves for y in [*moves, F.col("move")]]).first()
+    system = np.array(sums, dtype=float).reshape(len(older), -1)
+    weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=None)[0].tolist()
+
+    def mix(column: str) -> Column:
+        return F.col(column) - sum(F.col(f"{column}_{i}") * w for i, w in enumerate(weights))
+
+    before, after = mixed.agg(F.sum(F.abs("move")), F.sum(F.abs(mix("move")))).first()
+    return mixed.select("node_id", mix("score").alias("score") if after < before else "score")
 
 
 def declared_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -339,8 +341,11 @@ def hops_from(
             frontier = materialize(step)
             if frontier.isEmpty():
                 break
-            # A union of checkpointed frontiers: nothing already reached is rewritten.
+            # Mostly a union of checkpointed frontiers. It is rewritten as one table every few
+            # hops, so that the plan of a long chain stays short.
             reached = reached.unionByName(frontier)
+            if hop % HOPS_PER_MERGE == 0:
+                reached = materialize(reached.repartition("node_id"))
         return reached
     finally:
         stored.close()

@@ -140,3 +140,21 @@ def test_bucketed_links_give_the_same_scores(spark, sf):
     fixed_big, r2 = g.pagerank_to_fixed_point(nodes, edges, max_broadcast_bytes=0)
     a, b = dict(fixed_small.collect()), dict(fixed_big.collect())
     assert r1 == r2 and all(abs(a[v] - b[v]) <= 1e-12 * a[v] for v in a)
+
+
+def test_hops_along_a_chain_keep_the_plan_short(spark):
+    length = 2 * g.HOPS_PER_MERGE + 3
+    links = spark.createDataFrame([(i, i + 1) for i in range(length)], "src long, dst long")
+    start = spark.createDataFrame([(0,)], "node_id long")
+    reached = g.hops_from(start, links)
+    assert dict(reached.collect()) == {i: i for i in range(length + 1)}
+    plan = reached._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") <= g.HOPS_PER_MERGE + 1
+
+
+def test_fixed_point_of_a_slowly_mixing_graph(spark):
+    # A ring passes each score on for many rounds; one vertex leaks half of its own.
+    nodes, edges = _tables(spark, range(12), {i: [(i + 1) % 12] for i in range(11)} | {11: [0, 99]})
+    want = _exact_fixed_point(nodes, edges)
+    got = dict(g.pagerank_to_fixed_point(nodes, edges)[0].collect())
+    assert got == pytest.approx(want, rel=1e-6)
