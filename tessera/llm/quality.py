@@ -6,18 +6,19 @@ above a cutoff learned from labelled texts:
 
 1. Labelled texts are split in two by a hash of the text, so copies stay together
    and count once.
-2. The first half proposes cutoffs: upper quantiles of the good texts, per stratum.
-3. The second half, the holdout, counts the good texts each proposal would reject.
-   A proposal stands only if, were the true share of rejected good texts above the
-   limit, so small a count would be improbable by the exact binomial law. The
-   probability allowed is divided by the number of proposals tested (Bonferroni).
-4. Of the proposals that stand, the one that best separates bad from good texts on
-   the first half is used. A stratum without enough labels gets no cutoff and
-   rejects nothing beyond the base test.
-
-With probability ``confidence`` all chosen cutoffs together reject at most
-``max_false_rejection`` of the good texts of each stratum. Everything runs as
-DataFrame expressions.
+2. The first half proposes cutoffs: upper quantiles of the good texts, per stratum and
+   rule. They are ordered by how many bad texts they reject for each good one, and
+   those that add too little to the ones before them are left out.
+3. The second half, the holdout, tests them in that order, each together with all
+   before it. A set stands if, were the true share of rejected good texts above the
+   limit, so small a count would be improbable by the exact binomial law. The sets only
+   grow, so testing ends at the first that fails, and each test may use the whole
+   probability of its stratum. Only the number of strata divides it (Bonferroni).
+
+With probability ``confidence`` the cutoffs together reject at most
+``max_false_rejection`` of the good texts of each stratum. At the defaults about 90 good
+holdout texts are enough for a stratum to get cutoffs; with fewer it rejects nothing
+beyond the base test. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -134,6 +135,14 @@ def binomial_tail(count: Column, trials: Column, rate: float) -> Column:
     return F.when(count >= trials * rate, F.lit(1.0)).otherwise(tail)
 
 
+def _with_first_step(texts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add to each text its stratum's ``steps`` in order and the ``first`` that rejects it, or null."""
+    # At most rules x levels steps for each stratum, so this side is always small.
+    ordered = steps.groupBy("stratum").agg(F.array_sort(F.collect_list("step")).alias("steps"))
+    rejecting = F.filter("steps", lambda s: F.get(F.col("shares"), s["rule"]) > s["cutoff"])
+    return texts.join(F.broadcast(ordered), "stratum").withColumn("first", F.get(rejecting, F.lit(0)))
+
+
 def learn_cutoffs(
     measured: DataFrame, labels: DataFrame, max_false_rejection: float, confidence: float
 ) -> DataFrame:
@@ -142,47 +151,55 @@ def learn_cutoffs(
     ``measured`` has id, stratum, text_hash, base_failed and shares; ``labels`` has
     id and good. At most one row per stratum comes back.
     """
-    rate = max_false_rejection / len(RULES)
-    tests = (len(STRATA) + 1) * len(RULES) * len(LEVELS)
     labels = labels.where("id IS NOT NULL AND good IS NOT NULL").groupBy("id").agg(
         F.min("good").alias("good")
     )
-    texts = (
+    texts = stored(
         measured.where("NOT base_failed").join(labels, "id")
         .groupBy("text_hash", "stratum")
         .agg(F.min("good").alias("good"), F.min("shares").alias("shares"))
-        .select("stratum", "good", (F.pmod("text_hash", F.lit(2)) == 1).alias("holdout"),
-                F.posexplode("shares").alias("rule", "value"))
+        .select("stratum", "good", "shares", (F.pmod("text_hash", F.lit(2)) == 1).alias("holdout")),
+        "quality-labelled",
     )
+    first_half = texts.where("NOT holdout")
+    sizes = first_half.groupBy("stratum").agg(
+        F.count_if("good").alias("good_texts"), F.count_if(~F.col("good")).alias("bad_texts")
+    )
+    values = first_half.select("stratum", "good", F.posexplode("shares").alias("rule", "value"))
     proposals = (
-        texts.where("good AND NOT holdout").groupBy("stratum", "rule")
+        values.where("good").groupBy("stratum", "rule")
         .agg(F.percentile_approx("value", list(LEVELS), 10_000).alias("cutoffs"))
         .select("stratum", "rule", F.explode(F.array_distinct("cutoffs")).alias("cutoff"))
     )
+    # A cutoff that k of n good texts exceed is expected to reject (k + 1) / (n + 1) of new ones.
+    worth = F.expr("(bad_out / bad_texts) / ((good_out + 1) / (good_texts + 1))")
 
-    def number(condition: str) -> Column:
-        return F.sum(F.expr(f"CAST({condition} AS LONG)"))
-
-    # At most strata x rules x levels proposals, so this side is always small.
-    tried = (
-        texts.join(F.broadcast(proposals), ["stratum", "rule"])
-        .groupBy("stratum", "rule", "cutoff")
-        .agg(
-            number("good AND holdout").alias("n"),
-            number("good AND holdout AND value > cutoff").alias("k"),
-            number("good AND NOT holdout").alias("good_texts"),
-            number("good AND NOT holdout AND value > cutoff").alias("good_out"),
-            number("NOT good AND NOT holdout").alias("bad_texts"),
-            number("NOT good AND NOT holdout AND value > cutoff").alias("bad_out"),
+    def worthwhile(rejected: DataFrame) -> DataFrame:
+        return (
+            rejected.join(F.broadcast(sizes), "stratum").where("bad_out > 0")
+            .withColumn("worth", worth).where(F.col("worth") > GOOD_WEIGHT)
         )
+
+    out = (F.count_if("good").alias("good_out"), F.count_if(~F.col("good")).alias("bad_out"))
+    alone = worthwhile(
+        values.join(F.broadcast(proposals), ["stratum", "rule"]).where("value > cutoff")
+        .groupBy("stratum", "rule", "cutoff").agg(*out)
+    ).select("stratum", F.struct((-F.col("worth")).alias("order"), "rule", "cutoff").alias("step"))
+    added = worthwhile(
+        _with_first_step(first_half, alone).where("first IS NOT NULL")
+        .groupBy("stratum", F.col("first").alias("step")).agg(*out)
     )
-    gain = F.expr(
-        f"bad_out / greatest(bad_texts, 1) - {GOOD_WEIGHT} * good_out / greatest(good_texts, 1)"
+    tested = (
+        _with_first_step(texts.where("good AND holdout"), added)
+        .select("stratum", "first", F.explode("steps").alias("step"))
+        .groupBy("stratum", "step")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("first") <= F.col("step")).alias("k"))
     )
+    # k grows from step to step, so the steps that pass are the ones before the first failure.
+    chance = binomial_tail(F.col("k"), F.col("n"), max_false_rejection)
     return (
-        tried.where(binomial_tail(F.col("k"), F.col("n"), rate) <= (1 - confidence) / tests)
-        .withColumn("gain", gain).where("gain > 0")
-        .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("gain", "cutoff")).alias("cutoff"))
+        tested.where(chance <= (1 - confidence) / (len(STRATA) + 1))
+        .groupBy("stratum", "step.rule").agg(F.min("step.cutoff").alias("cutoff"))
         .groupBy("stratum")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     )

@@ -67,6 +67,15 @@ def test_learned_rules_reject_bad_texts_and_keep_good_ones(spark):
     assert good.where("NOT kept").count() <= 0.05 * good.count()
 
 
+def test_a_few_hundred_labels_are_enough_for_a_rule(spark):
+    docs, labels = labelled(spark, 500)
+    judged = quality.judge_quality(docs, labels, keep=["doc_id"]).where("NOT base_failed")
+    kept = judged.select("row.doc_id", "kept").join(labels, "doc_id")
+    assert kept.where("quality = 0").count() > 50
+    assert kept.where("quality = 0 AND kept").count() <= 0.05 * kept.where("quality = 0").count()
+    assert kept.where("quality = 1 AND NOT kept").count() <= 0.05 * kept.where("quality = 1").count()
+
+
 def test_without_enough_labels_only_the_base_test_rejects(spark):
     docs, labels = labelled(spark, 200)
     for some in (labels, labels.limit(0)):
