@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import stored, text_udf
 from tessera.shipping import ship_to_workers
 
-#: Most words and most n-grams a model holds, over all languages together.
+#: Most words and most n-grams a model holds for each language, however rare the language is.
 MAX_WORDS = 100_000
 MAX_GRAMS = 50_000
 LONGEST_GRAM = 4
@@ -99,24 +99,29 @@ def count_words(labelled: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, key: str, most: int) -> dict[str, dict[str, int]]:
-    """Counts per language of at most ``most`` keys, the most frequent ones.
+    """Counts per language of the keys that are among the ``most`` frequent of any language.
 
-    A histogram over steps of the count finds the least count that keeps within the
-    bound, so no task sorts the whole vocabulary.
+    ``counts`` has one row per key and language. For each language a histogram over steps
+    of the count finds the least count that keeps within the bound, so no task sorts the
+    whole vocabulary.
     """
-    totals = stored(counts.groupBy(key).agg(
-        F.sum("n").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
-    ).withColumn("step", F.floor(F.log2("total") * 16)), "language-counts")
-    left, least = most, None
-    for step, size in sorted(totals.groupBy("step").count().collect(), reverse=True):
-        left -= size
-        if left < 0:
-            break
-        least = step
-    if least is None:
+    step = F.floor(F.log2("n") * 16)
+    left, least = {}, {}
+    sizes = counts.groupBy("lang", step.alias("step")).count().collect()
+    for lang, at, size in sorted(sizes, key=lambda r: -r["step"]):
+        left[lang] = left.get(lang, most) - size
+        if left[lang] >= 0:
+            least[lang] = at
+    if not least:
         return {}
-    return {r[key]: r["by_lang"] for r in totals.where(F.col("step") >= least).select(key, "by_lang").collect()}
+    bounds = counts.sparkSession.createDataFrame(list(least.items()), "lang string, least long")
+    kept = (
+        counts.join(F.broadcast(bounds), "lang", "left").groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
+             F.max(step >= F.col("least")).alias("frequent"))
+        .where("frequent")
+    )
+    return {r[key]: r["by_lang"] for r in kept.select(key, "by_lang").collect()}
 
 
 def _log_frequencies(counts: dict[str, dict[str, int]], languages: list[str]) -> np.ndarray:
@@ -129,15 +134,15 @@ def _log_frequencies(counts: dict[str, dict[str, int]], languages: list[str]) ->
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn a model from all rows of text and lang; rows with a null in either are skipped.
 
-    Counting covers every text. The model keeps the MAX_WORDS most frequent words and
-    the MAX_GRAMS most frequent n-grams of those words, so its size is bounded.
+    Counting covers every text, and n-grams are counted over all words. The model keeps
+    each language's MAX_WORDS most frequent words and MAX_GRAMS most frequent n-grams, so
+    its size is bounded and a language keeps its own however large the others are.
     """
-    spark = labelled.sparkSession
-    words = _most_frequent(count_words(labelled), "word", MAX_WORDS)
+    counts = stored(count_words(labelled), "language-words")
+    words = _most_frequent(counts, "word", MAX_WORDS)
     languages = sorted({lang for of in words.values() for lang in of})
-    rows = [(word, lang, n) for word, of in words.items() for lang, n in of.items()]
     marked = F.concat(F.lit("<"), "word", F.lit(">"))
-    grams = spark.createDataFrame(rows, "word string, lang string, n long").select(
+    grams = stored(counts.select(
         "lang", "n", F.explode(F.flatten(F.transform(
             F.sequence(F.lit(1), F.lit(LONGEST_GRAM)),
             lambda size: F.transform(
@@ -145,7 +150,7 @@ def train(labelled: DataFrame) -> LanguageModel:
                 lambda at: F.substring(marked, at, size),
             ),
         ))).alias("gram"),
-    ).groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+    ).groupBy("gram", "lang").agg(F.sum("n").alias("n")), "language-grams")
     grams = _most_frequent(grams, "gram", MAX_GRAMS)
     return LanguageModel(
         languages,

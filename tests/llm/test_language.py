@@ -35,6 +35,19 @@ def test_held_out_accuracy(spark, sf):
     assert both.where("lang = lang_pred").count() >= 0.97 * both.count() > 0
 
 
+def test_a_rare_language_keeps_its_words(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_WORDS", 300)
+    monkeypatch.setattr(language, "MAX_GRAMS", 300)
+    rng = random.Random(4)
+    langs = ["en", "de"] * 1000 + ["fr"] * 6
+    texts = [prose(rng, lang, 40) for lang in langs]
+    model = language.train(documents(spark, texts, langs).select("text", "lang"))
+    assert {language.clean_word(w) for text in texts[-6:] for w in text.split()} <= set(model.words)
+    unseen = documents(spark, [prose(rng, lang, 20) for lang in ("fr", "en", "de") * 50], ["fr", "en", "de"] * 50)
+    judged = language.identify(unseen, "text", model).collect()
+    assert sum(r["language"]["lang"] == r["lang"] for r in judged) >= 0.98 * len(judged)
+
+
 def test_odd_texts_and_empty_training(spark):
     model = language.train(corpus(spark).select("text", "lang"))
     got = {r["doc_id"]: r["language"] for r in language.identify(documents(spark), "text", model).collect()}
