@@ -19,8 +19,13 @@ LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or of no clear language; fill in a missing language."""
+    """Drop documents without letters or of no clear language; fill in a missing language.
+
+    If no document names its language, none can be learned, and only those without letters go.
+    """
     model = language.train(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify(docs.select(F.struct("*").alias("row"), "text"), "text", model)
     known = judged.where((F.col("language.lang") != "und") & (F.col("language.score") >= LANGUAGE_SCORE))
     lang = F.coalesce("row.lang", "language.lang")

@@ -23,3 +23,11 @@ def test_stages_in_turn(spark, tmp_path):
     assert rows[94]["n_chars"] == len(rows[94]["text"])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == set(rows)
+
+
+def test_documents_stay_when_none_names_its_language(spark):
+    texts = [prose(random.Random(14), "de", 50), "12 34 !!", None, "漢字"]
+    docs = spark.createDataFrame([(i, t, None, "s", None, "r", 7, "h") for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {0, 3}
