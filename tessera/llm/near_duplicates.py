@@ -1,11 +1,10 @@
 """Join texts whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
 1. Equal texts are grouped first; only one of each goes on.
-2. Each text gets a MinHash signature, read in many fixed orders. Every order is a
-   trie of signatures, and texts that share a prefix in any of them are candidates. The
-   prefix starts at full length and is shortened until a pair at the threshold shares
-   one somewhere with the target probability.
-3. Only links to each trie node's first text are made, so a node of n texts costs n rows.
+2. Each text gets a MinHash signature, read in many fixed orders. Texts that share a
+   prefix in any order are candidates. All prefixes have one length, the longest at which a
+   pair at the threshold shares one somewhere with the target probability.
+3. Only links to each prefix's first text are made, so a prefix of n texts costs n rows.
    Their connected components hold all candidate pairs.
 4. Inside a component all pairs are compared exactly, in blocks of bounded size. A task
    returns how many links each text has and which texts hang together, not the pairs.
@@ -13,6 +12,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -52,16 +53,29 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(out)
 
 
+def share_found(similarity: float, depth: int, trees: int = TREES) -> float:
+    """Share of pairs of this similarity that have equal prefixes in at least one order.
+
+    All orders read the same HASHES values, so they are independent only once the number
+    of values on which a pair agrees is given. That number is binomial.
+    """
+    return sum(
+        math.comb(HASHES, equal) * similarity**equal * (1 - similarity) ** (HASHES - equal)
+        * (1 - (1 - math.comb(equal, depth) / math.comb(HASHES, depth)) ** trees)
+        for equal in range(HASHES + 1)
+    )
+
+
 def matched_depth(similarity: float, trees: int = TREES, recall: float = RECALL) -> int:
     """The longest prefix that still finds pairs of this similarity often enough."""
     depth = DEPTH
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
+    while depth > 1 and share_found(similarity, depth, trees) < recall:
         depth -= 1
     return depth
 
 
 def _tries(similarity: float) -> object:
-    """For each text, a hash of its signature's prefix in every trie."""
+    """For each text, a hash of its signature's prefix in every order."""
     rng = np.random.default_rng(5)
     factors = rng.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
     masks = rng.integers(0, 1 << 32, HASHES, dtype=np.uint32)

@@ -63,20 +63,21 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch, block):
 
 def test_prefixes_find_pairs_at_the_threshold():
     depth = near_duplicates.matched_depth(0.8)
-    assert 1 - (1 - 0.8**depth) ** near_duplicates.TREES >= near_duplicates.RECALL > 1 - (1 - 0.8 ** (depth + 1)) ** near_duplicates.TREES
+    found_at = near_duplicates.share_found
+    assert found_at(0.8, depth) >= near_duplicates.RECALL > found_at(0.8, depth + 1)
     rng = random.Random(12)
     prefixes = near_duplicates._tries(0.8)
     found = tried = 0
-    for _ in range(400):
+    for _ in range(4000):
         base = prose(rng, words=200)
-        other = edited(rng, base, 5)
+        other = edited(rng, base, 4)
         a, b = near_duplicates.shingles(base), near_duplicates.shingles(other)
         both = len(set(a.tolist()) & set(b.tolist()))
         if 0.8 <= both / (len(a) + len(b) - both) < 0.83:
             one, two = (set(x["prefixes"].tolist()) for x in prefixes([base, other]))
             found += bool(one & two)
             tried += 1
-    assert tried > 50 and found >= 0.98 * tried
+    assert tried > 2000 and found >= near_duplicates.RECALL * tried
 
 
 def test_components_of_chains_and_stars(spark):
