@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    bpe, credentials, language, near_duplicates, packing, quality, sharding, token_counts, topk,
-    url_rules,
+    bpe, credentials, language, main_text, near_duplicates, packing, quality, sharding,
+    token_counts, topk, url_rules,
 )
 from tessera.sources.tables import table_path
 
@@ -104,3 +104,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(
         _table(spark, data_dir, "documents"), "text", "doc_id", keep=["doc_id"]
     ).select("row.doc_id", "class_id", "n_links", "n_copies")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, with weights learned from the pages that mark their article."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = main_text.extract(pages, "html", main_text.train(pages, "html"), "text")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
