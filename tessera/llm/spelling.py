@@ -23,6 +23,9 @@ from tessera.sources.storage import fresh_dir
 #: Levels of the trie that hold one letter each. Each level below is as long as all above it
 #: together, so that a word of thousands of letters needs few joins.
 LETTER_LEVELS = 32
+#: Levels whose edges every task gets. All words meet at the root, so these can't be dealt by node.
+#: With the 90 letters of the words counted here, two levels hold at most 8,190 edges.
+SHARED_LEVELS = 2
 #: Distinct words that a task counts before it hands them on.
 MEMORY_WORDS = 300_000
 
@@ -94,6 +97,8 @@ def near_words(words: DataFrame) -> DataFrame:
     reached, states = [], None
     for start, end in levels:
         below = trie.where(F.col("depth") == start).select("node", "label")
+        if start < SHARED_LEVELS:
+            below = F.broadcast(below)
         label = F.col("label")
         unread = words.where(F.length("word") > start).withColumn("node", F.substring("word", 1, start))
         piece = F.substring("word", start + 1, end - start)
