@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import cipher
 from tessera.functions.codec import zstd_decompress
+from tessera.functions.records import json_object, text_member, whole_number
 from tessera.operators import compression as c
 from tessera.operators.crypto import encrypt_indexed
 from tessera.operators.indexing import consecutive_index_of_files
-from tessera.sources.storage import fresh_dir, write_parquet_replacing
+from tessera.sources.storage import fresh_dir, input_dir, write_parquet_replacing
 from tessera.sources.tables import read_table
+from tessera.sources.versions import replace_tables
 
 BLOCK_SIZE = c.BLOCK_SIZE
 
@@ -128,3 +130,41 @@ def restore_encrypted_files(
     encrypted = encrypt_compressed_blocks(spark, data_dir, key, aad, block_size)
     sent = write_parquet_replacing(encrypted, fresh_dir(spark, "encrypted_blocks"))
     return c.restore_check(_files(spark, data_dir), restored_blocks(sent, key, aad), block_size)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """``(path, line_number, bytes)``: every line of every file, without its line feed."""
+    # In Latin-1 every byte is one character, so cutting the text keeps bytes that aren't UTF-8.
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\n")
+    # What follows the last line feed is a line only if there is something.
+    count = F.size(lines) - F.when(F.element_at(lines, -1) == "", 1).otherwise(0)
+    cut = files.select("path", F.posexplode(F.slice(lines, F.lit(1), count)).alias("at", "line"))
+    return cut.select(
+        "path", (F.col("at") + 1).cast("long").alias("line_number"), F.encode("line", "ISO-8859-1").alias("bytes")
+    )
+
+
+def parsed_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed events of the good lines, and the bad lines as they are; blank lines are in neither."""
+    text = F.col("bytes").cast("string")
+    record = F.when(F.is_valid_utf8(text), json_object(text))
+    parsed = lines.withColumn("record", record).select(
+        "path", "line_number", "bytes",
+        F.timestamp_millis(whole_number("record", "ts", 13)).alias("event_time"),
+        whole_number("record", "user", 13).alias("user_id"), text_member("record", "type").alias("event_type"),
+        whole_number("record", "pos_ms", 13).alias("position_ms"), text_member("record", "cdn").alias("cdn"),
+    )
+    fields = ["event_time", "user_id", "event_type", "position_ms", "cdn"]
+    good = F.lit(True)
+    for name in fields:
+        good = good & F.col(name).isNotNull()
+    blank = F.translate(F.decode("bytes", "ISO-8859-1"), " \t\r", "") == ""
+    return parsed.where(good).drop("bytes"), parsed.where(~good & ~blank).select("path", "line_number", "bytes")
+
+
+def event_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the JSON-lines event logs into the tables ``events`` and ``quarantine``, replaced together."""
+    logs = _files(spark, data_dir).where(F.col("path").endswith(".jsonl"))
+    events, bad = parsed_events(file_lines(logs))
+    out = output_dir or input_dir(spark, "event_logs", data_dir)
+    return replace_tables(spark, out, {"events": events, "quarantine": bad})["events"]

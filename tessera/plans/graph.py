@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
+from tessera.operators.components import connected_components
 from tessera.operators.ranking import top_k_dense
+from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
 
 DAMPING = 0.85
@@ -32,6 +34,27 @@ def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.adjacency_to_edges(read_table(spark, data_dir, "graph_adjacency"))
 
 
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared vertex with the least vertex and the size of its island.
+
+    Two vertices are joined if either lists the other. An entry that isn't declared joins nothing.
+    """
+    nodes, edges = _graph(spark, data_dir)
+    declared = nodes.select("node_id")
+    links = (
+        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+        .join(declared.withColumnRenamed("node_id", "a"), "a", "left_semi")
+        .join(declared.withColumnRenamed("node_id", "b"), "b", "left_semi")
+    )
+    found = materialize(connected_components(links))
+    islands = found.groupBy("root").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    placed = found.join(islands, "root").select(F.col("node").alias("node_id"), "least", "size")
+    return declared.join(placed, "node_id", "left").select(
+        "node_id", F.coalesce("least", "node_id").alias("component_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("component_size"),
+    )
+
+
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-round messages from every declared vertex: 1.0 / out-degree per edge."""
     nodes, edges = _graph(spark, data_dir)

@@ -87,6 +87,29 @@ def alerts_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: payers, those who paid there before their first alert, and the lift over all payers.
+
+    Payments shrink to one row per merchant and payer before anything is joined, so a merchant or
+    user with very many payments costs no more than another.
+    """
+    txns = _txns(spark, data_dir)
+    alerts = velocity_alerts_of(txns).groupBy("user_id").agg(F.min("window_start").alias("first_alert"))
+    payers = (
+        txns.where("merchant_id IS NOT NULL AND event_time IS NOT NULL")
+        .groupBy("merchant_id", "user_id").agg(F.min("event_time").alias("first_paid"))
+        .join(alerts, "user_id", "left")
+    )
+    everyone = payers.groupBy("user_id").agg(F.max(F.col("first_alert").isNotNull()).alias("alerted"))
+    base = everyone.select(F.avg(F.col("alerted").cast("double"))).scalar()
+    merchants = payers.groupBy("merchant_id").agg(
+        F.count("*").alias("payer_count"),
+        F.count_if(F.col("first_paid") < F.col("first_alert")).alias("later_alerted"),
+    )
+    shares = merchants.withColumn("alert_share", F.col("later_alerted") / F.col("payer_count"))
+    return shares.withColumn("lift", F.try_divide("alert_share", base))
+
+
 def late_txns(
     spark: SparkSession, data_dir: str, delay_seconds: int = LATE_DELAY_SECONDS
 ) -> DataFrame:
@@ -186,3 +209,18 @@ SELECT timed.channel, timed.timed_count, CAST(coalesce(lc.late_count, 0) AS BIGI
        round_even(coalesce(lc.late_count, 0) / timed.timed_count, 6) AS late_share
 FROM timed LEFT JOIN lc USING (channel)
 """
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH alerted AS (SELECT user_id, min(window_start) AS first_alert FROM ({VELOCITY_ALERTS_SQL}) GROUP BY user_id),
+payers AS (
+  SELECT merchant_id, p.user_id, min(event_time) AS first_paid, any_value(first_alert) AS first_alert
+  FROM card_txns p LEFT JOIN alerted a ON p.user_id = a.user_id
+  WHERE merchant_id IS NOT NULL AND event_time IS NOT NULL GROUP BY merchant_id, p.user_id
+), base AS (
+  SELECT count(DISTINCT user_id) FILTER (WHERE first_alert IS NOT NULL) / count(DISTINCT user_id) AS b FROM payers
+)
+SELECT merchant_id, payer_count, later_alerted, later_alerted / payer_count AS alert_share,
+       later_alerted / payer_count / nullif(b, 0) AS lift
+FROM (SELECT merchant_id, count(*) AS payer_count, count(*) FILTER (WHERE first_paid < first_alert) AS later_alerted
+      FROM payers GROUP BY merchant_id), base
+"""

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.records import json_object, text_member, whole_number
 from tessera.functions.text import remainder_label, wrap_label
+from tessera.operators.asof import as_of_join
 from tessera.operators.joins import broadcast_join, sort_merge_join
 from tessera.sources.tables import read_table
 
@@ -167,6 +169,28 @@ def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("user_id", "previous_tier", "current_tier", "changed_at")
 
 
+def tier_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, page views, seconds and sessions with errors per tier and device.
+
+    A session's tier is the one in force when it began. Repeated session rows count once, and
+    metrics of another type than expected count as missing.
+    """
+    # Counted per copy-free session; a partial aggregate drops copies before the shuffle.
+    sessions = _sessions(spark, data_dir).dropDuplicates(["session_id"])
+    metrics = sessions.select("user_id", "started_at", json_object("session_metrics").alias("m")).select(
+        "user_id", "started_at", text_member("m", "device").alias("device"),
+        whole_number("m", "pages", 9).alias("pages"), whole_number("m", "dur_s", 9).alias("seconds"),
+        whole_number("m", "errors", 9).alias("errors"),
+    )
+    tiered = as_of_join(
+        metrics, _tiers(spark, data_dir), "user_id", "started_at", "updated_at", "subscription_tier"
+    )
+    return tiered.groupBy("subscription_tier", "device").agg(
+        F.count("*").alias("session_count"), F.sum("pages").alias("total_pages"),
+        F.sum("seconds").alias("total_seconds"), F.count_if(F.col("errors") > 0).alias("error_sessions"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views, used by tests.
 SESSION_TIER_JOIN_SQL = """
 SELECT s.user_id, s.session_id, s.started_at, s.session_metrics, t.subscription_tier, t.updated_at
@@ -210,3 +234,25 @@ SELECT c.user_id, p.subscription_tier AS previous_tier, c.subscription_tier AS c
 FROM ranked c JOIN ranked p ON c.user_id = p.user_id AND c.rn = 1 AND p.rn = 2
 WHERE c.subscription_tier IS DISTINCT FROM p.subscription_tier
 """
+
+TIER_ENGAGEMENT_SQL = """
+WITH parsed AS (
+  SELECT DISTINCT session_id, user_id, started_at,
+         CASE WHEN json_valid(session_metrics) THEN CAST(session_metrics AS JSON) END AS m
+  FROM user_sessions
+), metrics AS (
+  SELECT user_id, started_at,
+         CASE WHEN json_type(m, '$.device') = 'VARCHAR' THEN m->>'$.device' END AS device,
+         CASE WHEN json_type(m, '$.pages') = 'UBIGINT' AND len(m->>'$.pages') <= 9
+              THEN CAST(m->>'$.pages' AS BIGINT) END AS pages,
+         CASE WHEN json_type(m, '$.dur_s') = 'UBIGINT' AND len(m->>'$.dur_s') <= 9
+              THEN CAST(m->>'$.dur_s' AS BIGINT) END AS seconds,
+         CASE WHEN json_type(m, '$.errors') = 'UBIGINT' AND len(m->>'$.errors') <= 9
+              THEN CAST(m->>'$.errors' AS BIGINT) END AS errors
+  FROM parsed
+)
+SELECT t.subscription_tier, s.device, count(*) AS session_count, CAST(sum(pages) AS BIGINT) AS total_pages,
+       CAST(sum(seconds) AS BIGINT) AS total_seconds, count(*) FILTER (WHERE errors > 0) AS error_sessions
+FROM metrics s ASOF LEFT JOIN user_tiers t ON s.user_id = t.user_id AND s.started_at >= t.updated_at
+GROUP BY ALL
+"""

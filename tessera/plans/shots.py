@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.text import id_file_name
 from tessera.functions.timecode import hms_seconds
+from tessera.operators.coverage import uncovered
 from tessera.operators.jobs import FAILED, SUCCESS, RowJobError, fault_isolated_map, split_outcomes
 from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
@@ -103,6 +104,22 @@ def segment_duration_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def title_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of each title, up to its last shot's end, that no valid shot covers."""
+    def exact(seconds: str):
+        return F.expr(f"try_cast({seconds} AS decimal(18, 6))")
+
+    shots = segment_manifest(spark, data_dir).where("duration_seconds > 0").select(
+        "title_id", exact("start_seconds").alias("start"), exact("duration_seconds").alias("duration")
+    ).where("start IS NOT NULL AND duration IS NOT NULL")
+    ranges = shots.select(
+        "title_id", "start", F.expr("CAST(start + duration AS decimal(18, 6))").alias("end")
+    )
+    return uncovered(ranges, "title_id", "start", "end").withColumn(
+        "gap_seconds", F.expr("CAST(gap_end - gap_start AS decimal(18, 6))")
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views, used by tests.
 _HMS = r"^([0-9]+):([0-5][0-9]):([0-5][0-9](\.[0-9]{1,6})?)$"
 
@@ -152,3 +169,16 @@ SELECT title_id,
          AS span_seconds
 FROM ({SEGMENT_MANIFEST_SQL}) GROUP BY title_id
 """
+
+TITLE_COVERAGE_GAPS_SQL = f"""
+WITH ranges AS (
+  SELECT title_id, CAST(start_seconds AS DECIMAL(18, 6)) AS s,
+         CAST(start_seconds AS DECIMAL(18, 6)) + CAST(duration_seconds AS DECIMAL(18, 6)) AS e
+  FROM ({SEGMENT_MANIFEST_SQL}) WHERE start_seconds IS NOT NULL AND duration_seconds > 0
+), reached AS (
+  SELECT title_id, s, greatest(0, coalesce(max(e) OVER (
+    PARTITION BY title_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS covered
+  FROM ranges
+)
+SELECT title_id, covered AS gap_start, s AS gap_end, s - covered AS gap_seconds FROM reached WHERE s > covered
+"""

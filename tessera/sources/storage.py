@@ -8,6 +8,7 @@ lost executor can be replaced without losing state.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,11 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tessera", job, *parts])
 
 
+def input_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable folder of ``job`` for one input folder: a rerun replaces its own result alone."""
+    return job_dir(spark, job, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` below the shared folder, never reused."""
     return job_dir(spark, job, uuid.uuid4().hex)
