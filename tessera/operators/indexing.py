@@ -58,21 +58,24 @@ def consecutive_positions(ranged: DataFrame, index_col: str) -> DataFrame:
 
 
 def consecutive_index_of_files(
-    stored: DataFrame, order: Sequence[Column], index_col: str = "index"
+    stored: DataFrame, order: Sequence[Column], index_col: str = "index", identity: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``consecutive_index`` for rows read from files, without storing the rows.
 
-    Only row ids and positions are kept. ``stored`` must come from a file scan through row-wise
-    steps alone: scanning unchanged files again gives each row the same id, by which its number
-    is joined. A row that finds no number, because the files changed meanwhile, fails the job.
+    Only row identities and positions are kept. ``identity`` names columns that are unique
+    together; without it ``stored`` must be a file scan, and a row is known by its file and its
+    place in it. Neither depends on how a scan splits the files, so the number of cores may change
+    between the scans. A row that finds no number, because the files changed, fails the job.
     """
-    tagged = stored.withColumn("_row", F.monotonically_increasing_id())
-    keys = [*order, F.col("_row").asc()]
+    if identity:
+        tagged, ids = stored, list(identity)
+    else:
+        ids = ["_file", "_row"]
+        tagged = stored.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    keys = [*order, *[F.col(name).asc() for name in ids]]
     parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = tagged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select("_row")
-    numbers = consecutive_positions(ids, index_col)
+    ranged = tagged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select(*ids)
+    numbers = consecutive_positions(ranged, index_col)
     changed = F.raise_error(F.lit("files changed while their rows were numbered")).cast("long")
-    return (
-        tagged.join(numbers, "_row", "left")
-        .withColumn(index_col, F.coalesce(F.col(index_col), changed)).drop("_row")
-    )
+    numbered = tagged.join(numbers, ids, "left").withColumn(index_col, F.coalesce(F.col(index_col), changed))
+    return numbered if identity else numbered.drop(*ids)

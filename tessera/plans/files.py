@@ -103,7 +103,8 @@ def encrypt_compressed_blocks(
 ) -> DataFrame:
     """Frames numbered in (path, block_index) order, each encrypted for transfer."""
     frames = compress_files(spark, data_dir, block_size)
-    numbered = consecutive_index_of_files(frames, [F.col("path").asc(), F.col("block_index").asc()])
+    order = [F.col("path").asc(), F.col("block_index").asc()]
+    numbered = consecutive_index_of_files(frames, order, identity=["path", "block_index"])
     return encrypt_indexed(
         numbered,
         key,
@@ -125,11 +126,17 @@ def restore_encrypted_files(
     key: bytes,
     aad: bytes = cipher.DEFAULT_AAD,
     block_size: int = BLOCK_SIZE,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Recover every raw file from its encrypted blocks with the caller's key and check it."""
+    """Recover every raw file from its encrypted blocks with the caller's key and check it.
+
+    The restored blocks are kept in ``output_dir`` as a table of path, block_index and data.
+    """
     encrypted = encrypt_compressed_blocks(spark, data_dir, key, aad, block_size)
     sent = write_parquet_replacing(encrypted, fresh_dir(spark, "encrypted_blocks"))
-    return c.restore_check(_files(spark, data_dir), restored_blocks(sent, key, aad), block_size)
+    out = output_dir or fresh_dir(spark, "restored_blocks")
+    restored = write_parquet_replacing(restored_blocks(sent, key, aad), out)
+    return c.restore_check(_files(spark, data_dir), restored, block_size)
 
 
 def file_lines(files: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ their own numbers. The protection job encrypts every payload with AES-256-GCM
 under one caller key and fixed associated data. It stores the result once, so
 each stored nonce belongs to its stored ciphertext.
 
-Jobs that need a key take one from the caller. Without one they draw a fresh
-256-bit run key that is never stored, as a one-off protection run would.
+Jobs that need a key take one of 32 bytes from the caller and fail without it.
 """
 
 from __future__ import annotations

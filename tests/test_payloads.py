@@ -183,3 +183,23 @@ def test_hundred_payload_fixture(spark, tmp_path):
     assert all(r.authentic and bytes(r.payload) == bodies[r["index"]] for r in opened)
     report = head_report(stored, 10).collect()
     assert len(report) == 10 and {r.remaining for r in report} == {90}
+
+
+def test_numbering_survives_other_file_splits(spark, sf, tmp_path):
+    """Between its two scans of the files, a job may lose or gain cores, which changes the splits."""
+    from tessera.operators import indexing
+    from tessera.plans.payloads import arrival_order
+
+    stored = spark.read.parquet(f"{sf}/rpc_payloads.parquet").select("request_id", "received_at")
+    stored.repartition(9).write.parquet(str(tmp_path / "many"))
+    many = spark.read.parquet(str(tmp_path / "many"))
+    numbered = indexing.consecutive_index_of_files(many, arrival_order())
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", "3")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        indexes = sorted(r["index"] for r in numbered.select("index").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert indexes == list(range(many.count()))
