@@ -34,9 +34,18 @@ PROVIDER = re.compile(
 )
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])")
+#: A change between kinds of characters, other than from a capital to the small letters after it.
+CHANGE = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
+#: Random letters and digits change at 44% of their places; paths and joined words at fewer than 20%.
+LEAST_CHANGES = 0.27
 MASK = "[SECRET]"
 
 
+def looks_random(value: str) -> bool:
+    """Whether letters and digits are mixed as in a random key, not as in a path or an identifier."""
+    return MIXED.match(value) is not None and len(CHANGE.findall(value)) >= LEAST_CHANGES * (len(value) - 1)
+
+
 def find_spans(text: str) -> list[tuple[int, int, str, str]]:
     """(start, kind number, end, secret value) of every match, in code points.
 
@@ -49,7 +58,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, str]]:
     fixed += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     fixed.sort()
     more = [(m.start(), 3, m.end(), m[0]) for m in PROVIDER.finditer(text)]
-    more += [(m.start(), 4, m.end(), m[0]) for m in OPAQUE.finditer(text) if MIXED.match(m[0])]
+    more += [(m.start(), 4, m.end(), m[0]) for m in OPAQUE.finditer(text) if looks_random(m[0])]
     if not more:
         return fixed
     found, taken, at = [], 0, 0

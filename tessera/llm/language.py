@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,14 @@ _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 def clean_word(token: str) -> str:
     """A lower-case token without the digits and marks around it; '' if no letter is left."""
-    return token if token.isalpha() else _EDGES.sub("", token)
+    if token.isalpha():
+        return token
+    word = _EDGES.sub("", token)
+    if word.isalpha():
+        return word
+    # Signs such as ½ and ² count as word characters, but aren't letters.
+    letters = [i for i, sign in enumerate(word) if sign.isalpha()]
+    return word[letters[0] : letters[-1] + 1] if letters else ""
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -43,14 +51,25 @@ def grams_of(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Languages, and for each word and n-gram its log frequency per language."""
+    """Languages, and for each word and n-gram its log frequency per language.
+
+    The driver holds and sends plain columns; the workers make their look-up tables from them.
+    """
 
     languages: list[str]
-    words: dict[str, int]
+    known_words: pa.Array
     word_scores: np.ndarray
-    grams: dict[str, int]
+    all_grams: pa.Array
     gram_scores: np.ndarray
 
+    @cached_property
+    def words(self) -> dict[str, int]:
+        return {word: i for i, word in enumerate(self.known_words.to_pylist())}
+
+    @cached_property
+    def grams(self) -> dict[str, int]:
+        return {gram: i for i, gram in enumerate(self.all_grams.to_pylist())}
+
     def known_grams(self, word: str) -> list[int]:
         """Score rows of the word's known n-grams of the greatest length that has any."""
         known = self.grams
@@ -98,22 +117,22 @@ def count_words(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, key: str, most: int) -> dict[str, dict[str, int]]:
-    """Counts per language of the keys that are among the ``most`` frequent of any language.
+def _most_frequent(
+    counts: DataFrame, key: str, most: int | None, languages: list[str]
+) -> tuple[pa.Array, np.ndarray]:
+    """The keys that are among the ``most`` frequent of any language, and their log frequency in each.
 
     ``counts`` has one row per key and language. For each language a histogram over steps
     of the count finds the least count that keeps within the bound, so no task sorts the
-    whole vocabulary.
+    whole vocabulary. Without ``most`` all keys are taken.
     """
     step = F.floor(F.log2("n") * 16)
     left, least = {}, {}
     sizes = counts.groupBy("lang", step.alias("step")).count().collect()
     for lang, at, size in sorted(sizes, key=lambda r: -r["step"]):
-        left[lang] = left.get(lang, most) - size
-        if left[lang] >= 0:
+        left[lang] = left.get(lang, most or 0) - size
+        if most is None or left[lang] >= 0:
             least[lang] = at
-    if not least:
-        return {}
     bounds = counts.sparkSession.createDataFrame(list(least.items()), "lang string, least long")
     kept = (
         counts.join(F.broadcast(bounds), "lang", "left").groupBy(key)
@@ -121,41 +140,42 @@ def _most_frequent(counts: DataFrame, key: str, most: int) -> dict[str, dict[str
              F.max(step >= F.col("least")).alias("frequent"))
         .where("frequent")
     )
-    return {r[key]: r["by_lang"] for r in kept.select(key, "by_lang").collect()}
-
-
-def _log_frequencies(counts: dict[str, dict[str, int]], languages: list[str]) -> np.ndarray:
-    table = np.array(
-        [[of.get(lang, 0) for lang in languages] for of in counts.values()], dtype=np.float64
-    ).reshape(len(counts), len(languages)) + 0.5
-    return np.log(table / table.sum(axis=0)).astype(np.float32)
-
-
-def train(labelled: DataFrame) -> LanguageModel:
+    times = [F.coalesce(F.try_element_at("by_lang", F.lit(lang)), F.lit(0)).alias(f"n{i}")
+             for i, lang in enumerate(languages)]
+    found = kept.select(key, *times).toArrow().combine_chunks()
+    table = np.empty((found.num_rows, len(languages)), dtype=np.float32)
+    for i in range(len(languages)):
+        column = found.column(i + 1).to_numpy() + 0.5
+        table[:, i] = np.log(column / column.sum())
+    return pa.concat_arrays(found.column(0).chunks or [pa.array([], pa.string())]), table
+
+
+def train(
+    labelled: DataFrame, max_words: int | None = MAX_WORDS, max_grams: int | None = MAX_GRAMS
+) -> LanguageModel:
     """Learn a model from all rows of text and lang; rows with a null in either are skipped.
 
     Counting covers every text, and n-grams are counted over all words. The model keeps
-    each language's MAX_WORDS most frequent words and MAX_GRAMS most frequent n-grams, so
-    its size is bounded and a language keeps its own however large the others are.
+    each language's ``max_words`` most frequent words and ``max_grams`` most frequent n-grams, so
+    its size is bounded and a language keeps its own however large the others are. None keeps all.
     """
     counts = stored(count_words(labelled), "language-words")
-    words = _most_frequent(counts, "word", MAX_WORDS)
-    languages = sorted({lang for of in words.values() for lang in of})
+    languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     marked = F.concat(F.lit("<"), "word", F.lit(">"))
     grams = stored(counts.select(
         "lang", "n", F.explode(F.flatten(F.transform(
             F.sequence(F.lit(1), F.lit(LONGEST_GRAM)),
-            lambda size: F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1))),
+            # Single letters are taken from the bare word, inside its two marks.
+            lambda size: F.when(F.length(marked) >= size, F.transform(
+                F.sequence(F.when(size == 1, 2).otherwise(1),
+                           F.length(marked) - size + F.when(size == 1, 0).otherwise(1)),
                 lambda at: F.substring(marked, at, size),
-            ),
+            )).otherwise(F.array().cast("array<string>")),
         ))).alias("gram"),
     ).groupBy("gram", "lang").agg(F.sum("n").alias("n")), "language-grams")
-    grams = _most_frequent(grams, "gram", MAX_GRAMS)
     return LanguageModel(
-        languages,
-        {w: i for i, w in enumerate(words)}, _log_frequencies(words, languages),
-        {g: i for i, g in enumerate(grams)}, _log_frequencies(grams, languages),
+        languages, *_most_frequent(counts, "word", max_words, languages),
+        *_most_frequent(grams, "gram", max_grams, languages),
     )
 
 

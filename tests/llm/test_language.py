@@ -55,3 +55,14 @@ def test_odd_texts_and_empty_training(spark):
         assert (got[i]["lang"] == "und") == (not any(c.isalpha() for c in text or "")), repr(text)
     nothing = language.train(corpus(spark).limit(0).select("text", "lang"))
     assert {r["language"]["lang"] for r in language.identify(documents(spark), "text", nothing).collect()} == {"und"}
+
+
+def test_number_signs_are_no_letters(spark):
+    assert [language.clean_word(t) for t in ("½", "10²", "Ⅷ", "①", "a²", "(x½y).", "_é_")] == ["", "", "", "", "a", "x½y", "é"]
+    labelled = spark.createDataFrame([("der a und", "de"), ("the a and", "en")], "text string, lang string")
+    model = language.train(labelled, max_words=None, max_grams=None)
+    assert set(model.words) == {"der", "a", "und", "the", "and"}
+    assert {g for g in model.grams if "a" in g and len(g) < 3} == {"a", "<a", "a>", "an"}
+    docs = spark.createDataFrame([(t,) for t in ("½", "10²", "Ⅷ ①", "der")], "text string")
+    got = {r.text: r.language.lang for r in language.identify(docs, "text", model).collect()}
+    assert got == {"½": "und", "10²": "und", "Ⅷ ①": "und", "der": "de"}
