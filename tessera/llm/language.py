@@ -11,11 +11,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import stored, text_udf
@@ -28,6 +28,7 @@ LONGEST_GRAM = 4
 #: Words in a worker's memory before counts are handed on, and most tokens it remembers.
 MEMORY_WORDS = 300_000
 UNKNOWN = "und"
+HASH_SEED = 42
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 
@@ -49,32 +50,38 @@ def grams_of(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
+class Keys:
+    """Known words or n-grams by their 64-bit hashes, which take a tenth of the memory of their texts."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes  # ascending
+
+    def rows(self, keys: list[str]) -> list[int]:
+        """Numbers of those ``keys`` that are known."""
+        if not len(self.hashes) or not keys:
+            return []
+        # Spark's xxhash64 of a text is this hash of its UTF-8 bytes, read as a signed number.
+        wanted = np.array(
+            [xxhash.xxh64_intdigest(k.encode("utf-8", "replace"), HASH_SEED) for k in keys], dtype=np.uint64
+        ).view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return at[self.hashes[at] == wanted].tolist()
+
+
 @dataclass
 class LanguageModel:
-    """Languages, and for each word and n-gram its log frequency per language.
-
-    The driver holds and sends plain columns; the workers make their look-up tables from them.
-    """
+    """Languages, and for each word and n-gram its log frequency per language."""
 
     languages: list[str]
-    known_words: pa.Array
+    words: Keys
     word_scores: np.ndarray
-    all_grams: pa.Array
+    grams: Keys
     gram_scores: np.ndarray
 
-    @cached_property
-    def words(self) -> dict[str, int]:
-        return {word: i for i, word in enumerate(self.known_words.to_pylist())}
-
-    @cached_property
-    def grams(self) -> dict[str, int]:
-        return {gram: i for i, gram in enumerate(self.all_grams.to_pylist())}
-
     def known_grams(self, word: str) -> list[int]:
         """Score rows of the word's known n-grams of the greatest length that has any."""
-        known = self.grams
         for n in range(LONGEST_GRAM, 0, -1):
-            if rows := [known[g] for g in grams_of(word, n) if g in known]:
+            if rows := self.grams.rows(grams_of(word, n)):
                 return rows
         return []
 
@@ -119,7 +126,7 @@ def count_words(labelled: DataFrame) -> DataFrame:
 
 def _most_frequent(
     counts: DataFrame, key: str, most: int | None, languages: list[str]
-) -> tuple[pa.Array, np.ndarray]:
+) -> tuple[Keys, np.ndarray]:
     """The keys that are among the ``most`` frequent of any language, and their log frequency in each.
 
     ``counts`` has one row per key and language. For each language a histogram over steps
@@ -142,12 +149,14 @@ def _most_frequent(
     )
     times = [F.coalesce(F.try_element_at("by_lang", F.lit(lang)), F.lit(0)).alias(f"n{i}")
              for i, lang in enumerate(languages)]
-    found = kept.select(key, *times).toArrow().combine_chunks()
+    found = kept.select(F.xxhash64(key), *times).toArrow()
+    hashes = found.column(0).to_numpy()
+    order = np.argsort(hashes)
     table = np.empty((found.num_rows, len(languages)), dtype=np.float32)
     for i in range(len(languages)):
         column = found.column(i + 1).to_numpy() + 0.5
-        table[:, i] = np.log(column / column.sum())
-    return pa.concat_arrays(found.column(0).chunks or [pa.array([], pa.string())]), table
+        table[:, i] = np.log(column / column.sum())[order]
+    return Keys(hashes[order]), table
 
 
 def train(
@@ -162,16 +171,19 @@ def train(
     counts = stored(count_words(labelled), "language-words")
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     marked = F.concat(F.lit("<"), "word", F.lit(">"))
+
+    def cut(text: Column, size: int) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+        return F.transform(places, lambda at: F.substring(text, at, F.lit(size)))
+
+    # Single letters come from the bare word; a short word has no n-gram longer than itself and its marks.
+    pieces = F.concat(cut(F.col("word"), 1), *[
+        cut(marked, size) if size <= 3 else F.when(F.length(marked) >= size, cut(marked, size)).otherwise(
+            F.array().cast("array<string>"))
+        for size in range(2, LONGEST_GRAM + 1)
+    ])
     grams = stored(counts.select(
-        "lang", "n", F.explode(F.flatten(F.transform(
-            F.sequence(F.lit(1), F.lit(LONGEST_GRAM)),
-            # Single letters are taken from the bare word, inside its two marks.
-            lambda size: F.when(F.length(marked) >= size, F.transform(
-                F.sequence(F.when(size == 1, 2).otherwise(1),
-                           F.length(marked) - size + F.when(size == 1, 0).otherwise(1)),
-                lambda at: F.substring(marked, at, size),
-            )).otherwise(F.array().cast("array<string>")),
-        ))).alias("gram"),
+        "lang", "n", F.explode(pieces).alias("gram"),
     ).groupBy("gram", "lang").agg(F.sum("n").alias("n")), "language-grams")
     return LanguageModel(
         languages, *_most_frequent(counts, "word", max_words, languages),
@@ -195,9 +207,10 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, result: str = "la
 
         def look_up(token: str) -> int | list[int] | None:
             word = clean_word(token)
-            found = model.words.get(word) if word else None
-            if word and found is None:
-                found = model.known_grams(word)
+            found = None
+            if word:
+                row = model.words.rows([word])
+                found = row[0] if row else model.known_grams(word)
             if len(rows_of) < MEMORY_WORDS:
                 rows_of[token] = found
             return found

@@ -21,10 +21,10 @@ def test_known_words_come_before_ngrams_and_long_before_short(spark):
     rows = spark.createDataFrame([("axb axb qqqq", "en"), ("qxb qxb", "de")], "text string, lang string")
     model = language.train(rows)
     en, de = model.languages.index("en"), model.languages.index("de")
-    known = model.word_scores[model.words["axb"]]
+    known = model.word_scores[model.words.rows(["axb"])[0]]
     assert known[en] > known[de]
-    assert model.known_grams("qqqqq") == [model.grams[g] for g in ("<qqq", "qqqq", "qqqq", "qqq>")]
-    assert model.known_grams("zb") == [model.grams["b>"]]
+    assert model.known_grams("qqqqq") == model.grams.rows(["<qqq", "qqqq", "qqqq", "qqq>"])
+    assert model.known_grams("zb") == model.grams.rows(["b>"])
     assert model.known_grams("漢") == []
 
 
@@ -35,14 +35,13 @@ def test_held_out_accuracy(spark, sf):
     assert both.where("lang = lang_pred").count() >= 0.97 * both.count() > 0
 
 
-def test_a_rare_language_keeps_its_words(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_WORDS", 300)
-    monkeypatch.setattr(language, "MAX_GRAMS", 300)
+def test_a_rare_language_keeps_its_words(spark):
     rng = random.Random(4)
     langs = ["en", "de"] * 1000 + ["fr"] * 6
     texts = [prose(rng, lang, 40) for lang in langs]
-    model = language.train(documents(spark, texts, langs).select("text", "lang"))
-    assert {language.clean_word(w) for text in texts[-6:] for w in text.split()} <= set(model.words)
+    model = language.train(documents(spark, texts, langs).select("text", "lang"), max_words=300, max_grams=300)
+    words = [language.clean_word(w) for text in texts[-6:] for w in text.split()]
+    assert len(model.words.rows(words)) == len(words)
     unseen = documents(spark, [prose(rng, lang, 20) for lang in ("fr", "en", "de") * 50], ["fr", "en", "de"] * 50)
     judged = language.identify(unseen, "text", model).collect()
     assert sum(r["language"]["lang"] == r["lang"] for r in judged) >= 0.98 * len(judged)
@@ -61,8 +60,8 @@ def test_number_signs_are_no_letters(spark):
     assert [language.clean_word(t) for t in ("½", "10²", "Ⅷ", "①", "a²", "(x½y).", "_é_")] == ["", "", "", "", "a", "x½y", "é"]
     labelled = spark.createDataFrame([("der a und", "de"), ("the a and", "en")], "text string, lang string")
     model = language.train(labelled, max_words=None, max_grams=None)
-    assert set(model.words) == {"der", "a", "und", "the", "and"}
-    assert {g for g in model.grams if "a" in g and len(g) < 3} == {"a", "<a", "a>", "an"}
+    assert len(model.words.rows(["der", "a", "und", "the", "and"])) == len(model.words.hashes) == 5
+    assert len(model.grams.rows(["a", "<a", "a>", "an", "<a>"])) == 5 and model.grams.rows(["<", ">"]) == []
     docs = spark.createDataFrame([(t,) for t in ("½", "10²", "Ⅷ ①", "der")], "text string")
     got = {r.text: r.language.lang for r in language.identify(docs, "text", model).collect()}
     assert got == {"½": "und", "10²": "und", "Ⅷ ①": "und", "der": "de"}
