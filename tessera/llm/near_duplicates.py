@@ -1,13 +1,16 @@
 """Join texts whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
 1. Equal texts are grouped first; only one of each goes on.
-2. Each text gets a MinHash signature, read in many fixed orders. Texts that share a
-   prefix in any order are candidates. All prefixes have one length, the longest at which a
-   pair at the threshold shares one somewhere with the target probability.
-3. Only links to each prefix's first text are made, so a prefix of n texts costs n rows.
-   Their connected components hold all candidate pairs.
-4. Inside a component all pairs are compared exactly, in blocks of bounded size. A task
-   returns how many links each text has and which texts hang together, not the pairs.
+2. Each text gets a MinHash signature, read in many fixed orders: its paths in a forest of
+   prefix tries. Texts that share a long prefix are matched first, each with the first text
+   of its prefix only, so a prefix of n texts costs n rows.
+3. Prefixes are then shortened to the length at which a pair at the threshold shares one
+   somewhere with the target probability. Only prefixes under which texts are still apart are
+   looked at again, and there every pair is.
+4. A match counts if the two signatures agree in enough places. Texts that merely share a
+   passage fail this, however many they are, and are never compared in full.
+5. Inside a group of matched texts all pairs are compared exactly, in blocks of bounded size.
+   A task returns how many links each text has and which texts hang together, not the pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ TREES = 64
 DEPTH = 16
 #: Texts of one block; two blocks are compared in one task.
 BLOCK_TEXTS = 512
+#: Signatures that one task compares when their prefixes are rare.
+TASK_SIGNATURES = 4096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _COLUMNS = 4096
 
@@ -53,8 +58,8 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(out)
 
 
-def share_found(similarity: float, depth: int, trees: int = TREES) -> float:
-    """Share of pairs of this similarity that have equal prefixes in at least one order.
+def share_found(similarity: float, depth: int, trees: int = TREES, least: int = 0) -> float:
+    """Share of pairs of this similarity that agree in ``least`` places and share a prefix.
 
     All orders read the same HASHES values, so they are independent only once the number
     of values on which a pair agrees is given. That number is binomial.
@@ -62,7 +67,7 @@ def share_found(similarity: float, depth: int, trees: int = TREES) -> float:
     return sum(
         math.comb(HASHES, equal) * similarity**equal * (1 - similarity) ** (HASHES - equal)
         * (1 - (1 - math.comb(equal, depth) / math.comb(HASHES, depth)) ** trees)
-        for equal in range(HASHES + 1)
+        for equal in range(least, HASHES + 1)
     )
 
 
@@ -74,31 +79,45 @@ def matched_depth(similarity: float, trees: int = TREES, recall: float = RECALL)
     return depth
 
 
+def least_agreement(similarity: float, recall: float = RECALL) -> int:
+    """The most places in which signatures can be asked to agree without missing the recall."""
+    depth = matched_depth(similarity, recall=recall)
+    least = HASHES
+    while least and share_found(similarity, depth, least=least) < recall:
+        least -= 1
+    return least
+
+
 def _tries(similarity: float) -> object:
-    """For each text, a hash of its signature's prefix in every order."""
+    """For each text, its signature and a hash of the signature's long and short prefix in every order."""
     rng = np.random.default_rng(5)
     factors = rng.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
     masks = rng.integers(0, 1 << 32, HASHES, dtype=np.uint32)
     depth = matched_depth(similarity)
-    orders = np.stack([rng.permutation(HASHES)[:DEPTH] for _ in range(TREES)])[:, :depth]
+    orders = np.stack([rng.permutation(HASHES)[:DEPTH] for _ in range(TREES)])
 
-    def prefixes(text: str | None) -> dict:
+    def paths(text: str | None) -> dict:
         grams = shingles(text or "")
         if not len(grams):
-            return {"prefixes": None}
-        short = (grams >> np.uint64(32)).astype(np.uint32)
+            return {"signature": None, "long": None, "short": None}
+        halves = (grams >> np.uint64(32)).astype(np.uint32)
         signature = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint32)
-        for at in range(0, len(short), 1024):
-            some = short[at : at + 1024]
+        for at in range(0, len(halves), 1024):
+            some = halves[at : at + 1024]
             hashed = (some[None, :] ^ masks[:, None]) * factors[:, None]
             np.minimum(signature, hashed.min(axis=1), out=signature)
         key = np.arange(1, TREES + 1, dtype=np.uint64) * _ODD
-        for level in orders.T:
-            key = (key ^ signature[level]) * _ODD
+        short = key
+        for level, places in enumerate(orders.T, 1):
+            key = (key ^ signature[places]) * _ODD
             key ^= key >> np.uint64(29)
-        return {"prefixes": key.view(np.int64)}
+            if level == depth:
+                short = key.copy()
+        # One byte of each value tells signatures apart well enough.
+        return {"signature": signature.astype(np.uint8).view(np.int8),
+                "long": key.view(np.int64), "short": short.view(np.int64)}
 
-    return lambda texts: [prefixes(t) for t in texts]
+    return lambda texts: [paths(t) for t in texts]
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -159,6 +178,73 @@ def _compare(similarity: float) -> object:
     return run
 
 
+def _match(least: int) -> object:
+    """Link texts under a common prefix whose signatures agree in ``least`` places."""
+    def run(task: pa.Table) -> pa.Table:
+        task = task.sort_by("prefix")
+        node, prefix, block = (task.column(c).to_numpy() for c in ("node", "prefix", "block"))
+        values = task.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, HASHES)
+        i, j = task.column("i")[0].as_py(), task.column("j")[0].as_py()
+        first = np.arange(len(node))
+        ends = [*(np.flatnonzero(np.diff(prefix)) + 1), len(node)]
+        for start, end in zip([0, *ends], ends):
+            left = start + np.flatnonzero(block[start:end] == i)
+            right = start + np.flatnonzero(block[start:end] == j)
+            alike = np.zeros((end - start, end - start), dtype=bool)
+            for x in left:
+                alike[x - start, right - start] = (values[right] == values[x]).sum(axis=1) >= least
+            first[start:end] = start + _roots(alike | alike.T)
+        linked = first != np.arange(len(node))
+        return pa.table({"a": node[first[linked]], "b": node[linked]})
+
+    return run
+
+
+def candidate_groups(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, root) of texts that may reach the similarity with another one of their group.
+
+    ``texts`` has one row per different text: a unique ``node`` (long) and the columns
+    ``signature``, ``long`` and ``short``. Texts without a match are left out.
+    """
+    least = least_agreement(similarity)
+    signatures = texts.select("node", "signature")
+
+    members = texts.select("node", F.explode("long").alias("prefix"))
+    leads = members.groupBy("prefix").agg(F.min("node").alias("lead"), F.count("*").alias("n"))
+    stars = members.join(leads.where("n > 1"), "prefix").where("node != lead").select("lead", "node").distinct()
+    agreeing = F.aggregate(
+        F.zip_with("signature", "lead_signature", lambda x, y: (x == y).cast("int")),
+        F.lit(0), lambda total, same: total + same,
+    )
+    near = connected_components(
+        stars.join(signatures, "node").join(signatures.toDF("lead", "lead_signature"), "lead")
+        .where(agreeing >= least).select(F.col("lead").alias("a"), F.col("node").alias("b"))
+    )
+
+    near = stored(near, "near-duplicate-candidates")
+    members = (
+        texts.select("node", "short").join(near, "node", "left")
+        .select("node", F.coalesce("root", "node").alias("root"), F.explode("short").alias("prefix"))
+    )
+    apart = (
+        members.groupBy("prefix").agg(F.min("root").alias("one"), F.max("root").alias("two"), F.count("*").alias("n"))
+        .where("one != two").select("prefix", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+    )
+    members = stored(members.join(apart, "prefix").select("node", "prefix", "blocks"), "near-duplicate-candidates")
+    tasks = members.count() // TASK_SIGNATURES + 1
+    rare = F.col("blocks") == 1
+    dealt = (
+        members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("node", "prefix", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                F.when(~rare, F.col("prefix")).alias("frequent"),
+                F.when(rare, F.pmod(F.xxhash64("prefix"), F.lit(tasks))).alias("task"))
+        .join(signatures, "node")
+    )
+    found = dealt.groupBy("frequent", "task", "i", "j").applyInArrow(_match(least), "a long, b long")
+    return connected_components(near.select(F.col("root").alias("a"), F.col("node").alias("b")).union(found))
+
+
 def find_near_duplicates(
     docs: DataFrame, text: str, key: str, keep: list[str], similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -171,30 +257,27 @@ def find_near_duplicates(
     own. Repeated rows are copies. Other columns are ignored.
     """
     spark = docs.sparkSession
-    tries = text_udf(spark, lambda: _tries(similarity), [("prefixes", pa.list_(pa.int64()))],
-                     "prefixes array<long>")
+    fields = [("signature", pa.list_(pa.int8())), ("long", pa.list_(pa.int64())), ("short", pa.list_(pa.int64()))]
+    tries = text_udf(spark, lambda: _tries(similarity), fields,
+                     "signature array<tinyint>, long array<long>, short array<long>")
     digest = F.unhex(F.md5(text))
     rows = stored(
         docs.select(
             F.struct(*[F.col(c) for c in keep]).alias("row"), F.col(key).alias("key"),
             F.monotonically_increasing_id().alias("row_id"), digest.alias("digest"),
-            tries(text)["prefixes"].alias("prefixes"),
+            tries(text).alias("paths"),
         ),
         "near-duplicates",
     )
-    worded = F.col("prefixes").isNotNull()
+    worded = F.col("paths.signature").isNotNull()
     texts = stored(
         rows.where(worded).groupBy("digest").agg(
-            F.any_value("prefixes").alias("prefixes"), F.count("*").alias("copies"),
+            F.any_value("paths").alias("paths"), F.count("*").alias("copies"),
             F.min(F.struct(F.col("key").isNull(), "key", "row_id")).alias("first"),
         ).withColumn("node", F.monotonically_increasing_id()),
         "near-duplicate-texts",
     )
-    members = texts.select("node", F.explode("prefixes").alias("prefix"))
-    leads = members.groupBy("prefix").agg(F.min("node").alias("lead"), F.count("*").alias("n"))
-    stars = members.join(leads.where("n > 1"), "prefix").where("node != lead")
-    groups = connected_components(stars.select(F.col("lead").alias("a"), F.col("node").alias("b")))
-
+    groups = candidate_groups(texts.select("node", "paths.*"), similarity)
     groups = stored(groups.join(texts.select("node", "digest"), "node"), "near-duplicate-groups")
     total = groups.count()
     numbered = number_within(

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -65,6 +66,8 @@ def test_prefixes_find_pairs_at_the_threshold():
     depth = near_duplicates.matched_depth(0.8)
     found_at = near_duplicates.share_found
     assert found_at(0.8, depth) >= near_duplicates.RECALL > found_at(0.8, depth + 1)
+    least = near_duplicates.least_agreement(0.8)
+    assert found_at(0.8, depth, least=least) >= near_duplicates.RECALL > found_at(0.8, depth, least=least + 1)
     rng = random.Random(12)
     prefixes = near_duplicates._tries(0.8)
     found = tried = 0
@@ -74,12 +77,27 @@ def test_prefixes_find_pairs_at_the_threshold():
         a, b = near_duplicates.shingles(base), near_duplicates.shingles(other)
         both = len(set(a.tolist()) & set(b.tolist()))
         if 0.8 <= both / (len(a) + len(b) - both) < 0.83:
-            one, two = (set(x["prefixes"].tolist()) for x in prefixes([base, other]))
-            found += bool(one & two)
+            one, two = prefixes([base, other])
+            agree = (one["signature"] == two["signature"]).sum() >= least
+            found += bool(agree and set(one["short"].tolist()) & set(two["short"].tolist()))
             tried += 1
     assert tried > 2000 and found >= near_duplicates.RECALL * tried
 
 
+def test_a_shared_passage_makes_no_group(spark):
+    rng = random.Random(13)
+    passage = prose(rng, words=100)
+    texts = [f"{passage} {prose(rng, words=50)}" for _ in range(2000)]
+    copies = [edited(rng, texts[0], 1) for _ in range(5)]
+    paths = near_duplicates._tries(0.8)([*texts, *copies])
+    rows = [(i, *(p[c].tolist() for c in ("signature", "long", "short"))) for i, p in enumerate(paths)]
+    schema = "node long, signature array<tinyint>, long array<long>, short array<long>"
+    groups = near_duplicates.candidate_groups(spark.createDataFrame(rows, schema)).collect()
+    together = [g["node"] for g in groups if g["root"] == 0]
+    assert {0, *range(2000, 2005)} <= set(together)
+    assert max(Counter(g["root"] for g in groups).values()) < 50
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (300, 200), (250, 300)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
