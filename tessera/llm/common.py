@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,8 @@ from tessera.shipping import ship_to_workers
 from tessera.sources.storage import fresh_dir
 
 ROWS_PER_BLOCK = 100_000
+#: Folders that ``stored`` has written in each open ``working_tables`` block.
+_WORKING: list[list[str]] = []
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -22,10 +25,32 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     partition number or a random draw that an earlier step has already used.
     """
     path = fresh_dir(df.sparkSession, job)
+    if _WORKING:
+        _WORKING[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made with ``fresh_dir``, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete every table that ``stored`` writes inside the block when the block ends.
+
+    Results that read such tables must be written before that, by other means than ``stored``.
+    """
+    _WORKING.append([])
+    try:
+        yield
+    finally:
+        for path in _WORKING.pop():
+            remove_stored(spark, path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -122,7 +122,8 @@ def ownership(values: DataFrame) -> DataFrame:
 
 
 def scan_credentials(
-    docs: DataFrame, text: str, owner: str, repository: str, keep: list[str], example_owners: int = 3
+    docs: DataFrame, text: str, owner: str, repository: str, keep: list[str], example_owners: int = 3,
+    corpus: DataFrame | None = None,
 ) -> DataFrame:
     """Report the credential spans of every text.
 
@@ -131,15 +132,18 @@ def scan_credentials(
     (start, kind, end, owners, repositories), and ``n_examples``, how many of the spans
     hold a value that at least ``example_owners`` owners share. Fixed patterns are
     reported either way, candidates only below that number. A null text is empty, a
-    null owner counts as one owner. Other columns are ignored.
+    null owner counts as one owner. Other columns are ignored. ``corpus`` may name a
+    larger table with the same columns, whose owners count too: without it, a
+    value whose other holders have been filtered out of ``docs`` would look live.
     """
+    scan = text_udf(docs.sparkSession, _scan, _FIELDS, _DDL)
     found = stored(
         docs.select(
             F.struct(*[F.col(c) for c in keep]).alias("row"),
             F.col(owner).alias("owner"),
             F.col(repository).alias("repository"),
             F.monotonically_increasing_id().alias("row_id"),
-            text_udf(docs.sparkSession, _scan, _FIELDS, _DDL)(text).alias("scan"),
+            scan(text).alias("scan"),
         ),
         "credentials",
     )
@@ -147,11 +151,13 @@ def scan_credentials(
     spans = found.where(with_spans).select(
         "row_id", "owner", "repository", F.explode("scan.found").alias("span")
     )
+    held = spans.select(F.col("span.value").alias("value"), "owner", "repository")
+    if corpus is not None:
+        held = held.union(corpus.select(
+            F.explode(scan(text)["found"]["value"]).alias("value"), F.col(owner), F.col(repository)
+        ))
     # Stored, so that the join below can split a value that very many rows hold.
-    owners = stored(
-        ownership(spans.select(F.col("span.value").alias("value"), "owner", "repository")),
-        "credential-owners",
-    )
+    owners = stored(ownership(held), "credential-owners")
     judged = (
         spans.select("row_id", "span.*").join(owners, "value")
         .withColumn("example", F.col("owners") >= example_owners)

@@ -11,6 +11,7 @@ least score less ten, a run of them counting as one token.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 import ahocorasick
@@ -22,6 +23,8 @@ from tessera.llm.common import text_udf, tokenizer_file
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 500_000
+#: Runs without Unicode white space, which, unlike for ``str.split``, leaves out \x1c to \x1f.
+WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def ranked_vocabulary(path: str | None = None) -> list[tuple[str, float]]:
@@ -96,7 +99,7 @@ def count_tokens(
 
         def total(text: str | None) -> int:
             n = 0
-            for word in (text or "").split():
+            for word in WORD.findall(text or ""):
                 pieces = known.get(word)
                 if pieces is None:
                     pieces = counter.count(SPACE + word)

@@ -1,9 +1,15 @@
+import glob
 import random
 
 import corpus_pipeline
+from tessera.sources.storage import job_dir
 from tests.llm.rows import SCHEMA, SYLLABLES, prose
 
 
+def stored_folders(spark):
+    return set(glob.glob(f"{job_dir(spark, '*')}/*"))
+
+
 def test_stages_in_turn(spark, tmp_path):
     """The credential is made up for the test."""
     rng = random.Random(13)
@@ -21,8 +27,17 @@ def test_stages_in_turn(spark, tmp_path):
     assert set(rows) == {*range(90), 94}
     assert key not in rows[94]["text"] and rows[94]["text"].endswith("[SECRET]") and rows[94]["lang"] == "en"
     assert rows[94]["n_chars"] == len(rows[94]["text"])
+    before = stored_folders(spark)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == set(rows)
+    left = stored_folders(spark) - before
+    assert len(left) == 1 and "corpus-packing" in left.pop()
+
+
+def test_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
 def test_documents_stay_when_none_names_its_language(spark):

@@ -30,7 +30,7 @@ def test_whole_texts_equal_the_library(spark):
     vocabulary = ranked_vocabulary()
     theirs = library_counter(vocabulary)
     rng = random.Random(5)
-    texts = [t for t in ODD_TEXTS if not t or "\x1c" not in t] + [prose(rng, lang) for lang in ("en", "de", "fr") for _ in range(20)]
+    texts = [*ODD_TEXTS, "a\x1ca", "one\x85two"] + [prose(rng, lang) for lang in ("en", "de", "fr") for _ in range(20)]
     rows = count_tokens(documents(spark, texts), "text", vocabulary, "key").collect()
     assert {r["doc_id"]: r["key"] for r in rows} == {i: theirs(t or "") for i, t in enumerate(texts)}
 
