@@ -2,7 +2,11 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with the
 columns of ``documents``; the last returns the place of every piece in its sequence.
-``run`` stores each stage's result, so a later failure doesn't repeat earlier work.
+``run`` stores each stage's result for the next stage and then deletes what it no longer
+needs, so texts whose credentials aren't masked yet don't stay behind.
+
+An empty table passes through all stages. Null and empty texts go in the first stage;
+repeated rows go in the third.
 """
 
 from __future__ import annotations
@@ -11,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import credentials, language, near_duplicates, packing, quality
-from tessera.llm.common import stored
+from tessera.llm.common import remove_stored, working_tables
+from tessera.sources.storage import fresh_dir, write_parquet_replacing
 from tessera.sources.tables import table_path
 
 #: Least confidence in the most likely language.
@@ -45,8 +50,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials in the text and update its length."""
-    found = credentials.scan_credentials(docs, "text", "source", "doc_id", keep=docs.columns)
+    """Replace credentials in the text and update its length.
+
+    Owners are counted over the whole ``documents`` table, since earlier stages have removed
+    the copies that tell a widely used example from a live credential.
+    """
+    corpus = spark.read.parquet(table_path(data_dir, "documents"))
+    found = credentials.scan_credentials(docs, "text", "source", "doc_id", keep=docs.columns, corpus=corpus)
     clean = credentials.masked(F.col("row.text"), F.col("spans"))
     masked = found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -71,6 +81,12 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
+    before = None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+        path = fresh_dir(spark, f"corpus-{name.replace(' ', '-')}")
+        with working_tables(spark):
+            docs = write_parquet_replacing(stage(spark, docs, data_dir), path)
+        if before:
+            remove_stored(spark, before)
+        before = path
     return docs
