@@ -216,12 +216,17 @@ def candidate_groups(texts: DataFrame, similarity: float = SIMILARITY) -> DataFr
         F.zip_with("signature", "lead_signature", lambda x, y: (x == y).cast("int")),
         F.lit(0), lambda total, same: total + same,
     )
-    near = connected_components(
+    stars = stored(
         stars.join(signatures, "node").join(signatures.toDF("lead", "lead_signature"), "lead")
-        .where(agreeing >= least).select(F.col("lead").alias("a"), F.col("node").alias("b"))
+        .where(agreeing >= least).select(F.col("lead").alias("a"), F.col("node").alias("b")),
+        "near-duplicate-candidates",
+    )
+    # A text's least lead, or the least lead of that one, names its group well enough here.
+    leads = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("lead"))
+    near = leads.join(leads.toDF("lead", "further"), "lead", "left").select(
+        "node", F.coalesce("further", "lead").alias("root")
     )
 
-    near = stored(near, "near-duplicate-candidates")
     members = (
         texts.select("node", "short").join(near, "node", "left")
         .select("node", F.coalesce("root", "node").alias("root"), F.explode("short").alias("prefix"))
@@ -242,7 +247,7 @@ def candidate_groups(texts: DataFrame, similarity: float = SIMILARITY) -> DataFr
         .join(signatures, "node")
     )
     found = dealt.groupBy("frequent", "task", "i", "j").applyInArrow(_match(least), "a long, b long")
-    return connected_components(near.select(F.col("root").alias("a"), F.col("node").alias("b")).union(found))
+    return connected_components(stars.union(found))
 
 
 def find_near_duplicates(
