@@ -21,6 +21,7 @@ from tessera.sources.tables import read_table, stream_table
 from tessera.streaming.jobs import (
     HEARTBEAT_SCHEMA,
     landing_stream,
+    read_live_table,
     run_to_end,
     start_complete_table,
     start_velocity_alerts,
@@ -42,7 +43,7 @@ def _run_complete(
     out = output_dir or f"{run}/output"
     cp = checkpoint_dir or f"{run}/checkpoint"
     run_to_end(start_complete_table(table, out, cp))
-    return spark.read.schema(table.schema).parquet(out)
+    return read_live_table(spark, out)
 
 
 def windowed_sum_stream(

@@ -6,9 +6,9 @@ checkpoint folder, and writes to a sink that tolerates restarts:
 * ``start_velocity_alerts``: append mode. An alert is written once, when the
   watermark closes its window, to a Parquet file sink whose commit log makes
   the output exactly-once across restarts.
-* ``start_complete_table``: complete mode. Each micro-batch replaces the sink
-  folder with the full result table, so a replayed batch rewrites the same
-  rows and nothing is counted twice.
+* ``start_complete_table``: complete mode. Each micro-batch writes the full result
+  table as the next version of the sink folder, so a replayed batch repeats the same
+  rows, nothing is counted twice, and a reader always finds a whole table.
 
 Event time advances only when rows arrive. A source that has gone quiet can be
 followed by a heartbeat stream: rows with only an ``event_time``, which move
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.windows import WINDOW, windowed_totals
+from tessera.sources.versions import read_version, replace_tables
 
 HEARTBEAT_SCHEMA = T.StructType([T.StructField("event_time", T.TimestampType(), True)])
 
@@ -90,23 +91,35 @@ def start_velocity_alerts(
     )
 
 
-def _replace_folder(path: str) -> Callable[[DataFrame, int], None]:
+#: Name of the live table in its versioned folder.
+LIVE_TABLE = "live"
+
+
+def _next_version(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_tables(batch.sparkSession, path, {LIVE_TABLE: batch})
 
     return write
 
 
+def read_live_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest whole result that ``start_complete_table`` keeps in ``path``."""
+    return read_version(spark, path, LIVE_TABLE)
+
+
 def start_complete_table(
     table: DataFrame,
     output_path: str,
     checkpoint_path: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the full result of a streaming aggregation current in ``output_path``."""
+    """Keep the full result of a streaming aggregation current in ``output_path``.
+
+    ``read_live_table`` reads it, also while the stream runs.
+    """
     return (
         table.writeStream.outputMode("complete")
-        .foreachBatch(_replace_folder(output_path))
+        .foreachBatch(_next_version(output_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()

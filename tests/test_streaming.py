@@ -112,7 +112,7 @@ def test_complete_tables_equal_batch(spark, sf, job, batch, table):
 
 def test_complete_table_restarts_count_nothing_twice(spark, sf, tmp_path):
     from tessera.operators.windows import windowed_totals
-    from tessera.streaming.jobs import start_complete_table
+    from tessera.streaming.jobs import read_live_table, start_complete_table
 
     landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
     pieces = read_table(spark, sf, "card_txns").randomSplit([1.0, 1.0, 1.0], seed=3)
@@ -120,8 +120,12 @@ def test_complete_table_restarts_count_nothing_twice(spark, sf, tmp_path):
         piece.write.parquet(f"{landing}/part={n}")
         stream = landing_stream(spark, landing, SCHEMAS["card_txns"])
         table = windowed_totals(stream, "user_id", "event_time", "total_amount")
+        before = rows_of(read_live_table(spark, out)) if n else None
+        reader = read_live_table(spark, out) if n else None
         run_to_end(start_complete_table(table, out, cp))
-    got = spark.read.parquet(out).select(
+        # A reader that started on the version before the new one still finds it whole.
+        assert reader is None or rows_of(reader) == before
+    got = read_live_table(spark, out).select(
         "user_id", "window_start", "window_end", "total_amount", "txn_count"
     )
     assert rows_of(got) == rows_of(payments.windowed_sum(spark, sf))
