@@ -59,6 +59,21 @@ def above(df: DataFrame, col: str, limit) -> DataFrame:
     return df.where(F.col(col) > F.lit(limit))
 
 
+def _judged(df: DataFrame, event_col: str, ingest_col: str, delay_micros: Column, window_micros: int) -> DataFrame:
+    """Rows with an event time, with the ``watermark`` at their arrival and whether they are ``_late``."""
+    timed = df.where(F.col(event_col).isNotNull())
+    scanned = strict_prefix_max(timed, ingest_col, F.col(event_col), "_seen_max")
+    end_micros = (
+        F.floor(F.unix_micros(F.col(event_col)) / window_micros) * window_micros + window_micros
+    )
+    watermark_micros = F.unix_micros(F.col("_seen_max")) - delay_micros
+    return (
+        scanned.withColumn("_late", F.coalesce(end_micros <= watermark_micros, F.lit(False)))
+        .withColumn("watermark", F.timestamp_micros(watermark_micros))
+        .drop("_seen_max")
+    )
+
+
 def late_rows(
     df: DataFrame,
     event_col: str,
@@ -73,17 +88,22 @@ def late_rows(
     when its window end is at or before the watermark. Rows without an event time
     play no part. Copies share their arrival time and so share the verdict.
     """
-    timed = df.where(F.col(event_col).isNotNull())
-    scanned = strict_prefix_max(timed, ingest_col, F.col(event_col), "_seen_max")
-    end_micros = (
-        F.floor(F.unix_micros(F.col(event_col)) / window_micros) * window_micros + window_micros
-    )
-    watermark_micros = F.unix_micros(F.col("_seen_max")) - F.lit(delay_seconds * 1_000_000)
-    return (
-        scanned.where(F.col("_seen_max").isNotNull() & (end_micros <= watermark_micros))
-        .withColumn("watermark", F.timestamp_micros(watermark_micros))
-        .drop("_seen_max")
-    )
+    delay = F.lit(delay_seconds * 1_000_000)
+    return _judged(df, event_col, ingest_col, delay, window_micros).where("_late").drop("_late")
+
+
+def timely_rows(
+    df: DataFrame,
+    event_col: str,
+    ingest_col: str,
+    delay: str,
+    window_micros: int = WINDOW_MICROS,
+) -> DataFrame:
+    """The other rows with an event time: those that ``late_rows`` doesn't list. ``delay`` is like ``3 days``."""
+    epoch = F.timestamp_micros(F.lit(0))
+    delay_micros = F.unix_micros(epoch + F.expr(f"INTERVAL {delay}"))
+    judged = _judged(df, event_col, ingest_col, delay_micros, window_micros)
+    return judged.where("NOT _late").drop("_late", "watermark")
 
 
 def event_time_window_end(event: Column, window_micros: int = WINDOW_MICROS) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators.components import connected_components
+from tessera.operators.detours import detour_counts
 from tessera.operators.ranking import top_k_dense
 from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
@@ -55,6 +56,15 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link between two declared vertices with the number of its two-hop detours.
+
+    A link without a detour leaves no short way round when it fails.
+    """
+    nodes, edges = _graph(spark, data_dir)
+    return detour_counts(g.declared_edges(edges, nodes).where("src != dst").select("src", "dst").distinct())
+
+
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-round messages from every declared vertex: 1.0 / out-degree per edge."""
     nodes, edges = _graph(spark, data_dir)
@@ -192,3 +202,14 @@ SELECT node_id, score, score_rank FROM (
 ) WHERE score_rank <= 10
 """
 UNION_ALL_MESSAGES_SQL = RANK_CONTRIBUTIONS_SQL
+
+LINK_DETOURS_SQL = f"""
+WITH {_EDGES}, links AS (
+  SELECT DISTINCT src, dst FROM edges
+  WHERE src <> dst AND src IN (SELECT node_id FROM graph_nodes) AND dst IN (SELECT node_id FROM graph_nodes)
+), found AS (
+  SELECT l.src, l.dst, count(*) AS n
+  FROM links l JOIN links a ON a.src = l.src JOIN links b ON b.src = a.dst AND b.dst = l.dst GROUP BY ALL
+)
+SELECT l.src, l.dst, coalesce(n, 0) AS detour_count FROM links l LEFT JOIN found USING (src, dst)
+"""

@@ -17,6 +17,10 @@ from tessera.functions.records import json_object, text_member, whole_number
 from tessera.functions.text import remainder_label, wrap_label
 from tessera.operators.asof import as_of_join
 from tessera.operators.joins import broadcast_join, sort_merge_join
+from tessera.operators.overlap import covering_ranges
+from tessera.operators.windows import WINDOW_MICROS
+from tessera.plans.payments import VELOCITY_ALERTS_SQL, velocity_alerts_batch
+from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
 
 LOG_PREFIX, LOG_SUFFIX = "Client_", "_log"
@@ -191,6 +195,38 @@ def tier_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each velocity alert with the sessions its user had open during its window.
+
+    An alert without any gives one row with null session columns: the card was used while its
+    holder was not signed in. A session without a length above 0 is never open.
+    """
+    alerts = materialize(
+        velocity_alerts_batch(spark, data_dir).select("user_id", "window_start", "total_amount")
+    )
+    # Only alerted users' sessions are parsed and cut into pieces.
+    sessions = (
+        _sessions(spark, data_dir).join(alerts.select("user_id").distinct(), "user_id", "left_semi")
+        .dropDuplicates(["session_id"])
+        .select("user_id", "session_id", "started_at", json_object("session_metrics").alias("m"))
+        .select("user_id", "session_id", "started_at", text_member("m", "device").alias("device"),
+                whole_number("m", "dur_s", 9).alias("seconds"))
+        .where("seconds > 0")
+    )
+    start = F.unix_micros("started_at")
+    end = start + F.col("seconds") * 1_000_000
+    # Alerts fill whole windows, so a session overlaps one if it touches the window's cell.
+    spans = sessions.select(
+        "user_id", "session_id", "started_at", "device", F.floor(start / WINDOW_MICROS).alias("first"),
+        F.ceil(end / WINDOW_MICROS).alias("end"),
+    )
+    cells = alerts.select("user_id", "window_start", F.floor(F.unix_micros("window_start") / WINDOW_MICROS).alias("cell"))
+    found = covering_ranges(cells, spans, "user_id", "cell", "first", "end")
+    return alerts.join(found, ["user_id", "window_start"], "left").select(
+        "user_id", "window_start", "total_amount", "session_id", "started_at", "device"
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views, used by tests.
 SESSION_TIER_JOIN_SQL = """
 SELECT s.user_id, s.session_id, s.started_at, s.session_metrics, t.subscription_tier, t.updated_at
@@ -256,3 +292,21 @@ SELECT t.subscription_tier, s.device, count(*) AS session_count, CAST(sum(pages)
 FROM metrics s ASOF LEFT JOIN user_tiers t ON s.user_id = t.user_id AND s.started_at >= t.updated_at
 GROUP BY ALL
 """
+
+ALERT_SESSIONS_SQL = f"""
+WITH parsed AS (
+  SELECT DISTINCT session_id, user_id, started_at,
+         CASE WHEN json_valid(session_metrics) THEN CAST(session_metrics AS JSON) END AS m
+  FROM user_sessions
+), spans AS (
+  SELECT session_id, user_id, started_at,
+         CASE WHEN json_type(m, '$.device') = 'VARCHAR' THEN m->>'$.device' END AS device,
+         CASE WHEN json_type(m, '$.dur_s') = 'UBIGINT' AND len(m->>'$.dur_s') <= 9
+              THEN CAST(m->>'$.dur_s' AS BIGINT) END AS seconds
+  FROM parsed
+)
+SELECT a.user_id, a.window_start, a.total_amount, s.session_id, s.started_at, s.device
+FROM ({VELOCITY_ALERTS_SQL}) a LEFT JOIN spans s
+  ON a.user_id = s.user_id AND s.seconds > 0 AND s.started_at < a.window_end
+ AND s.started_at + to_seconds(s.seconds) > a.window_start
+"""

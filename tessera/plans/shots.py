@@ -17,12 +17,14 @@ from tessera.functions.text import id_file_name
 from tessera.functions.timecode import hms_seconds
 from tessera.operators.coverage import uncovered
 from tessera.operators.jobs import FAILED, SUCCESS, RowJobError, fault_isolated_map, split_outcomes
+from tessera.operators.running import equal_shares
 from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
 
 # Output names per shot: encoded segment and its quality log.
 OUTPUT_PATTERN = "output_shot_%d.mp4"
 LOG_PATTERN = "vmaf_log_%d.json"
+ENCODE_WORKERS = 64
 
 FILE_NAMES = T.StructType(
     [T.StructField("output_file", T.StringType(), True), T.StructField("log_file", T.StringType(), True)]
@@ -120,6 +122,21 @@ def title_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_worker_plan(spark: SparkSession, data_dir: str, workers: int = ENCODE_WORKERS) -> DataFrame:
+    """Each shot that can be encoded with the worker, 0 to ``workers`` - 1, that is to encode it.
+
+    The workers' total durations differ from their mean by at most the longest shot.
+    """
+    rows = segment_manifest(spark, data_dir).dropDuplicates(["shot_id"])
+    kept = ["shot_id", "input", "start_seconds", "duration_seconds"]
+    ready, _ = split_outcomes(fault_isolated_map(rows, prepare_encode, FILE_NAMES, keep=kept))
+    # Exact sums: time codes have at most six decimals.
+    exact = materialize(ready.withColumn("exact", F.col("duration_seconds").cast("decimal(28, 6)")))
+    return equal_shares(exact, "shot_id", "exact", workers, "worker").select(
+        "shot_id", "worker", "input", "start_seconds", "duration_seconds", "output_file"
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views, used by tests.
 _HMS = r"^([0-9]+):([0-5][0-9]):([0-5][0-9](\.[0-9]{1,6})?)$"
 
