@@ -24,7 +24,9 @@ from tessera.streaming.jobs import (
     read_live_table,
     run_to_end,
     start_complete_table,
+    start_timely_payments,
     start_velocity_alerts,
+    timely_payment_stream,
     velocity_alert_stream,
 )
 
@@ -73,6 +75,8 @@ def revenue_by_region_stream(
 def velocity_alerts(spark: SparkSession, data_dir: str, lateness: str = ALERT_LATENESS) -> DataFrame:
     """Every velocity alert of the stored payments, read as a stream.
 
+    A payment counts unless its window had closed, by ``lateness``, when it arrived.
+
     A finite table leaves its last windows open, since event time only advances when rows
     arrive. When all payments are read, one heartbeat beyond the latest event time and the
     lateness is appended and the stream restarted from its checkpoint, which closes them.
@@ -80,7 +84,10 @@ def velocity_alerts(spark: SparkSession, data_dir: str, lateness: str = ALERT_LA
     run = fresh_dir(spark, "velocity_alerts")
     beats, out, cp = f"{run}/heartbeats", f"{run}/alerts", f"{run}/checkpoint"
     spark.createDataFrame([], HEARTBEAT_SCHEMA).write.parquet(beats)
+    timely = f"{run}/timely"
     payments = stream_table(spark, data_dir, "card_txns")
+    run_to_end(start_timely_payments(payments, timely, f"{run}/timely_checkpoint", lateness))
+    payments = timely_payment_stream(spark, timely)
     heartbeats = landing_stream(spark, beats, HEARTBEAT_SCHEMA)
     alerts = velocity_alert_stream(payments, heartbeats, lateness=lateness)
     run_to_end(start_velocity_alerts(alerts, out, cp))

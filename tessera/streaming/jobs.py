@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.windows import WINDOW, windowed_totals
+from tessera.operators.windows import WINDOW, timely_rows, windowed_totals
 from tessera.sources.versions import read_version, replace_tables
 
 HEARTBEAT_SCHEMA = T.StructType([T.StructField("event_time", T.TimestampType(), True)])
@@ -91,6 +91,59 @@ def start_velocity_alerts(
     )
 
 
+PAYMENT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType(), True),
+    T.StructField("event_time", T.TimestampType(), True),
+    T.StructField("total_amount", T.DecimalType(18, 2), True),
+])
+_SEEN = "ingest_time timestamp, event_time timestamp"
+
+
+def start_timely_payments(
+    payments: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    lateness: str = "3 days",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Store the payments that arrive before their window closes, judged row by row.
+
+    Spark's watermark moves between micro-batches only. Here each payment is compared with
+    those that arrived before it, in its own micro-batch and in earlier ones, so the verdicts
+    don't depend on how the stream is cut. Payments come in order of ``ingest_time``. What later
+    batches need of the earlier ones is two rows: the greatest event time of the latest arrival
+    moment and that of all moments before it. A repeated micro-batch replaces its own output.
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*PAYMENT_SCHEMA.names, "ingest_time", F.lit(True).alias("new"))
+        if epoch_id:
+            seen = spark.read.schema(_SEEN).parquet(f"{output_path}/seen/{epoch_id - 1}")
+            rows = rows.unionByName(seen, allowMissingColumns=True)
+        kept = timely_rows(rows, "event_time", "ingest_time", lateness).where("new")
+        kept.select(*PAYMENT_SCHEMA.names).write.mode("overwrite").parquet(f"{output_path}/rows/batch={epoch_id}")
+        timed = rows.where("event_time IS NOT NULL")
+        latest = timed.agg(F.max("ingest_time")).first()[0]
+        timed.groupBy((F.col("ingest_time") == F.lit(latest)).alias("last")).agg(
+            F.max("ingest_time").alias("ingest_time"), F.max("event_time").alias("event_time")
+        ).drop("last").write.mode("overwrite").parquet(f"{output_path}/seen/{epoch_id}")
+
+    # Readers find the folder also before the first payment.
+    payments.sparkSession.createDataFrame([], PAYMENT_SCHEMA).write.mode("overwrite").parquet(
+        f"{output_path}/rows/batch=-1")
+    return (
+        payments.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
+def timely_payment_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The payments that ``start_timely_payments`` stores in ``path``, as a stream."""
+    return landing_stream(spark, f"{path}/rows", PAYMENT_SCHEMA)
+
+
 #: Name of the live table in its versioned folder.
 LIVE_TABLE = "live"
 

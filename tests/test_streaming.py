@@ -10,6 +10,7 @@ from tessera.streaming.jobs import (
     HEARTBEAT_SCHEMA,
     landing_stream,
     run_to_end,
+    start_timely_payments,
     start_velocity_alerts,
     velocity_alert_stream,
 )
@@ -190,3 +191,29 @@ def test_alerts_run_continuously_with_a_processing_trigger(spark, tmp_path):
     finally:
         query.stop()
     assert _alerts(spark, out) == want
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_late_payments_are_dropped_row_by_row(spark, sf, tmp_path, files):
+    import pyarrow.parquet as pq
+
+    stored = pq.read_table(f"{sf}/card_txns.parquet").sort_by("ingest_time")
+    step = stored.num_rows // files + 1
+    timely, cp = str(tmp_path / "timely"), str(tmp_path / "cp")
+    (tmp_path / "landing").mkdir()
+    for n in range(files):
+        # Each run is a restart from the checkpoint after one more file has landed.
+        pq.write_table(stored.slice(n * step, step), tmp_path / "landing" / f"part-{n}.parquet")
+        source = landing_stream(spark, str(tmp_path / "landing"), SCHEMAS["card_txns"])
+        run_to_end(start_timely_payments(source, timely, cp, "10 minutes"))
+    columns = ["user_id", "event_time", "total_amount"]
+    timed = rows_of(read_table(spark, sf, "card_txns").where("event_time IS NOT NULL").select(*columns))
+    late = rows_of(payments.late_txns(spark, sf).select(*columns))
+    assert late and rows_of(spark.read.parquet(f"{timely}/rows").select(*columns)) == timed - late
+
+
+def test_alerts_with_a_short_allowance_equal_batch_without_late_payments(spark, sf):
+    txns = read_table(spark, sf, "card_txns")
+    late = payments.late_txns(spark, sf).select("txn_id").distinct()
+    want = rows_of(payments.velocity_alerts_of(txns.join(late, "txn_id", "left_anti")))
+    assert want and rows_of(streams.velocity_alerts(spark, sf, lateness="10 minutes")) == want
