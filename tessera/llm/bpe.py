@@ -15,7 +15,6 @@ import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tessera.llm.common import text_udf, tokenizer_file
+from tessera.llm.common import per_worker, text_udf, tokenizer_file
 
 CACHED_WORDS = 400_000
 LONGEST_CACHED = 64
@@ -89,7 +88,7 @@ class Encoder:
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def encoder_of(definition: str) -> Encoder:
     """One encoder per Python worker, shared by the tasks it runs."""
     return Encoder(definition)
@@ -140,7 +139,7 @@ class WordEncoder:
         return self.code(first) + b"".join(coded)
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def word_encoder_of(definition: str) -> WordEncoder:
     """One word encoder per Python worker, so that later tasks find its words."""
     return WordEncoder(definition)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,9 @@ from tessera.sources.storage import fresh_dir
 ROWS_PER_BLOCK = 100_000
 #: Folders that ``stored`` has written in each open ``working_tables`` block.
 _WORKING: list[list[str]] = []
+# What this Python worker keeps between tasks, and the work that it keeps it for.
+_KEPT: list = []
+_BEGUN: list[str] = []
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -56,6 +61,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def per_worker(make: Callable[[str], object]) -> Callable[[str], object]:
+    """Let each Python worker keep the last result of ``make`` until it begins other work."""
+    kept = lru_cache(maxsize=1)(make)
+    _KEPT.append(kept)
+    return kept
+
+
+def begin_work(name: str) -> None:
+    """Free what earlier work of another name has left in this Python worker.
+
+    Workers outlive their tasks, so without this the stores of a job's stages would add up.
+    """
+    if _BEGUN != [name]:
+        _BEGUN[:] = [name]
+        for kept in _KEPT:
+            kept.cache_clear()
+        gc.collect()
+
+
 def text_udf(
     spark: SparkSession,
     prepare: Callable[[], Callable[[list[str | None]], list[dict]]],
@@ -68,8 +92,10 @@ def text_udf(
     """
     ship_to_workers(spark)
     kind = pa.struct(fields)
+    name = f"{prepare.__module__}.{prepare.__qualname__}"
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        begin_work(name)
         each = prepare()
         for batch in batches:
             yield pa.array(each(batch.to_pylist()), type=kind)

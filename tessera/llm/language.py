@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored, text_udf
+from tessera.llm.common import begin_work, stored, text_udf
 from tessera.shipping import ship_to_workers
 
 #: Most words and most n-grams a model holds for each language, however rare the language is.
@@ -90,32 +90,29 @@ def count_words(labelled: DataFrame) -> DataFrame:
     """Occurrences of each word per language, from rows of text and lang."""
     ship_to_workers(labelled.sparkSession)
 
-    def batch_of(counts: dict[str, Counter]) -> pa.RecordBatch:
-        rows = [(lang, word, n) for lang, of in counts.items() for word, n in of.items()]
-        columns = list(zip(*rows, strict=True)) or [[], [], []]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
-             pa.array(columns[2], pa.int64())], names=["lang", "word", "n"],
-        )
-
-    def cleaned(tokens: dict[str, Counter]) -> dict[str, Counter]:
-        out: dict[str, Counter] = {}
-        for lang, of in tokens.items():
-            words = out.setdefault(lang, Counter())
-            for token, n in of.items():
+    def emptied(tokens: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        # Tokens leave memory as their words enter it.
+        while tokens:
+            lang, of = tokens.popitem()
+            words = Counter()
+            while of:
+                token, n = of.popitem()
                 if word := clean_word(token):
                     words[word] += n
-        return out
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(lang, pa.string()), len(words)), pa.array(list(words), pa.string()),
+                 pa.array(list(words.values()), pa.int64())], names=["lang", "word", "n"],
+            )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_work("count_words")
         tokens: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 tokens.setdefault(lang, Counter()).update(text.lower().split())
                 if sum(map(len, tokens.values())) > MEMORY_WORDS:
-                    yield batch_of(cleaned(tokens))
-                    tokens = {}
-        yield batch_of(cleaned(tokens))
+                    yield from emptied(tokens)
+        yield from emptied(tokens)
 
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     return (
