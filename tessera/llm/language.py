@@ -239,4 +239,5 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, result: str = "la
 
     udf = text_udf(docs.sparkSession, prepare, [("lang", pa.string()), ("score", pa.float64())],
                    "lang string, score double")
-    return docs.withColumn(result, udf(text))
+    # Otherwise Spark copies the call into a later filter, and judges every text twice.
+    return docs.withColumn(result, udf.asNondeterministic()(text))

@@ -65,3 +65,10 @@ def test_number_signs_are_no_letters(spark):
     docs = spark.createDataFrame([(t,) for t in ("½", "10²", "Ⅷ ①", "der")], "text string")
     got = {r.text: r.language.lang for r in language.identify(docs, "text", model).collect()}
     assert got == {"½": "und", "10²": "und", "Ⅷ ①": "und", "der": "de"}
+
+
+def test_a_filter_on_the_result_judges_texts_once(spark):
+    docs = spark.createDataFrame([("the house", "en"), ("das haus", "de")], "text string, lang string")
+    judged = language.identify(docs, "text", language.train(docs)).where("language.lang = 'en'").select("text", "language.lang")
+    assert [r.text for r in judged.collect()] == ["the house"]
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
