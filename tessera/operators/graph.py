@@ -17,15 +17,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from tessera.operators.vertex_blocks import (
+    block_round, even_scores, extrapolate, pack_links, place_vertices, unpack_scores,
+)
 from tessera.sources.storage import fresh_dir, materialize
 
-#: Blocks of rounds that a search for the fixed point extrapolates from.
-REMEMBERED_BLOCKS = 3
+#: Checkpoints that a search for the fixed point extrapolates from.
+REMEMBERED_CHECKS = 3
 #: Hops of a breadth-first search whose new vertices are stored apart before they are merged.
 HOPS_PER_MERGE = 10
 
@@ -77,7 +79,7 @@ class StoredLinks:
 
     A table within the broadcast limit is checkpointed, and Spark may broadcast
     it to every round's join. A larger table is written once as a table bucketed
-    by ``src`` (an external table in the shared folder). Each round then joins it
+    by ``key`` (an external table in the shared folder). Each round then joins it
     with a shuffled hash join built on the scores: the links are read in place,
     neither shuffled nor sorted, and only the scores move. The scores come out of
     the previous round's aggregation already partitioned to match the buckets.
@@ -85,7 +87,9 @@ class StoredLinks:
     checkpoints.
     """
 
-    def __init__(self, links: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES):
+    def __init__(
+        self, links: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, key: str = "src"
+    ):
         spark = links.sparkSession
         stored = materialize(links)
         self.table_name: str | None = None
@@ -94,7 +98,7 @@ class StoredLinks:
             buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
             self.table_name = f"tessera_links_{uuid.uuid4().hex}"
             (
-                stored.write.bucketBy(buckets, "src")
+                stored.write.bucketBy(buckets, key)
                 .option("path", fresh_dir(spark, "rank_links"))
                 .saveAsTable(self.table_name)
             )
@@ -114,7 +118,6 @@ def rank_round(
     vertices: DataFrame,
     damping: float,
     n: int | Column,
-    keep_previous: bool = False,
     hash_join_scores: bool = False,
 ) -> DataFrame:
     """One synchronous round: ``(1 - d) / N + d * (sum of incoming shares)``.
@@ -122,36 +125,20 @@ def rank_round(
     Messages along the links and a zero message per declared vertex are summed
     in one partial-then-final aggregation, so a round is a single shuffle of
     partial sums and its output stays partitioned by vertex for the next
-    round's join. With ``keep_previous`` the result also carries each vertex's
-    score before the round as ``previous``. Only then is ``scores`` read twice.
-    Otherwise a chain of lazily planned rounds would double in size each round.
-    With ``hash_join_scores`` the join builds a hash table on the scores and
+    round's join. ``scores`` is read once, or a chain of lazily planned rounds
+    would double in size each round. With ``hash_join_scores`` the join builds a hash table on the scores and
     streams the links (for links bucketed by ``src``).
     """
     senders = scores.withColumnRenamed("node_id", "src")
     if hash_join_scores:
         senders = senders.hint("shuffle_hash")
     messages = links.join(senders, "src").select(
-        F.col("dst").alias("node_id"),
-        (F.col("score") * F.col("weight")).alias("_x"),
-        F.lit(None).cast("double").alias("_prev"),
-    )
-    if keep_previous:
-        own = scores.select("node_id", F.lit(0.0).alias("_x"), F.col("score").alias("_prev"))
-    else:
-        own = vertices.select(
-            "node_id", F.lit(0.0).alias("_x"), F.lit(None).cast("double").alias("_prev")
-        )
-    summed = (
-        messages.unionByName(own)
-        .groupBy("node_id")
-        .agg(F.sum("_x").alias("_in"), F.max("_prev").alias("previous"))
+        F.col("dst").alias("node_id"), (F.col("score") * F.col("weight")).alias("_x")
     )
+    own = vertices.select("node_id", F.lit(0.0).alias("_x"))
+    summed = messages.unionByName(own).groupBy("node_id").agg(F.sum("_x").alias("_in"))
     base = F.lit(1.0 - damping) / (n if isinstance(n, Column) else F.lit(float(n)))
-    cols = [F.col("node_id"), (base + F.lit(damping) * F.col("_in")).alias("score")]
-    if keep_previous:
-        cols.append(F.col("previous"))
-    return summed.select(*cols)
+    return summed.select("node_id", (base + F.lit(damping) * F.col("_in")).alias("score"))
 
 
 def pagerank_rounds(
@@ -219,72 +206,35 @@ def pagerank_to_fixed_point(
 
     If a round moves every score by at most ``e * (1 - d) / N``, every score is
     within relative error ``e`` of the fixed point, whatever scores the round started
-    from. So blocks of ``rounds_per_check`` lazily planned rounds (one job per
-    block, checkpointed) may start from any guess, and each starts from the scores
-    that :func:`extrapolate` makes of the last blocks. Returns the scores and the
-    number of rounds used.
+    from. So each ``rounds_per_check`` lazily planned rounds (one job, checkpointed)
+    may start from any guess: the scores that ``extrapolate`` makes of the last
+    checkpoints. Scores and links are packed in blocks of vertices (see
+    :mod:`tessera.operators.vertex_blocks`). Returns the scores and the number of
+    rounds used.
     """
     vertices = materialize(vertices.select("node_id"))
     n = vertices.count()
     if n == 0:
         return vertices.select("node_id", F.lit(0.0).alias("score")), 0
-    links = StoredLinks(rank_links(edges, vertices), max_broadcast_bytes)
+    places = materialize(place_vertices(vertices, n))
+    links = StoredLinks(pack_links(rank_links(edges, vertices), places), max_broadcast_bytes, key="block")
     b = (1.0 - damping) / n
-    scores = vertices.select("node_id", F.lit(b).alias("score"))
-    blocks: list[DataFrame] = []
+    scores = even_scores(places, b)
+    checks: list[DataFrame] = []
     try:
         for done in range(rounds_per_check, max_rounds + 1, rounds_per_check):
-            for step in range(rounds_per_check):
-                scores = rank_round(
-                    scores, links.df, vertices, damping, n,
-                    keep_previous=step == rounds_per_check - 1, hash_join_scores=links.bucketed,
-                )
-            block = materialize(scores)
-            moved = block.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
-            if moved <= relative_error * b:
-                return block.select("node_id", "score"), done
-            blocks = [block, *blocks[: REMEMBERED_BLOCKS - 1]]
-            scores = extrapolate(blocks)
+            for _ in range(rounds_per_check):
+                scores = block_round(scores, links.df, damping, b, links.bucketed)
+            check = materialize(scores)
+            if check.agg(F.max("moved")).first()[0] <= relative_error * b:
+                return unpack_scores(check, places), done
+            checks = [check, *checks[: REMEMBERED_CHECKS - 1]]
+            scores = extrapolate(checks)
     finally:
         links.close()
     raise RuntimeError(f"no fixed point within {max_rounds} rounds")
 
 
-def extrapolate(blocks: list[DataFrame]) -> DataFrame:
-    """The mix of the blocks' scores that a further round should move least.
-
-    ``blocks`` hold ``node_id``, ``score`` and ``previous`` (the score one round
-    earlier), newest first. A round is an affine map, so mixing scores with weights that add up
-    to 1 mixes their moves alike. The weights minimise the squared moves; the driver
-    only sees the sums of that small system. A mix whose moves add up to more than
-    the newest block's is not used, so the total move shrinks with every block.
-    """
-    newest, *older = blocks
-    if not older:
-        return newest.select("node_id", "score")
-    mixed = newest.select("node_id", "score", (F.col("score") - F.col("previous")).alias("move"))
-    for i, block in enumerate(older):
-        past = block.select(
-            "node_id", F.col("score").alias("_s"), (F.col("score") - F.col("previous")).alias("_m")
-        )
-        mixed = mixed.join(past, "node_id").select(
-            *mixed.columns,
-            (F.col("score") - F.col("_s")).alias(f"score_{i}"),
-            (F.col("move") - F.col("_m")).alias(f"move_{i}"),
-        )
-    mixed = materialize(mixed)
-    moves = [F.col(f"move_{i}") for i in range(len(older))]
-    sums = mixed.agg(*[F.sum(x * y) for x in moves for y in [*moves, F.col("move")]]).first()
-    system = np.array(sums, dtype=float).reshape(len(older), -1)
-    weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=None)[0].tolist()
-
-    def mix(column: str) -> Column:
-        return F.col(column) - sum(F.col(f"{column}_{i}") * w for i, w in enumerate(weights))
-
-    before, after = mixed.agg(F.sum(F.abs("move")), F.sum(F.abs(mix("move")))).first()
-    return mixed.select("node_id", mix("score").alias("score") if after < before else "score")
-
-
 def declared_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Edges whose source and target are both declared vertices, repeats kept."""
     declared = vertices.select(F.col("node_id").alias("dst"))
