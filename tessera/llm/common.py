@@ -16,6 +16,8 @@ from tessera.shipping import ship_to_workers
 from tessera.sources.storage import fresh_dir
 
 ROWS_PER_BLOCK = 100_000
+#: Texts of a batch that a Python worker unpacks at a time.
+TEXTS_AT_ONCE = 256
 #: Folders that ``stored`` has written in each open ``working_tables`` block.
 _WORKING: list[list[str]] = []
 # What this Python worker keeps between tasks, and the work that it keeps it for.
@@ -78,6 +80,7 @@ def begin_work(name: str) -> None:
         for kept in _KEPT:
             kept.cache_clear()
         gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 def text_udf(
@@ -88,7 +91,7 @@ def text_udf(
 ) -> Callable[[Column | str], Column]:
     """An Arrow-batched function from a text column to one struct per row.
 
-    ``prepare`` runs once per task and returns the function applied to each batch.
+    ``prepare`` runs once per task and returns the function applied to the texts, a few at a time.
     """
     ship_to_workers(spark)
     kind = pa.struct(fields)
@@ -98,7 +101,10 @@ def text_udf(
         begin_work(name)
         each = prepare()
         for batch in batches:
-            yield pa.array(each(batch.to_pylist()), type=kind)
+            found = []
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                found += each(batch.slice(start, TEXTS_AT_ONCE).to_pylist())
+            yield pa.array(found, type=kind)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, ddl)

@@ -199,36 +199,41 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, result: str = "la
 
     def prepare() -> object:
         model = shared.value
-        # A known word's row, an unseen word's n-gram rows, or None for a token without letters.
-        rows_of: dict[str, int | list[int] | None] = {}
+        # A known word's row, an unseen word's packed scores, or None for a token without letters.
+        known: dict[str, int | bytes | None] = {}
 
-        def look_up(token: str) -> int | list[int] | None:
+        def look_up(token: str) -> int | bytes | None:
             word = clean_word(token)
             found = None
             if word:
                 row = model.words.rows([word])
-                found = row[0] if row else model.known_grams(word)
-            if len(rows_of) < MEMORY_WORDS:
-                rows_of[token] = found
+                found = row[0] if row else unseen_scores(word)
+            if len(known) < MEMORY_WORDS:
+                known[token] = found
             return found
 
+        def unseen_scores(word: str) -> bytes:
+            """Mean scores of the word's n-grams, as packed doubles."""
+            grams = model.known_grams(word)
+            return (model.gram_scores[np.array(grams, dtype=int)].sum(axis=0, dtype=float) / max(len(grams), 1)).tobytes()
+
         def judge(text: str | None) -> dict:
-            rows, times, grams, shares, letters = [], [], [], [], 0
+            rows, times, unseen, unseen_times, letters = [], [], [], [], 0
             for token, n in Counter((text or "").lower().split()).items():
-                found = rows_of[token] if token in rows_of else look_up(token)
+                found = known[token] if token in known else look_up(token)
                 if found is None:
                     continue
                 letters += n
                 if isinstance(found, int):
                     rows.append(found)
                     times.append(n)
-                elif found:  # an unseen word counts once, shared out among its n-grams
-                    grams += found
-                    shares += [n / len(found)] * len(found)
+                else:
+                    unseen.append(found)
+                    unseen_times.append(n)
             if not letters or not model.languages:
                 return {"lang": UNKNOWN, "score": 0.0}
             total = np.array(times) @ model.word_scores[np.array(rows, dtype=int)]
-            total += np.array(shares) @ model.gram_scores[np.array(grams, dtype=int)]
+            total += np.array(unseen_times) @ np.frombuffer(b"".join(unseen)).reshape(-1, len(model.languages))
             # Mean evidence per word, over at most 20 words, so long texts don't all score 1.
             evidence = total / letters * min(letters, 20)
             chances = np.exp(evidence - evidence.max())
