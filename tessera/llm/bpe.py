@@ -13,19 +13,23 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tessera.llm.common import per_worker, text_udf, tokenizer_file
 
-CACHED_WORDS = 400_000
-LONGEST_CACHED = 64
+#: Different words encoded in one call, and characters of the texts that are split into words together.
+WORDS_AT_ONCE = 16_384
+CHARACTERS_AT_ONCE = 32 << 20
+#: So few words are encoded one by one if they can't be encoded together.
+FEW_WORDS = 16
 #: Bytes of chunks that a task remembers.
 CACHED_BYTES = 100 << 20
 HASHED_BYTES = 32
@@ -33,9 +37,12 @@ HASHED_BYTES = 32
 CHUNK_BYTES = 1024
 #: The split pattern of byte-level tokenizers, as published with their vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for text without two white spaces in a row. Without a look ahead, matching is much faster.
+SIMPLE_SPLIT = SPLIT.replace(r"\s+(?!\S)|", "")
 LAST_LATIN = "\u024f"
-_ODD_SPACE = re.compile(r" (?=\s|$)")
+_NOT_LATIN = re.compile(f"[^\0-{LAST_LATIN}]")
 _SAFE_START = re.compile(r" (?=\S)")
+_WIDE_SPACE = re.compile(r"\s\s")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -73,6 +80,9 @@ class Encoder:
         self.fast = tiktoken.Encoding(
             "latin", pat_str=SPLIT, mergeable_ranks=self.pieces, special_tokens={}
         )
+        self.simple = tiktoken.Encoding(
+            "simple-latin", pat_str=SIMPLE_SPLIT, mergeable_ranks=self.pieces, special_tokens={}
+        )
 
     def ids(self, text: str) -> list[int]:
         if not text:
@@ -84,7 +94,8 @@ class Encoder:
     def id_array(self, text: str) -> np.ndarray:
         """The ids of text without special tokens, as 32-bit numbers."""
         if text.isascii() or max(text) <= LAST_LATIN:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            fast = self.fast if _WIDE_SPACE.search(text) else self.simple
+            return fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
@@ -95,16 +106,14 @@ def encoder_of(definition: str) -> Encoder:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit ids, word by word.
+    """Encodes texts to little-endian 32-bit ids, each different word of many texts once.
 
-    Text from one safe start to the next encodes alike wherever it stands. Frequent words come
-    early, so the first ones met are remembered and a full store stays as it is. A text's new
-    words are encoded in one call.
+    A space that a visible character follows always starts a new token, so a word encodes
+    alike wherever it stands.
     """
 
     def __init__(self, definition: str) -> None:
         self.encoder = encoder_of(definition)
-        self.known: dict[str, bytes] = {}
         pieces = self.encoder.pieces
         self.starts_word = np.zeros(max(pieces.values()) + 1, dtype=bool)
         self.starts_word[[i for piece, i in pieces.items() if piece.startswith(b" ")]] = True
@@ -112,36 +121,57 @@ class WordEncoder:
     def code(self, text: str) -> bytes:
         return array("I", self.encoder.ids(text)).tobytes()
 
-    def code_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it.
+    def code_words(self, words: pa.Array) -> pa.Array:
+        """Ids of each word with a space before it, as binary values. The words hold no spaces themselves.
 
-        A token that begins with a space begins a word, unless a word holds further spaces or
-        a special token; such words are encoded one by one.
+        A token that begins with a space begins a word, unless a word may hold a special
+        token. Where such words or other than Latin letters occur, ever fewer words are encoded together.
         """
-        text = " " + " ".join(words)
-        if "<|" not in text:
+        text = " " + pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_py()
+        if "<|" not in text and (len(words) == 1 or text.isascii() or not _NOT_LATIN.search(text)):
             ids = self.encoder.id_array(text)
             starts = np.flatnonzero(self.starts_word[ids])
             if len(starts) == len(words):
-                data, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-                return [data[a:b] for a, b in zip(edges, edges[1:], strict=False)]
-        return [self.code(" " + word) for word in words]
-
-    def encode(self, text: str) -> bytes:
-        first, *words = _SAFE_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-        coded = list(map(self.known.get, words))
-        if None in coded:
-            new = [i for i, ids in enumerate(coded) if ids is None]
-            for i, ids in zip(new, self.code_words([words[i] for i in new]), strict=True):
-                coded[i] = ids
-                if len(self.known) < CACHED_WORDS and len(words[i]) <= LONGEST_CACHED:
-                    self.known[words[i]] = ids
-        return self.code(first) + b"".join(coded)
+                edges = np.append(4 * starts, 4 * len(ids)).astype(np.int32)
+                return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+        if len(words) > FEW_WORDS:
+            half = len(words) // 2
+            return pa.concat_arrays([self.code_words(words[:half]), self.code_words(words[half:])])
+        return pa.array([self.code(" " + word) for word in words.to_pylist()], pa.binary())
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of every text; a null is empty."""
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= CHARACTERS_AT_ONCE or end == len(texts):
+                yield from self._encode_some([t or "" for t in texts[start:end]])
+                start, size = end, 0
+
+    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        firsts = split.offsets.to_numpy()
+        words = split.values.dictionary_encode()
+        different, places = words.dictionary, words.indices.to_numpy()
+        # A space before other white space is part of a longer run. Such a text is encoded as a whole.
+        odd = pc.or_(pc.equal(different, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(different, 0, 1)))
+        found = np.flatnonzero(odd.to_numpy(zero_copy_only=False)[places])
+        whole = set((np.searchsorted(firsts, found, side="right") - 1).tolist())
+        different = pc.if_else(odd, "-", different)
+        coded = pa.concat_arrays([
+            self.code_words(different[i : i + WORDS_AT_ONCE]) for i in range(0, len(different), WORDS_AT_ONCE)
+        ]).take(words.indices)
+        _, offsets, data = coded.buffers()
+        at, data = np.frombuffer(offsets, dtype=np.int32), memoryview(data)
+        # No space stands before a text's first word.
+        begins, ends = at[firsts[:-1] + 1].tolist(), at[firsts[1:]].tolist()
+        for i, (text, begin, end) in enumerate(zip(texts, begins, ends, strict=True)):
+            yield self.code(text) if i in whole else self.code(text.partition(" ")[0]) + data[begin:end]
 
 
 @per_worker
 def word_encoder_of(definition: str) -> WordEncoder:
-    """One word encoder per Python worker, so that later tasks find its words."""
+    """One word encoder per Python worker."""
     return WordEncoder(definition)
 
 

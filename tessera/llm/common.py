@@ -88,10 +88,11 @@ def text_udf(
     prepare: Callable[[], Callable[[list[str | None]], list[dict]]],
     fields: list[tuple[str, pa.DataType]],
     ddl: str,
+    at_once: int = TEXTS_AT_ONCE,
 ) -> Callable[[Column | str], Column]:
     """An Arrow-batched function from a text column to one struct per row.
 
-    ``prepare`` runs once per task and returns the function applied to the texts, a few at a time.
+    ``prepare`` runs once per task and returns the function applied to the texts, ``at_once`` at a time.
     """
     ship_to_workers(spark)
     kind = pa.struct(fields)
@@ -102,8 +103,8 @@ def text_udf(
         each = prepare()
         for batch in batches:
             found = []
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                found += each(batch.slice(start, TEXTS_AT_ONCE).to_pylist())
+            for start in range(0, len(batch), at_once):
+                found += each(batch.slice(start, at_once).to_pylist())
             yield pa.array(found, type=kind)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -22,6 +22,8 @@ from tessera.llm.common import number_within, stored, text_udf
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+#: The more texts are encoded together, the more of their words are the same.
+TEXTS_AT_ONCE = 10_000
 
 
 @dataclass
@@ -104,8 +106,8 @@ def tokenized_pieces(
     def prepare() -> object:
         encoder = word_encoder_of(definition.value)
 
-        def cut(text: str | None) -> dict:
-            ids = encoder.encode(text or "") + end
+        def cut(ids: bytes) -> dict:
+            ids += end
             first = (len(ids) // 4 - 1) % capacity + 1
             edges = [0, *range(4 * first, len(ids) + 1, 4 * capacity)]
             return {"pieces": [
@@ -113,11 +115,11 @@ def tokenized_pieces(
                 for a, b in zip(edges, edges[1:], strict=False)
             ]}
 
-        return lambda texts: [cut(t) for t in texts]
+        return lambda texts: [cut(ids) for ids in encoder.encode(texts)]
 
     piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
     udf = text_udf(docs.sparkSession, prepare, [("pieces", pa.list_(piece))],
-                   "pieces array<struct<start: long, length: long, ids_crc32: long>>")
+                   "pieces array<struct<start: long, length: long, ids_crc32: long>>", at_once=TEXTS_AT_ONCE)
     return (
         docs.select(F.struct(*[F.col(c) for c in keep]).alias("row"), udf(text)["pieces"].alias("pieces"))
         .select("row", F.posexplode("pieces").alias("piece", "cut"))

@@ -51,8 +51,22 @@ def test_round_trip_of_a_table(spark):
     assert bpe.encode_and_decode(documents(spark, []), "text").count() == 0
 
 
-def test_word_encoder_equals_the_library(tokenizer):
+def test_word_encoder_equals_the_library(tokenizer, monkeypatch):
     words = bpe.WordEncoder(bpe.read_tokenizer())
-    for text in [t or "" for t in ODD_TEXTS] + list(random_texts(400)):
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert words.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), repr(text)[:200]
+    texts = ODD_TEXTS + list(random_texts(400))
+    for size in (1, 5000, bpe.CHARACTERS_AT_ONCE):
+        monkeypatch.setattr(bpe, "CHARACTERS_AT_ONCE", size)
+        coded = list(words.encode(texts))
+        assert len(coded) == len(texts)
+        for text, got in zip(texts, coded, strict=True):
+            ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert got == b"".join(i.to_bytes(4, "little") for i in ids), repr(text)[:200]
+
+
+def test_texts_together_encode_each_different_word_once(monkeypatch):
+    words = bpe.WordEncoder(bpe.read_tokenizer())
+    encoded = []
+    id_array = bpe.Encoder.id_array
+    monkeypatch.setattr(bpe.Encoder, "id_array", lambda self, text: encoded.append(text) or id_array(self, text))
+    list(words.encode([f"w{i} " + "some words again and again " * 50 + "end" for i in range(100)]))
+    assert sorted(" ".join(encoded).split()) == sorted([*(f"w{i}" for i in range(100)), "some", "words", "again", "and", "end"])
