@@ -16,6 +16,9 @@ from tessera.shipping import ship_to_workers
 from tessera.sources.storage import fresh_dir
 
 ROWS_PER_BLOCK = 100_000
+#: Bits of one row of a key filter, and most rows: 16 MB in all, however many keys there are.
+FILTER_BITS = 32_768
+MOST_FILTER_ROWS = 4096
 #: Texts of a batch that a Python worker unpacks at a time.
 TEXTS_AT_ONCE = 256
 #: Folders that ``stored`` has written in each open ``working_tables`` block.
@@ -111,6 +114,24 @@ def text_udf(
     return F.arrow_udf(run, ddl)
 
 
+def mark_possible(rows: DataFrame, keys: DataFrame, key: str, total: int) -> DataFrame:
+    """Add ``possible`` to ``rows``: false only where ``key`` is not among the ``total`` rows of ``keys``.
+
+    Every task gets a bitmap of the hashed keys. Rows that can't find a partner are then told
+    before a join would send them through a shuffle. A few others are marked, too, so the join must follow.
+    """
+    size = min(MOST_FILTER_ROWS, 16 * total // FILTER_BITS + 1)
+    place = F.pmod(F.xxhash64(key), F.lit(size * FILTER_BITS)) + 1  # buckets begin at 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = keys.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (
+        rows.withColumn("_bucket", bucket).join(F.broadcast(bitmaps), "_bucket", "left")
+        .withColumn("possible", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
+        .drop("_bucket", "_bits")
+    )
+
+
 def number_within(rows: DataFrame, group: str, key: str, number: str, total: int) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in an order that ``key`` fixes.
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import number_within, stored, text_udf
+from tessera.llm.common import mark_possible, number_within, stored, text_udf
 from tessera.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -291,7 +291,8 @@ def find_near_duplicates(
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     blocks = numbered.join(sizes, "root").select("digest", "node", "root", "block", "blocks")
     whole = (
-        docs.select(digest.alias("digest"), F.col(text).alias("text"))
+        mark_possible(docs.select(digest.alias("digest"), F.col(text).alias("text")), groups, "digest", total)
+        .where("possible").drop("possible")
         .join(blocks.hint("shuffle_hash"), "digest")
         .groupBy("node", "root", "block", "blocks").agg(F.any_value("text").alias("text"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -315,12 +316,16 @@ def find_near_duplicates(
         ),
         "near-duplicate-classes",
     )
-    found = rows.where(worded).join(judged, "digest").select(
+    # Most texts are the only one of their kind; their rows needn't meet any other.
+    related = texts.where("copies > 1").select("digest").union(groups.select("digest"))
+    rows = mark_possible(rows, related, "digest", related.count())
+    related = worded & F.col("possible")
+    found = rows.where(related).join(judged, "digest").select(
         "row", F.col("class_first.key").alias("class_id"), "n_links",
         (F.col("copies") - 1).alias("n_copies"),
         (F.col("class_first.row_id") == F.col("row_id")).alias("first"),
     )
-    alone = rows.where(~worded).select(
+    alone = rows.where(~related).select(
         "row", F.col("key").alias("class_id"), F.lit(0).cast("long").alias("n_links"),
         F.lit(0).cast("long").alias("n_copies"), F.lit(True).alias("first"),
     )
