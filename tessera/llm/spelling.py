@@ -1,9 +1,9 @@
 """Spelling variants: words one edit apart, grouped under the most frequent form.
 
-Near words are found by walking a trie of all words, kept as a distributed edge table. A
-state (word, position, node, edits) says how far a word has been read and where in the
-trie that led. Each level of the trie is one join of the states with the edges below
-their nodes; a state that ends on a word after exactly one edit is a pair of near words.
+Near words are found in a trie of all words, kept as a distributed edge table. Each word
+meets the edges below every node that it passes and makes its one edit there. The letters
+it has left then lead to a single place; if a word ends there, the two are near. No level
+waits for another, so one join covers them all.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored
+from tessera.llm.common import mark_possible, stored
 from tessera.shipping import ship_to_workers
-from tessera.sources.storage import fresh_dir
 
 #: Levels of the trie that hold one letter each. Each level below is as long as all above it
-#: together, so that a word of thousands of letters needs few joins.
+#: together, so that a word of thousands of letters passes few nodes.
 LETTER_LEVELS = 32
 #: Levels whose edges every task gets. All words meet at the root, so these can't be dealt by node.
 #: With the 90 letters of the words counted here, two levels hold at most 8,190 edges.
@@ -79,55 +78,47 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has one row per word. The walk replaces a letter by a greater one or drops one, which
     reaches every pair from one side; the result holds both directions.
     """
-    spark = words.sparkSession
-    words = stored(words.select("word"), "spelling-words")
-    cuts = _cuts(words.agg(F.max(F.length("word"))).first()[0] or 0)
+    tasks = words.sparkSession.sparkContext.defaultParallelism
+    words = stored(words.select("word").repartition(tasks), "spelling-words")
+    total, longest = words.agg(F.count("*"), F.max(F.length("word"))).first()
+    cuts = _cuts(longest or 0)
     levels = list(zip(cuts, cuts[1:], strict=False))
-
-    def part(start: int, end: int) -> Column:
-        return F.struct(F.lit(start).alias("depth"), F.substring("word", 1, start).alias("node"),
-                        F.substring("word", start + 1, end - start).alias("label"))
-
-    folder = fresh_dir(spark, "spelling-trie")
-    edges = words.select(F.explode(F.array(*[part(*level) for level in levels]) if levels else F.array(
-        F.struct(F.lit(0).alias("depth"), F.lit("").alias("node"), F.lit("").alias("label")))).alias("edge"))
-    edges.select("edge.*").where("label != ''").distinct().write.partitionBy("depth").parquet(folder)
-    trie = spark.read.schema("node string, label string, depth int").parquet(folder)
-
-    reached, states = [], None
-    for start, end in levels:
-        below = trie.where(F.col("depth") == start).select("node", "label")
-        if start < SHARED_LEVELS:
-            below = F.broadcast(below)
-        label = F.col("label")
-        unread = words.where(F.length("word") > start).withColumn("node", F.substring("word", 1, start))
-        piece = F.substring("word", start + 1, end - start)
-        longer = F.substring(F.col("word"), F.lit(start + 1), F.length(label) + 1)
-        replaced = (F.length(piece) == F.length(label)) & (label > piece) & _one_edit(piece, label)
-        dropped = (F.length(longer) > F.length(label)) & _one_edit(longer, label)
-        # Words read without an edit so far make their edit below this node ...
-        edited = unread.join(below, "node").select(
-            "word", F.concat("node", "label").alias("node"),
-            F.explode(F.filter(F.array(
-                F.when(replaced, start + F.length(label)), F.when(dropped, start + F.length(label) + 1),
-            ), lambda at: at.isNotNull())).alias("position"),
-        )
-        # ... and words with their edit behind them must go on letter by letter.
-        if states is not None:
-            rest = F.substring(F.col("word"), F.col("position") + 1, F.lit(end - start))
-            going = states.where(F.col("position") < F.length("word")).withColumn("label", rest)
-            edited = edited.unionByName(going.join(below, ["node", "label"]).select(
-                "word", F.concat("node", "label").alias("node"), (F.col("position") + F.length("label")).alias("position")
-            ))
-        states = stored(edited, "spelling-states")
-        reached.append(states.where(F.col("position") == F.length("word")).select("word", "node"))
-    if not reached:
+    if not levels:
         return words.select("word", F.col("word").alias("near"))
-    ends = reached[0]
-    for more in reached[1:]:
-        ends = ends.unionByName(more)
-    pairs = ends.distinct().join(words.withColumnRenamed("word", "node"), "node")
-    return pairs.select("word", F.col("node").alias("near")).union(pairs.select("node", "word"))
+
+    def nodes(levels: list[tuple[int, int]]) -> DataFrame:
+        """The nodes that each word passes, with its letters from there to the next level."""
+        passed = F.array(*[
+            F.struct(F.lit(start).alias("depth"), F.substring("word", 1, start).alias("node"),
+                     F.substring("word", start + 1, end - start).alias("piece"))
+            for start, end in levels
+        ])
+        return words.select("word", F.explode(passed).alias("at")).select("word", "at.*").where("piece != ''")
+
+    trie = stored(nodes(levels).select("depth", "node", F.col("piece").alias("label")).distinct(), "spelling-trie")
+    shared = F.col("depth") < SHARED_LEVELS
+    below = nodes(levels[:SHARED_LEVELS]).join(F.broadcast(trie.where(shared)), ["depth", "node"])
+    if levels[SHARED_LEVELS:]:
+        below = below.unionByName(nodes(levels[SHARED_LEVELS:]).join(trie.where(~shared), ["depth", "node"]))
+
+    label, piece = F.col("label"), F.col("piece")
+    longer = F.substring(F.col("word"), F.col("depth") + 1, F.length(label) + 1)
+    replaced = (F.length(piece) == F.length(label)) & (label > piece) & _one_edit(piece, label)
+    dropped = (F.length(longer) > F.length(label)) & _one_edit(longer, label)
+    read = F.col("depth") + F.length(label)
+    # After its edit a word has one way to go on: by the letters it has left.
+    edited = below.select("word", "node", "label", F.explode(F.filter(
+        F.array(F.when(replaced, read), F.when(dropped, read + 1)), lambda at: at.isNotNull()
+    )).alias("position")).select(
+        "word", F.concat("node", "label", F.substring(F.col("word"), F.col("position") + 1, F.length("word"))).alias("near")
+    )
+    known = words.select(F.col("word").alias("near"))
+    pairs = (
+        mark_possible(edited, known, "near", total).where("possible").select("word", "near").distinct()
+        .join(known, "near").select("word", "near")
+    )
+    pairs = stored(pairs, "spelling-pairs")
+    return pairs.union(pairs.select("near", "word"))
 
 
 def group_variants(counts: DataFrame, ratio: int = 5) -> DataFrame:
