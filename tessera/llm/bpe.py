@@ -27,7 +27,7 @@ from tessera.llm.common import per_worker, text_udf, tokenizer_file
 
 #: Different words encoded in one call, and characters of the texts that are split into words together.
 WORDS_AT_ONCE = 16_384
-CHARACTERS_AT_ONCE = 32 << 20
+CHARACTERS_AT_ONCE = 8 << 20
 #: So few words are encoded one by one if they can't be encoded together.
 FEW_WORDS = 16
 #: Bytes of chunks that a task remembers.

@@ -23,7 +23,7 @@ from tessera.llm.common import number_within, stored, text_udf
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 #: The more texts are encoded together, the more of their words are the same.
-TEXTS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 2_500
 
 
 @dataclass
