@@ -86,6 +86,11 @@ def begin_work(name: str) -> None:
         pa.default_memory_pool().release_unused()
 
 
+def few_at_once(batch: pa.Array | pa.RecordBatch, rows: int = TEXTS_AT_ONCE) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Parts of a batch, so that a worker never holds all its texts as Python objects."""
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def text_udf(
     spark: SparkSession,
     prepare: Callable[[], Callable[[list[str | None]], list[dict]]],
@@ -96,6 +101,7 @@ def text_udf(
     """An Arrow-batched function from a text column to one struct per row.
 
     ``prepare`` runs once per task and returns the function applied to the texts, ``at_once`` at a time.
+    Each text is handled once, even if a later filter or explode uses the result.
     """
     ship_to_workers(spark)
     kind = pa.struct(fields)
@@ -105,13 +111,12 @@ def text_udf(
         begin_work(name)
         each = prepare()
         for batch in batches:
-            found = []
-            for start in range(0, len(batch), at_once):
-                found += each(batch.slice(start, at_once).to_pylist())
-            yield pa.array(found, type=kind)
+            for part in few_at_once(batch, at_once):
+                yield pa.array(each(part.to_pylist()), type=kind)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, ddl)
+    # Spark copies a deterministic call into the filters that it derives, with a Python worker for each copy.
+    return F.arrow_udf(run, ddl).asNondeterministic()
 
 
 def mark_possible(rows: DataFrame, keys: DataFrame, key: str, total: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 
 from tessera.llm import bpe
-from tessera.llm.packing import fill_one, pack, plan_places
+from tessera.llm.packing import fill_one, pack, plan_places, tokenized_pieces
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -75,3 +75,10 @@ def test_pieces_fill_sequences_and_hold_the_documents_ids(spark):
 
 def test_empty_table(spark):
     assert pack(documents(spark, []), "text", keep=["doc_id"]).count() == 0
+
+
+def test_each_text_is_encoded_once(spark):
+    docs = spark.createDataFrame([("a short text",)], "text string")
+    pieces = tokenized_pieces(docs, "text", ["text"], None, 8)
+    assert pieces._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.row.text for r in pieces.collect()] == ["a short text"]
