@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import mark_possible, stored
+from tessera.llm.common import few_at_once, mark_possible, stored
 from tessera.shipping import ship_to_workers
 
 #: Levels of the trie that hold one letter each. Each level below is as long as all above it
@@ -49,11 +49,12 @@ def count_words(docs: DataFrame, text: str, shortest: int = 6, least: int = 5) -
         counts: Counter[bytes] = Counter()
         long_enough = re.compile(rb"[a-z\xc0-\xff]{%d,}" % shortest) if shortest > 1 else _RUN
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                counts.update(long_enough.findall(value.encode("latin-1", "replace").lower()))
-                if len(counts) > MEMORY_WORDS:
-                    yield batch_of(counts)
-                    counts.clear()
+            for part in few_at_once(batch.column(0)):
+                for value in part.to_pylist():
+                    counts.update(long_enough.findall(value.encode("latin-1", "replace").lower()))
+                    if len(counts) > MEMORY_WORDS:
+                        yield batch_of(counts)
+                        counts.clear()
         yield batch_of(counts)
 
     found = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(run, "word string, n long")
