@@ -18,14 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import begin_work, stored, text_udf
+from tessera.llm.common import begin_work, few_at_once, stored, text_udf
 from tessera.shipping import ship_to_workers
 
 #: Most words and most n-grams a model holds for each language, however rare the language is.
 MAX_WORDS = 100_000
 MAX_GRAMS = 50_000
 LONGEST_GRAM = 4
-#: Words in a worker's memory before counts are handed on, and most tokens it remembers.
+#: Words in a worker's memory before counts are handed on, and tokens it remembers before it starts anew.
 MEMORY_WORDS = 300_000
 UNKNOWN = "und"
 HASH_SEED = 42
@@ -56,16 +56,21 @@ class Keys:
     def __init__(self, hashes: np.ndarray) -> None:
         self.hashes = hashes  # ascending
 
-    def rows(self, keys: list[str]) -> list[int]:
-        """Numbers of those ``keys`` that are known."""
+    def find(self, keys: list[str]) -> np.ndarray:
+        """The number of each of ``keys``, or -1 if it isn't known."""
         if not len(self.hashes) or not keys:
-            return []
+            return np.full(len(keys), -1)
         # Spark's xxhash64 of a text is this hash of its UTF-8 bytes, read as a signed number.
         wanted = np.array(
             [xxhash.xxh64_intdigest(k.encode("utf-8", "replace"), HASH_SEED) for k in keys], dtype=np.uint64
         ).view(np.int64)
         at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return at[self.hashes[at] == wanted].tolist()
+        return np.where(self.hashes[at] == wanted, at, -1)
+
+    def rows(self, keys: list[str]) -> list[int]:
+        """Numbers of those ``keys`` that are known."""
+        found = self.find(keys)
+        return found[found >= 0].tolist()
 
 
 @dataclass
@@ -78,12 +83,31 @@ class LanguageModel:
     grams: Keys
     gram_scores: np.ndarray
 
-    def known_grams(self, word: str) -> list[int]:
-        """Score rows of the word's known n-grams of the greatest length that has any."""
+    def longest_grams(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The known n-grams of each word, of the greatest length that has any: places in ``words`` and score rows."""
+        left = np.arange(len(words))
+        places, rows = [left[:0]], [left[:0]]
         for n in range(LONGEST_GRAM, 0, -1):
-            if rows := self.grams.rows(grams_of(word, n)):
-                return rows
-        return []
+            grams = [grams_of(words[i], n) for i in left]
+            place = np.repeat(left, [len(some) for some in grams])
+            row = self.grams.find([gram for some in grams for gram in some])
+            places.append(place[row >= 0])
+            rows.append(row[row >= 0])
+            left = np.setdiff1d(left, places[-1])
+        return np.concatenate(places), np.concatenate(rows)
+
+    def known_grams(self, word: str) -> list[int]:
+        """Score rows of one word's known n-grams of the greatest length that has any."""
+        return self.longest_grams([word])[1].tolist()
+
+    def unseen_scores(self, words: list[str]) -> np.ndarray:
+        """Mean scores of each word's n-grams, one row per word; 0 without any."""
+        places, rows = self.longest_grams(words)
+        times = np.maximum(np.bincount(places, minlength=len(words)), 1)
+        scores = np.empty((len(words), len(self.languages)))
+        for i in range(len(self.languages)):
+            scores[:, i] = np.bincount(places, self.gram_scores[rows, i], len(words)) / times
+        return scores
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
@@ -108,10 +132,11 @@ def count_words(labelled: DataFrame) -> DataFrame:
         begin_work("count_words")
         tokens: dict[str, Counter] = {}
         for batch in batches:
-            for text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens.setdefault(lang, Counter()).update(text.lower().split())
-                if sum(map(len, tokens.values())) > MEMORY_WORDS:
-                    yield from emptied(tokens)
+            for part in few_at_once(batch):
+                for text, lang in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    tokens.setdefault(lang, Counter()).update(text.lower().split())
+                    if sum(map(len, tokens.values())) > MEMORY_WORDS:
+                        yield from emptied(tokens)
         yield from emptied(tokens)
 
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
@@ -202,25 +227,19 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, result: str = "la
         # A known word's row, an unseen word's packed scores, or None for a token without letters.
         known: dict[str, int | bytes | None] = {}
 
-        def look_up(token: str) -> int | bytes | None:
-            word = clean_word(token)
-            found = None
-            if word:
-                row = model.words.rows([word])
-                found = row[0] if row else unseen_scores(word)
-            if len(known) < MEMORY_WORDS:
-                known[token] = found
-            return found
-
-        def unseen_scores(word: str) -> bytes:
-            """Mean scores of the word's n-grams, as packed doubles."""
-            grams = model.known_grams(word)
-            return (model.gram_scores[np.array(grams, dtype=int)].sum(axis=0, dtype=float) / max(len(grams), 1)).tobytes()
-
-        def judge(text: str | None) -> dict:
+        def look_up(tokens: list[str]) -> None:
+            """Remember what is known of new tokens. One search for all costs far less than one for each."""
+            words = [clean_word(token) for token in tokens]
+            rows = model.words.find(words).tolist()
+            known.update((token, row if word else None) for token, word, row in zip(tokens, words, rows, strict=True))
+            unseen = [i for i, row in enumerate(rows) if row < 0 and words[i]]
+            for i, scores in zip(unseen, model.unseen_scores([words[i] for i in unseen]), strict=True):
+                known[tokens[i]] = scores.tobytes()
+
+        def judge(tokens: Counter[str]) -> dict:
             rows, times, unseen, unseen_times, letters = [], [], [], [], 0
-            for token, n in Counter((text or "").lower().split()).items():
-                found = known[token] if token in known else look_up(token)
+            for token, n in tokens.items():
+                found = known[token]
                 if found is None:
                     continue
                 letters += n
@@ -240,9 +259,15 @@ def identify(docs: DataFrame, text: str, model: LanguageModel, result: str = "la
             best = int(evidence.argmax())
             return {"lang": model.languages[best], "score": float(chances[best] / chances.sum())}
 
-        return lambda texts: [judge(t) for t in texts]
+        def judge_all(texts: list[str | None]) -> list[dict]:
+            if len(known) > MEMORY_WORDS:
+                known.clear()
+            tokens = [Counter((text or "").lower().split()) for text in texts]
+            look_up(list(set().union(*tokens).difference(known)))
+            return [judge(of) for of in tokens]
+
+        return judge_all
 
     udf = text_udf(docs.sparkSession, prepare, [("lang", pa.string()), ("score", pa.float64())],
                    "lang string, score double")
-    # Otherwise Spark copies the call into a later filter, and judges every text twice.
-    return docs.withColumn(result, udf.asNondeterministic()(text))
+    return docs.withColumn(result, udf(text))

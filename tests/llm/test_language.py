@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tessera.llm import jobs, language
 from tests.llm.rows import ODD_TEXTS, SYLLABLES, documents, prose
 
@@ -72,3 +74,14 @@ def test_a_filter_on_the_result_judges_texts_once(spark):
     judged = language.identify(docs, "text", language.train(docs)).where("language.lang = 'en'").select("text", "language.lang")
     assert [r.text for r in judged.collect()] == ["the house"]
     assert judged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_unseen_words_are_looked_up_together(spark, monkeypatch):
+    model = language.train(corpus(spark).select("text", "lang"))
+    words = ["schungx", "qqthe", "é", "漢", "eauz"] * 20
+    alone = [model.gram_scores[model.known_grams(w)].sum(axis=0, dtype=float) / max(len(model.known_grams(w)), 1) for w in words]
+    searches = []
+    find = language.Keys.find
+    monkeypatch.setattr(language.Keys, "find", lambda keys, wanted: searches.append(len(wanted)) or find(keys, wanted))
+    assert np.allclose(model.unseen_scores(words), alone)
+    assert len(searches) <= language.LONGEST_GRAM
