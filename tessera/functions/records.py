event_log_load: parse each log line once

Symptom: Loading 0.01 GB of files with 84,476 good log lines took 3482 task seconds per input GB: 3372 of JVM CPU, 11 of Python CPU and 87 of GC.
Evidence: The filters for good and bad lines were pushed below the parsed fields, so the plan parsed a line's JSON again for every field that they test, once for each of the two tables.
Fix: Parsed lines are stored in a checkpoint that both tables read, with the raw bytes of only the lines that aren't good. Strict record reading no longer asks for the schema of a whole object or turns numbers into text; tier_engagement and alert_sessions use it too and return the same rows.
Effect: at 1 GB of input CPU 747 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3661 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.48 GB, longest task 188 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 730 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,21 +15,21 @@ def json_object(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     whole = F.try_variant_get(pair, "$[1]", "string") == _END
-    first = F.try_variant_get(pair, "$[0]", "variant")
-    return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
+    # Of values that parse, only objects begin with a brace. The schema of a variant costs more to ask for.
+    opens = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.when(whole & opens, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def _of_type(record: Column | str, key: str, kind: str) -> Column:
-    value = F.try_variant_get(record, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(record, f"$.{key}", "string"))
+def _is_type(record: Column | str, key: str, kind: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(record, f"$.{key}", "variant")) == kind
 
 
 def whole_number(record: Column | str, key: str, digits: int) -> Column:
-    """The member ``key`` if it is a whole number of 1 to ``digits`` digits, else null."""
-    text = _of_type(record, key, "BIGINT")
-    return F.when(text.rlike(f"^[0-9]{{1,{digits}}}$"), text.cast("long"))
+    """The member ``key`` if it is a whole number of 1 to ``digits`` digits (at most 18), else null."""
+    number = F.try_variant_get(record, f"$.{key}", "long")
+    return F.when(_is_type(record, key, "BIGINT") & number.between(0, 10**digits - 1), number)
 
 
 def text_member(record: Column | str, key: str) -> Column:
     """The member ``key`` if it is text, else null."""
-    return _of_type(record, key, "STRING")
+    return F.when(_is_type(record, key, "STRING"), F.try_variant_get(record, f"$.{key}", "string"))

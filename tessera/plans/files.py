@@ -17,7 +17,7 @@ from tessera.functions.records import json_object, text_member, whole_number
 from tessera.operators import compression as c
 from tessera.operators.crypto import encrypt_indexed
 from tessera.operators.indexing import consecutive_index_of_files
-from tessera.sources.storage import fresh_dir, input_dir, write_parquet_replacing
+from tessera.sources.storage import fresh_dir, input_dir, materialize, write_parquet_replacing
 from tessera.sources.tables import read_table
 from tessera.sources.versions import replace_tables
 
@@ -153,8 +153,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def parsed_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed events of the good lines, and the bad lines as they are; blank lines are in neither."""
-    text = F.col("bytes").cast("string")
-    record = F.when(F.is_valid_utf8(text), json_object(text))
+    record = json_object(F.try_validate_utf8(F.col("bytes").cast("string")))
     parsed = lines.withColumn("record", record).select(
         "path", "line_number", "bytes",
         F.timestamp_millis(whole_number("record", "ts", 13)).alias("event_time"),
@@ -165,8 +164,11 @@ def parsed_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = F.lit(True)
     for name in fields:
         good = good & F.col(name).isNotNull()
+    # Stored once: both tables read it. A filter on the parsed fields would move below them and
+    # parse a line again for every field that it tests.
+    stored = materialize(parsed.withColumn("bytes", F.when(~good, F.col("bytes"))))
     blank = F.translate(F.decode("bytes", "ISO-8859-1"), " \t\r", "") == ""
-    return parsed.where(good).drop("bytes"), parsed.where(~good & ~blank).select("path", "line_number", "bytes")
+    return stored.where(good).drop("bytes"), stored.where(~good & ~blank).select("path", "line_number", "bytes")
 
 
 def event_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from tessera.functions.records import json_object, text_member, whole_number
 from tessera.plans import files, sales
 from tessera.sources.versions import current_version, read_version, replace_tables
 from tests.oracle import assert_same, duck
@@ -34,6 +35,28 @@ def test_lines_are_good_blank_or_bad(spark, last):
     assert sorted((r.line_number, bytes(r.bytes)) for r in bad.collect()) == [(i + 1, LINES[i]) for i in range(5, len(LINES))]
 
 
+def test_a_line_is_parsed_once(spark):
+    df = spark.createDataFrame([("a", bytearray(b"\n".join(LINES))), ("b", None)], "path string, content binary")
+    for table in files.parsed_events(files.file_lines(df)):
+        assert table.count() and "parseJson" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+# Made-up records: the text, then its member k as a number of at most three digits and as text.
+RECORDS = [
+    ('{"k":999}', 999, None), (' \t\r\n{"k":0} ', 0, None), ('{"k":-0}', 0, None), ('{"k":1000}', None, None),
+    ('{"k":-1}', None, None), ('{"k":1.0}', None, None), ('{"k":1e2}', None, None), ('{"k":"7"}', None, "7"),
+    ('{"k":99999999999999999999}', None, None), ('{"k":null}', None, None), ('{"k":""}', None, ""), ("{}", None, None),
+    ('{"k":1}{}', None, None), ('{"k":1},2', None, None), ('{"k":1}]', None, None), ('[{"k":1}]', None, None),
+    ('"{"', None, None), ("", None, None), (None, None, None),
+]
+
+
+def test_members_of_another_type_are_missing(spark):
+    df = spark.createDataFrame([(i, r[0]) for i, r in enumerate(RECORDS)], "id int, text string")
+    got = df.select("id", json_object("text").alias("r")).select("id", whole_number("r", "k", 3), text_member("r", "k"))
+    assert [tuple(r)[1:] for r in got.orderBy("id").collect()] == [r[1:] for r in RECORDS]
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_event_log_load_accounts_for_every_line(spark, request, which, tmp_path):
     data_dir, out = request.getfixturevalue(which), str(tmp_path)
