@@ -21,20 +21,19 @@ def _if(flag: str, items: Column) -> Column:
 def detour_counts(links: DataFrame) -> DataFrame:
     """``(src, dst, detour_count)`` for every link: the vertices w with links src to w and w to dst.
 
-    ``links`` holds each ordered pair (src, dst) once and no link from a vertex to itself.
+    ``links`` holds ordered pairs (src, dst) and no link from a vertex to itself. Repeated pairs make one link.
     """
-    links = materialize(links.select("src", "dst"))
-    degrees = links.select(F.explode(F.array("src", "dst")).alias("v")).groupBy("v").agg(F.count("*").alias("n"))
-
-    def degree(end: str) -> DataFrame:
-        return degrees.select(F.col("v").alias(end), F.struct("n", F.col("v").alias("id")).alias(f"{end}_rank"))
-
-    ranked = (
+    linked = materialize(
         links.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.bool_or(F.col("src") < F.col("dst")).alias("ab"), F.bool_or(F.col("src") > F.col("dst")).alias("ba"))
-        .join(degree("a"), "a").join(degree("b"), "b")
     )
-    a_first = F.col("a_rank") < F.col("b_rank")
+    degrees = linked.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(F.count("*").alias("n"))
+
+    def degree(end: str) -> DataFrame:
+        return degrees.select(F.col("v").alias(end), F.col("n").alias(f"{end}_links"))
+
+    ranked = linked.join(degree("a"), "a").join(degree("b"), "b")
+    a_first = F.col("a_links") <= F.col("b_links")  # a has the lesser id
     # ``up``: the vertex with fewer links has a link to the other one; ``down``: the reverse.
     pairs = materialize(ranked.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("low"),
@@ -53,8 +52,10 @@ def detour_counts(links: DataFrame) -> DataFrame:
     def found(src: Column, dst: Column, n: Column) -> Column:
         return F.struct(src.alias("src"), dst.alias("dst"), n.cast("long").alias("n"))
 
-    low, high, one = F.col("low"), F.col("high"), F.lit(1)
-    shared = pairs.join(listed("low"), "low").join(listed("high"), "high").select(
+    low, high, none, one = F.col("low"), F.col("high"), F.lit(0), F.lit(1)
+    # The list of the vertex with more links travels to the other one: it is mostly the shorter
+    # list, and a hub that lists nobody drops out with all its pairs.
+    shared = pairs.join(listed("high"), "high").join(listed("low"), "low").select(
         "low", "high", "up", "down",
         F.array_intersect("low_to", "high_to").alias("both_to"),
         F.array_intersect("low_from", "high_from").alias("both_from"),
@@ -68,6 +69,8 @@ def detour_counts(links: DataFrame) -> DataFrame:
         _if("down", F.transform("both_to", lambda w: found(high, w, one))),
         _if("down", F.transform("both_from", lambda w: found(w, low, one))),
         _if("up", F.transform("both_from", lambda w: found(w, high, one))),
-    )).alias("d")).select("d.*")
-    every = detours.unionByName(links.withColumn("n", F.lit(0).cast("long")))
+    )).alias("d")).select("d.*").where("n > 0")
+    every = detours.unionByName(pairs.select(F.explode(F.concat(
+        _if("up", F.array(found(low, high, none))), _if("down", F.array(found(high, low, none))),
+    )).alias("d")).select("d.*"))
     return every.groupBy("src", "dst").agg(F.sum("n").alias("detour_count"))

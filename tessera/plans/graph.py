@@ -62,7 +62,7 @@ def link_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     A link without a detour leaves no short way round when it fails.
     """
     nodes, edges = _graph(spark, data_dir)
-    return detour_counts(g.declared_edges(edges, nodes).where("src != dst").select("src", "dst").distinct())
+    return detour_counts(g.declared_edges(edges, nodes).where("src != dst").select("src", "dst"))
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

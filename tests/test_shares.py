@@ -26,6 +26,18 @@ def test_detours_equal_brute_force_around_a_hub(spark):
         (1, 2): 0, (2, 3): 0, (1, 3): 1, (3, 1): 0}
 
 
+def test_repeated_links_count_once(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 1)] * 3, "src long, dst long")
+    assert sorted(tuple(r) for r in detour_counts(links).collect()) == [(1, 2, 0), (1, 3, 1), (2, 3, 0), (3, 1, 0)]
+
+
+def test_lists_travel_from_the_vertex_with_more_links(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (1, 3)], "src long, dst long")
+    plan = detour_counts(links)._jdf.queryExecution().optimizedPlan().toString()
+    last, first = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "(high#" in first and "(low#" in last
+
+
 def test_covering_ranges_equal_brute_force(spark):
     rng = random.Random(5)
     points = [(rng.choice([1, 1, 2, None]), rng.randint(-50, 20_000)) for _ in range(300)]
