late_txns: shuffle only payments that can be late

Symptom: Over 0.03 GB of payments, 159 MB were written to shuffles and 159 MB read to find 35,232 late payments among 1.2 million.
Evidence: Per stage, the largest shuffle (40 MB) carried every payment to its arrival's watermark before late ones were picked. Another 100 MB went into watermarks kept per second, which were nearly as many as the payments, and partly aggregated twice.
Fix: The greatest event time per ten minutes, a small table by construction, now shows which payments can't be late, and they are dropped before the join. Watermarks are combined per ten seconds and ten minutes instead of per second and hour.
Effect: at 1 GB of input CPU 274 -> 262 s, shuffle 1.45 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 114 MB; at 6 GB of input CPU 966 -> 757 s, shuffle 7.67 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 342 -> 261 s, shuffle 1.45 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 114 MB.

@@ -7,13 +7,16 @@ buckets instead:
 
 * distinct arrival instants (microseconds), maximum value per instant. Copies
   and hot instants collapse in a partial aggregation before any shuffle;
-* per second: a window partitioned by second orders at most 1,000,000 instants;
-* per hour: a window partitioned by hour orders at most 3,600 seconds;
-* hours: one small window over one row per hour of the time span (a year is
-  8,760 rows), whatever the row volume.
+* per step of ten seconds: a window partitioned by step orders its instants,
+  at most 10,000,000;
+* per slice of ten minutes: a window partitioned by slice orders its 60 steps;
+* slices: one small window over one row per slice of the time span (a year is
+  52,560 rows), whatever the row volume.
 
 The prefix maximum of an instant is the greatest of the three strict prefixes
-(earlier hours, earlier seconds of its hour, earlier instants of its second).
+(earlier slices, earlier steps of its slice, earlier instants of its step).
+Steps and slices stay few however many rows they hold, so only the instants
+move much data.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tessera.sources.storage import materialize
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_STEP = 10 * 1_000_000
+STEPS_PER_SLICE = 60
 
 
 def _before(partition: list[str], order: str) -> Window:
@@ -32,42 +35,50 @@ def _before(partition: list[str], order: str) -> Window:
     return spec.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _with_step(df: DataFrame) -> DataFrame:
+    return df.withColumn("_step", F.floor(F.col("_o") / MICROS_PER_STEP))
+
+
+def _with_slice(df: DataFrame) -> DataFrame:
+    return df.withColumn("_slice", F.floor(F.col("_step") / STEPS_PER_SLICE))
+
+
 def strict_prefix_max(
-    df: DataFrame, order_ts: str, value: Column, out_col: str = "prefix_max"
+    df: DataFrame, order_ts: str, value: Column, out_col: str = "prefix_max", least: Column | None = None
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value`` over rows whose ``order_ts`` is strictly earlier.
 
     Rows sharing an ``order_ts`` share the result, and none of them counts
     toward it. The result is null when no earlier row has a non-null value.
+    With ``least``, only rows whose result is at least that are returned. Most other
+    rows are then dropped before a shuffle, because their slice never gets that far.
     """
-    # Stored once: all three levels read it, and the table is scanned only once.
-    instants = materialize(
-        df.select(F.unix_micros(F.col(order_ts)).alias("_o"), value.alias("_v"))
-        .groupBy("_o")
-        .agg(F.max("_v").alias("_m"))
-        .withColumn("_sec", F.floor(F.col("_o") / MICROS_PER_SECOND))
-        .withColumn("_hour", F.floor(F.col("_o") / MICROS_PER_HOUR))
-    )
-    seconds = instants.groupBy("_hour", "_sec").agg(F.max("_m").alias("_ms"))
-    hours = seconds.groupBy("_hour").agg(F.max("_ms").alias("_mh"))
+    keyed = df.withColumn("_o", F.unix_micros(F.col(order_ts)))
+    if least is not None:
+        keyed = keyed.withColumn("_least", least)
+    lowest = [] if least is None else [F.min("_least").alias("_lowest")]
+    # Stored once: all three levels read it, and none of them scans the table again.
+    instants = _with_step(materialize(keyed.groupBy("_o").agg(F.max(value).alias("_m"), *lowest)))
+    steps = _with_slice(instants.groupBy("_step").agg(F.max("_m").alias("_ms")))
+    # Taken from the instants: fewer rows are shuffled than by way of the steps.
+    slices = _with_slice(instants).groupBy("_slice").agg(F.max("_m").alias("_ml"))
 
-    hour_prefix = hours.select(
-        "_hour", F.max("_mh").over(_before([], "_hour")).alias("_p_hour")
-    )
-    second_prefix = seconds.select(
-        "_hour", "_sec", F.max("_ms").over(_before(["_hour"], "_sec")).alias("_p_sec")
-    )
-    instant_prefix = instants.select(
-        "_o", "_sec", F.max("_m").over(_before(["_sec"], "_o")).alias("_p_o")
+    slice_prefix = slices.select("_slice", F.max("_ml").over(_before([], "_slice")).alias("_p_slice"))
+    step_prefix = steps.select(
+        "_slice", "_step", F.max("_ms").over(_before(["_slice"], "_step")).alias("_p_step")
     )
+    instant_prefix = instants.withColumn("_p_o", F.max("_m").over(_before(["_step"], "_o")))
 
     per_instant = (
-        instant_prefix.join(second_prefix, "_sec")
-        .join(F.broadcast(hour_prefix), "_hour")
-        .select(
-            F.col("_o"),
-            F.greatest(F.col("_p_hour"), F.col("_p_sec"), F.col("_p_o")).alias(out_col),
-        )
+        instant_prefix.join(step_prefix, "_step")
+        .join(F.broadcast(slice_prefix), "_slice")
+        .withColumn(out_col, F.greatest("_p_slice", "_p_step", "_p_o"))
     )
-    keyed = df.withColumn("_o", F.unix_micros(F.col(order_ts)))
-    return keyed.join(per_instant, "_o", "left").drop("_o")
+    if least is None:
+        return keyed.join(per_instant.select("_o", out_col), "_o", "left").drop("_o")
+
+    reached = slices.select("_slice", F.max("_ml").over(Window.orderBy("_slice")).alias("_reached"))
+    near = _with_slice(_with_step(keyed)).join(F.broadcast(reached), "_slice").where("_reached >= _least")
+    found = per_instant.where(F.col(out_col) >= F.col("_lowest")).select("_o", out_col)
+    kept = near.join(found, "_o").where(F.col(out_col) >= F.col("_least"))
+    return kept.drop("_o", "_least", "_step", "_slice", "_reached")

@@ -59,13 +59,16 @@ def above(df: DataFrame, col: str, limit) -> DataFrame:
     return df.where(F.col(col) > F.lit(limit))
 
 
-def _judged(df: DataFrame, event_col: str, ingest_col: str, delay_micros: Column, window_micros: int) -> DataFrame:
+def _judged(
+    df: DataFrame, event_col: str, ingest_col: str, delay_micros: Column, window_micros: int, late_only: bool = False
+) -> DataFrame:
     """Rows with an event time, with the ``watermark`` at their arrival and whether they are ``_late``."""
     timed = df.where(F.col(event_col).isNotNull())
-    scanned = strict_prefix_max(timed, ingest_col, F.col(event_col), "_seen_max")
     end_micros = (
         F.floor(F.unix_micros(F.col(event_col)) / window_micros) * window_micros + window_micros
     )
+    closes = F.timestamp_micros(end_micros + delay_micros) if late_only else None
+    scanned = strict_prefix_max(timed, ingest_col, F.col(event_col), "_seen_max", closes)
     watermark_micros = F.unix_micros(F.col("_seen_max")) - delay_micros
     return (
         scanned.withColumn("_late", F.coalesce(end_micros <= watermark_micros, F.lit(False)))
@@ -89,7 +92,7 @@ def late_rows(
     play no part. Copies share their arrival time and so share the verdict.
     """
     delay = F.lit(delay_seconds * 1_000_000)
-    return _judged(df, event_col, ingest_col, delay, window_micros).where("_late").drop("_late")
+    return _judged(df, event_col, ingest_col, delay, window_micros, late_only=True).where("_late").drop("_late")
 
 
 def timely_rows(

@@ -80,6 +80,28 @@ def test_strict_prefix_max_matches_brute_force(spark):
         assert got[i] == (want.replace(tzinfo=None) if want else None), i
 
 
+def test_least_keeps_the_rows_that_reach_it(spark):
+    rnd = random.Random(8)
+    base = datetime(2026, 3, 1, 23, 45)
+    hot = base + timedelta(minutes=25)  # many rows arrive at one instant
+    rows = []
+    for i in range(600):
+        ing = hot if i % 5 == 0 else base + timedelta(seconds=rnd.randrange(3600), microseconds=rnd.randrange(3))
+        val = None if rnd.random() < 0.1 else ing - timedelta(seconds=rnd.choice([1, 5, 2000]))
+        rows.append((i // 2 * 2 if i % 7 == 0 else i, ing, val, val and val + timedelta(seconds=600)))
+    # A row without an arrival time counts as the earliest and gets no result itself.
+    rows += [rows[1], (-1, None, base - timedelta(hours=1), base - timedelta(days=1)), (-2, base, base, None)]
+    want = []
+    for i, ing, val, least in rows:
+        earlier = [v for _, g, v, _ in rows if v and ing and (g is None or g < ing)]
+        if earlier and least and max(earlier) >= least:
+            want.append((i, max(earlier)))
+    df = spark.createDataFrame(rows, "id long, ing timestamp, val timestamp, least timestamp")
+    got = strict_prefix_max(df, "ing", F.col("val"), "p", F.col("least"))
+    assert want and got.columns == [*df.columns, "p"]
+    assert sorted((r.id, r.p) for r in got.collect()) == sorted(want)
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_late_txns_by_channel(spark, request, which):
     data_dir = request.getfixturevalue(which)
